@@ -57,7 +57,12 @@ def _parse_one(col: Column, pattern: str) -> Column:
     layout = _layout(pattern)
     seconds = _field(col, layout, "ss").cast("decimal(8,6)")
     if "SSS" in layout.positions:
-        seconds = seconds + _field(col, layout, "SSS").cast("decimal(8,6)") / F.lit(1000)
+        whole, frac = layout.positions.get("ss", (0, 0)), layout.positions["SSS"]
+        seconds = F.concat(
+            F.substring(col, whole[0], whole[1]) if whole[1] else F.lit("0"),
+            F.lit("."),
+            F.substring(col, frac[0], frac[1]),
+        ).cast("decimal(8,6)")
     stamp = F.try_make_timestamp_ntz(
         _field(col, layout, "yyyy"),
         _field(col, layout, "MM"),

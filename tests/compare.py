@@ -30,7 +30,7 @@ def norm(v, digits: int = 6):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
