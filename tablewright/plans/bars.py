@@ -26,8 +26,11 @@ from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import leading_integer, replace_whole
 from tablewright.operators.joins import checked_broadcast
 from tablewright.operators.lookup import NAME_SEARCH, first_hit, hit_count, latest_responses, letter_listing
+from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group
+from tablewright.session import work_dir
 from tablewright.sources.tables import read_table
+from tablewright.sources.warehouse import read_back, replace_table, table_location
 
 # Layouts the bars' tills write sale times in, tried in this order.
 FEED_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
@@ -185,8 +188,12 @@ def build_sales_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def first_prices(feed: DataFrame) -> DataFrame:
     """``(bar, drink, Price)``: price of the priced line with the smallest row_index."""
-    lines = feed_lines(feed).filter(F.col("price").isNotNull())
-    return lines.groupBy("bar", "drink").agg(F.min_by("price", "row_index").alias("Price"))
+    return first_prices_of_lines(feed_lines(feed))
+
+
+def first_prices_of_lines(lines: DataFrame) -> DataFrame:
+    priced = lines.filter(F.col("price").isNotNull())
+    return priced.groupBy("bar", "drink").agg(F.min_by("price", "row_index").alias("Price"))
 
 
 def build_prices_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -451,3 +458,103 @@ def drink_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("price").alias("max_price"),
         F.count(F.lit(1)).alias("priced_lines"),
     )
+
+
+# -- the whole job -----------------------------------------------------------
+
+# Columns of the star tables, in the order they are written.
+STAR_COLUMNS = {
+    "glasses_dim": ("GlassID", "GlassName"),
+    "drinks_dim": ("DrinkID", "DrinkName", "GlassID"),
+    "bar_dim": ("BarID", "BarName"),
+    "prices": ("DrinkID", "BarID", "Price"),
+    "sales": ("datetime", "DrinkID", "BarID"),
+    "stock": ("BarID", "GlassID", "Stock"),
+}
+USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")
+
+
+def _violations(table: str, df: DataFrame, primary_key, parents) -> DataFrame:
+    """Repeated primary keys, nulls in required columns and orphans of one star table."""
+    found = key_violation_summary(df, primary_key, STAR_COLUMNS[table]) if primary_key else None
+    for keys, parent in parents:
+        lost = orphans(df, parent, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("missing parent").alias("problem"), F.to_json(F.struct(*keys)).alias("detail"),
+            F.col("rows").cast("long").alias("rows"),
+        )
+        found = lost if found is None else found.unionByName(lost)
+    return found.select(F.lit(table).alias("table"), "*")
+
+
+def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load inventory, feeds and stored lookups into the star schema, then
+    write and return the daily glass-use-against-stock report for every bar.
+
+    Every table is dropped and recreated, so a rerun on the same input gives
+    the same tables. Before each star table is written its primary key,
+    required columns and foreign keys are checked; a table with violations
+    is not written and its violations go to ``_violations``. Feed lines
+    whose time does not parse go to ``_quarantine/feed_lines``. The usage
+    report is written partitioned by bar.
+    """
+    root = warehouse or work_dir(spark, "bar_warehouse")
+    inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
+
+    # The deduplicated feed is staged once; every fact below reads it.
+    staged = table_location(root, "_staging/feed_lines")
+    replace_table(feed_lines(feed), staged)
+    lines = read_back(spark, staged)
+    replace_table(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
+                  table_location(root, "_quarantine/feed_lines"))
+
+    glasses = build_glasses_dim(inventory)
+    bars_ = build_bar_dim(inventory, feed)
+    drink_ids = checked_broadcast(build_drink_ids(feed))
+    stocked = stocked_drink_glass(feed, lookups, inventory)
+    drinks = drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"])
+    bar_ids = checked_broadcast(bars_)
+    stock = build_stock_by_name(inventory)
+    stock = stock.join(bar_ids, stock["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
+        *STAR_COLUMNS["stock"])
+    prices = first_prices_of_lines(lines)
+    prices = prices.join(bar_ids, prices["bar"] == bar_ids["BarName"]).join(
+        drink_ids, prices["drink"] == drink_ids["DrinkName"]).select(*STAR_COLUMNS["prices"])
+    parsed = lines.filter(F.col("sale_time").isNotNull())
+    sales = parsed.join(bar_ids, parsed["bar"] == bar_ids["BarName"]).join(
+        drink_ids, parsed["drink"] == drink_ids["DrinkName"]).select(
+        F.col("sale_time").alias("datetime"), "DrinkID", "BarID")
+
+    tables = [
+        ("glasses_dim", glasses, ["GlassID"], []),
+        ("bar_dim", bars_, ["BarID"], []),
+        ("drinks_dim", drinks, ["DrinkID"], [(["GlassID"], glasses)]),
+        ("stock", stock, ["BarID", "GlassID"], [(["BarID"], bars_), (["GlassID"], glasses)]),
+        ("prices", prices, ["BarID", "DrinkID"], [(["DrinkID"], drinks), (["BarID"], bars_)]),
+        ("sales", sales, [], [(["DrinkID"], drinks), (["BarID"], bars_)]),
+    ]
+    reports = []
+    for name, df, pk, parents in tables:
+        found = _violations(name, df, pk, parents)
+        if found.limit(1).count():
+            reports.append(found)
+        else:
+            replace_table(df, table_location(root, name), STAR_COLUMNS[name],
+                          partition_by=["BarID"] if name == "sales" else None)
+    inventory_problems = build_stock_key_violations(inventory).select(
+        F.lit("bar_inventory").alias("table"), F.col("problem"),
+        F.to_json(F.struct("bar", "glass_type")).alias("detail"), F.col("rows"))
+    reports.append(inventory_problems)
+    all_found = reports[0]
+    for extra in reports[1:]:
+        all_found = all_found.unionByName(extra)
+    replace_table(all_found, table_location(root, "_violations"))
+
+    usage = build_glass_usage(lines_as_feed(lines), lookups, inventory)
+    report_path = table_location(root, "glass_usage_vs_stock")
+    replace_table(usage, report_path, USAGE_COLUMNS, partition_by=["BarName"])
+    return read_back(spark, report_path, USAGE_COLUMNS)
+
+
+def lines_as_feed(lines: DataFrame) -> DataFrame:
+    """A staged line table seen as a feed with one copy per line."""
+    return lines.select("bar", "row_index", "datetime", "drink", "price", "received_at")

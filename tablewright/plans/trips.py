@@ -15,7 +15,7 @@ Each query function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.timestamps import format_duration, parse_wall_clock, seconds_between, weekday_monday0
@@ -30,8 +30,10 @@ from tablewright.operators.profiling import (
     step_counts,
 )
 from tablewright.operators.ranking import dedup_keep_last, first_rows, top_n_per_group
+from tablewright.session import work_dir
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, read_table
+from tablewright.sources.warehouse import read_back, replace_table, table_location
 
 TRIP_COLUMNS = tuple(f.name for f in TRIPS.fields)
 TRIP_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss",)
@@ -275,3 +277,41 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of clean trip duration."""
     return approx_quantiles(_clean(spark, data_dir), "trip_duration", DURATION_QUANTILES)
+
+
+# -- the whole job -----------------------------------------------------------
+
+
+def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read raw trips, clean them and write the clean table, with the rows
+    left after each rule (``funnel``) and the duration audit
+    (``duration_mismatches``) written beside it. Returns the clean table.
+
+    The funnel counts are observed while the clean table is written, so the
+    raw data is read once for both.
+    """
+    root = output or work_dir(spark, "trip_cleaning")
+    raw = read_trips(spark, data_dir)
+    before = Observation("trips_before_dedup")
+    after = Observation("trips_after_dedup")
+    observed = raw.observe(
+        before, F.count(F.lit(1)).alias("input"), F.count_if(complete_row(raw, TRIP_COLUMNS)).alias("drop nulls")
+    )
+    deduped = dedup_keep_last(complete_trips(observed), DEDUP_KEY, [INPUT_FILE, INPUT_ROW])
+    cond, metrics = F.lit(True), [F.count(F.lit(1)).alias("dedup")]
+    for name, check in rule_checks():
+        cond = cond & check
+        metrics.append(F.count_if(cond).alias(name))
+    deduped = deduped.observe(after, *metrics)
+    clean_path = table_location(root, "clean_trips")
+    replace_table(apply_rules(deduped), clean_path)
+
+    counts = {**before.get, **after.get}
+    steps = ["input", "drop nulls", "dedup"] + [name for name, _ in rule_checks()]
+    funnel_rows = spark.createDataFrame(
+        [(i, name, int(counts[name])) for i, name in enumerate(steps)], "step int, rule string, rows bigint"
+    )
+    replace_table(funnel_rows, table_location(root, "funnel"))
+    clean = read_back(spark, clean_path)
+    replace_table(duration_mismatches(clean), table_location(root, "duration_mismatches"))
+    return clean.select(*CLEAN_COLUMNS)
