@@ -39,6 +39,9 @@ from tablewright.streaming.common import job_folder, read_if_present, run_to_end
 SALES_COLUMNS = ("bar", "row_index", "datetime", "drink", "price")
 USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")
 
+# Upper bound on files written per (bar, sale date) partition by one batch.
+WRITERS_PER_PARTITION = 4
+
 
 def stocked_glass_by_drink(lookups: DataFrame, inventory: DataFrame, drinks: DataFrame) -> DataFrame:
     """``(drink, GlassName)`` for the given drink names whose catalog glass a bar stocks."""
@@ -88,7 +91,11 @@ class SalesLoader:
                 "bar", "row_index", F.col("sale_time").alias("datetime"), "drink", "price",
                 F.lit(batch_id).cast("long").alias("load_batch"), "sale_date",
             )
-            out.write.mode("append").partitionBy("bar", "sale_date").parquet(self.sales_dir)
+            # A few files per (bar, day) and batch: clustered by partition, with
+            # a small spread so one busy day is still written by several tasks.
+            spread = F.pmod(F.xxhash64("row_index"), F.lit(WRITERS_PER_PARTITION))
+            out.repartition("bar", "sale_date", spread).write.mode("append").partitionBy("bar", "sale_date").parquet(
+                self.sales_dir)
         finally:
             lines.unpersist()
 
