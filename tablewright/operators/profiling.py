@@ -8,9 +8,9 @@ shuffle), then laid over a spine of all bin numbers so empty bins appear.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,39 +22,41 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
     return df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def _spine(spark: SparkSession, bins: Column, bin_col: str) -> DataFrame:
-    """One row per bin number 0..bins-1 for a scalar ``bins``; none when it is below 1."""
-    one = spark.range(1)
-    return one.select(
-        F.explode(F.when(bins >= 1, F.sequence(F.lit(0).cast("long"), (bins - 1).cast("long")))
-                  .otherwise(F.array().cast("array<bigint>"))).alias(bin_col)
+def _bin_spine(stats: DataFrame, bins: Column, bin_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per bin number 0..bins-1 from a one-row ``stats`` frame (none
+    when ``bins`` is below 1), carrying the ``keep`` columns along."""
+    numbers = F.when(bins >= 1, F.sequence(F.lit(0).cast("long"), (bins - 1).cast("long"))).otherwise(
+        F.array().cast("array<bigint>")
     )
+    return stats.select(*keep, F.explode(numbers).alias(bin_col))
 
 
 def fixed_width_bins(
     df: DataFrame,
     value_col: str,
     width: int,
-    bins: Column,
+    bins_for_max: Callable[[Column], Column],
     bin_col: str = "bin",
     count_col: str = "count",
 ) -> DataFrame:
-    """Counts of ``value_col`` in bins ``[i*width, (i+1)*width)`` for i in 0..bins-1.
+    """Counts of ``value_col`` in bins ``[i*width, (i+1)*width)`` for i in
+    0..bins-1, where ``bins = bins_for_max(max value)``.
 
-    ``bins`` is a scalar column (typically a subquery over the data). Values
-    outside the bins are not counted; empty bins get a count of 0.
+    Values outside the bins are not counted; empty bins get a count of 0.
+    The spine of bins comes from the one-row maximum, so its size is the bin
+    count, never the data size.
     """
-    spark = df.sparkSession
-    b = F.floor(F.col(value_col) / width).cast("long")
+    v = F.col(value_col)
+    present = df.filter(v.isNotNull())
     counts = (
-        df.filter(F.col(value_col).isNotNull() & (F.col(value_col) >= 0))
-        .groupBy(b.alias(bin_col))
+        present.filter(v >= 0)
+        .groupBy(F.floor(v / width).cast("long").alias(bin_col))
         .agg(F.count(F.lit(1)).alias(count_col))
     )
-    spine = _spine(spark, bins, bin_col)
-    return (
-        spine.join(counts, bin_col, "left")
-        .select(bin_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col))
+    top = present.agg(F.max(v).alias("_max"))
+    spine = _bin_spine(top, F.coalesce(bins_for_max(F.col("_max")), F.lit(0)), bin_col)
+    return spine.join(counts, bin_col, "left").select(
+        bin_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col)
     )
 
 
@@ -69,35 +71,43 @@ def equal_width_histogram(
 
     Bin i holds ``lo + i*w <= v < lo + (i+1)*w`` and the last also holds the
     maximum. When all values are equal the range is widened by 0.5 each way.
-    A value's bin is found arithmetically, then moved by one where rounding
-    put it on the wrong side of an edge. Empty bins are included; no rows
-    when there are no values.
+    Empty bins are included; no rows when there are no values.
+
+    The data is cut to one count per distinct value (combined inside each map
+    task); the bounds come from those counts, and each distinct value finds
+    its bin by comparing with the edges of the ``bins``-row spine, which is
+    broadcast since its size is the bin count.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo_raw = bounds.select("lo").scalar()
-    hi_raw = bounds.select("hi").scalar()
-    n = bounds.select("n").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    w = (hi - lo) / F.lit(float(bins))
-
-    def edge(i: Column) -> Column:
-        return lo + i * w
-
-    guess = F.least(F.greatest(F.floor((F.col("v") - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("long")
-    fixed = (
-        F.when((F.col("v") < edge(guess)) & (guess > 0), guess - 1)
-        .when((F.col("v") >= edge(guess + 1)) & (guess < bins - 1), guess + 1)
-        .otherwise(guess)
+    values = df.select(F.col(value_col).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    counts = values.groupBy(fixed.alias(bin_col)).agg(F.count(F.lit(1)).alias(count_col))
-    spine = _spine(spark, F.when(n > 0, F.lit(bins)).otherwise(F.lit(0)), bin_col)
-    return spine.join(counts, bin_col, "left").select(
+    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    raw = counts.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"), F.sum("_n").alias("_total"))
+    same = F.col("_lo0") == F.col("_hi0")
+    stats = raw.select(
+        F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
+        F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
+        "_total",
+    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    spine = _bin_spine(
+        stats, F.when(F.col("_total") > 0, F.lit(bins)).otherwise(F.lit(0)), bin_col, ["_lo", "_hi", "_w"]
+    )
+    edges = spine.select(
+        bin_col,
+        (F.col("_lo") + F.col(bin_col) * F.col("_w")).alias("bin_lo"),
+        F.when(F.col(bin_col) == bins - 1, F.col("_hi"))
+        .otherwise(F.col("_lo") + (F.col(bin_col) + 1) * F.col("_w")).alias("bin_hi"),
+        (F.col(bin_col) == bins - 1).alias("_last"),
+    )
+    inside = (F.col("_v") >= F.col("bin_lo")) & (
+        (F.col("_v") < F.col("bin_hi")) | (F.col("_last") & (F.col("_v") <= F.col("bin_hi")))
+    )
+    binned = counts.join(F.broadcast(edges.select(bin_col, "bin_lo", "bin_hi", "_last")), inside).groupBy(
+        bin_col).agg(F.sum("_n").alias(count_col))
+    return edges.join(binned, bin_col, "left").select(
         F.col(bin_col).cast("int").alias(bin_col),
-        edge(F.col(bin_col)).alias("bin_lo"),
-        F.when(F.col(bin_col) == bins - 1, hi).otherwise(edge(F.col(bin_col) + 1)).alias("bin_hi"),
+        "bin_lo",
+        "bin_hi",
         F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col),
     )
 
@@ -139,24 +149,29 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float]) -
     Works from the count of each distinct value and their running totals, so
     no task holds all values; one output row per quantile, none when empty.
     """
-    spark = df.sparkSession
     counts = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     placed = running_offsets(counts, value_col, "_n", "_before")
-    total = counts.agg(F.sum("_n")).scalar()
-    qs = spark.createDataFrame([(float(q),) for q in quantiles], "quantile double")
-    pos = (total - 1) * F.col("quantile")
-    wanted = qs.select(
+    total = counts.agg(F.sum("_n").alias("_total")).filter(F.col("_total") > 0)
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    pos = (F.col("_total") - 1) * F.col("quantile")
+    wanted = total.select("_total", F.explode(qs).alias("quantile")).select(
         "quantile",
         F.floor(pos).cast("long").alias("_lo_pos"),
         F.ceil(pos).cast("long").alias("_hi_pos"),
         (pos - F.floor(pos)).alias("_frac"),
-    ).filter(total > 0)
-    # Each wanted position falls inside exactly one value's run of positions.
-    lo_val = placed.select(F.col(value_col).alias("_lo_v"), "_before", "_n")
-    hi_val = placed.select(F.col(value_col).alias("_hi_v"), F.col("_before").alias("_b2"), F.col("_n").alias("_n2"))
-    joined = wanted.join(
-        lo_val, (F.col("_lo_pos") >= F.col("_before")) & (F.col("_lo_pos") < F.col("_before") + F.col("_n"))
-    ).join(hi_val, (F.col("_hi_pos") >= F.col("_b2")) & (F.col("_hi_pos") < F.col("_b2") + F.col("_n2")))
+    )
+    # Each wanted position falls inside exactly one value's run of positions;
+    # the wanted side has one row per quantile and is broadcast.
+    def run_holding(position: str, value_alias: str) -> DataFrame:
+        runs = placed.select(F.col(value_col).alias(value_alias), F.col("_before").alias(value_alias + "_b"),
+                             F.col("_n").alias(value_alias + "_n"))
+        hit = (F.col(position) >= F.col(value_alias + "_b")) & (
+            F.col(position) < F.col(value_alias + "_b") + F.col(value_alias + "_n"))
+        return runs, hit
+
+    lo_runs, lo_hit = run_holding("_lo_pos", "_lo_v")
+    hi_runs, hi_hit = run_holding("_hi_pos", "_hi_v")
+    joined = lo_runs.join(F.broadcast(wanted), lo_hit).join(hi_runs, hi_hit)
     lo_v = F.col("_lo_v").cast("double")
     hi_v = F.col("_hi_v").cast("double")
     return joined.select("quantile", (lo_v + (hi_v - lo_v) * F.col("_frac")).alias("value"))

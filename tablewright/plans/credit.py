@@ -167,9 +167,10 @@ def score_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest scores per 50-point range, with edges 0, 50, ... kept below the
     top score M, so ``ceil(M / 50) - 1`` ranges and the top range left out."""
     latest = latest_reports(parse_reports(read_reports(spark, data_dir))).filter(F.col("score").isNotNull())
-    top = latest.agg(F.max("score")).scalar()
-    ranges = F.ceil(top / F.lit(SCORE_RANGE_WIDTH)) - 1
-    bins = fixed_width_bins(latest, "score", SCORE_RANGE_WIDTH, F.coalesce(ranges, F.lit(0)), count_col="account_count")
+    bins = fixed_width_bins(
+        latest, "score", SCORE_RANGE_WIDTH, lambda top: F.ceil(top / F.lit(SCORE_RANGE_WIDTH)) - 1,
+        count_col="account_count",
+    )
     lo = F.col("bin") * SCORE_RANGE_WIDTH
     return bins.select(range_label(lo, lo + SCORE_RANGE_WIDTH).alias("score_range"), "account_count")
 
@@ -177,9 +178,7 @@ def score_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_reports_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every report per 50-point range from 0 up to the top score."""
     parsed = parse_reports(read_reports(spark, data_dir)).filter(F.col("score").isNotNull())
-    top = parsed.agg(F.max("score")).scalar()
-    ranges = F.floor(top / F.lit(SCORE_RANGE_WIDTH)) + 1
-    bins = fixed_width_bins(parsed, "score", SCORE_RANGE_WIDTH, F.coalesce(ranges, F.lit(0)))
+    bins = fixed_width_bins(parsed, "score", SCORE_RANGE_WIDTH, lambda top: F.floor(top / F.lit(SCORE_RANGE_WIDTH)) + 1)
     lo = F.col("bin") * SCORE_RANGE_WIDTH
     return bins.select(
         lo.cast("long").alias("range_start"), range_label(lo, lo + SCORE_RANGE_WIDTH).alias("score_range"), "count"
