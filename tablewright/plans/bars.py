@@ -25,12 +25,20 @@ from pyspark.sql import functions as F
 from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import leading_integer, replace_whole
 from tablewright.operators.joins import checked_broadcast
-from tablewright.operators.lookup import NAME_SEARCH, first_hit, hit_count, latest_responses, letter_listing
+from tablewright.operators.lookup import (
+    NAME_SEARCH,
+    fetch_responses,
+    first_hit,
+    hit_count,
+    latest_responses,
+    letter_listing,
+    terms_to_fetch,
+)
 from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group
 from tablewright.session import work_dir
 from tablewright.sources.tables import read_table
-from tablewright.sources.warehouse import read_back, replace_table, table_location
+from tablewright.sources.warehouse import read_back, read_if_present, replace_table, table_location
 
 # Layouts the bars' tills write sale times in, tried in this order.
 FEED_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
@@ -558,3 +566,36 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
 def lines_as_feed(lines: DataFrame) -> DataFrame:
     """A staged line table seen as a feed with one copy per line."""
     return lines.select("bar", "row_index", "datetime", "drink", "price", "received_at")
+
+
+# -- catalog fetch -----------------------------------------------------------
+
+
+def fetch_new_drink_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    fetch,
+    lookups: DataFrame | None = None,
+    store: str | None = None,
+    parallel_calls: int = 4,
+    delay_seconds: float = 1.0,
+) -> DataFrame:
+    """Search the catalog service once for every feed drink that has no
+    successful response yet, and append the responses to ``store``.
+
+    ``fetch`` is a picklable function of the search term returning
+    ``(status, body)`` (see ``operators.lookup.HttpSearch``). Responses
+    already in ``lookups`` (the stored table by default) or in ``store`` are
+    not fetched again, so a rerun only retries failures and new names. The
+    service sees at most ``parallel_calls / delay_seconds`` calls a second.
+    Returns every response in ``store``.
+    """
+    store = store or work_dir(spark, "drink_lookup_fetched")
+    stored = lookups if lookups is not None else read_lookups(spark, data_dir)
+    earlier = read_if_present(spark, store)
+    if earlier is not None:
+        stored = stored.unionByName(earlier.select(*stored.columns))
+    todo = terms_to_fetch(read_feed(spark, data_dir).select("drink"), "drink", stored, NAME_SEARCH)
+    fetched = fetch_responses(todo, "drink", fetch, NAME_SEARCH, parallel_calls, delay_seconds)
+    fetched.write.mode("append").parquet(store)
+    return read_back(spark, store)

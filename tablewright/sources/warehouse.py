@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.joins import select_by_name
@@ -46,6 +47,16 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def query_tables(spark: SparkSession, root: str, names: Sequence[str], sql: str) -> DataFrame:
     """Run ``sql`` over the named tables of a warehouse, registered as views."""
     for name in names:

@@ -13,12 +13,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.session import work_dir
+from tablewright.sources.warehouse import read_if_present
 
 
 def stream_files(
@@ -44,17 +44,6 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing has been written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
