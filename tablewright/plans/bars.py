@@ -19,7 +19,7 @@ Each query function takes ``(spark, data_dir)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.timestamps import parse_wall_clock
@@ -79,20 +79,28 @@ def feed_lines(feed: DataFrame) -> DataFrame:
     Copies of a line are the same sale, so a value missing from one copy is
     taken from another: each field is the first non-null value in arrival
     order. ``received_at`` is the line's first arrival and ``sale_time`` its
-    parsed sale time (null when no layout matches). Runs as one aggregation,
-    combined inside each map task before the shuffle.
-    """
-    arrival = F.col("received_at")
-
-    def first_known(name: str):
-        return F.min_by(F.col(name), F.when(F.col(name).isNotNull(), arrival)).alias(name)
+    parsed sale time (null when no layout matches).
 
-    lines = feed.groupBy("bar", "row_index").agg(
-        F.min("received_at").alias("received_at"),
-        first_known("datetime"),
-        first_known("drink"),
-        first_known("price"),
+    The feed is shuffled once, by line. Identical copies then collapse in a
+    hash aggregation, and only the few differing versions of a line are
+    ordered by arrival to pick each field.
+    """
+    versions = (
+        feed.repartition("bar", "row_index")
+        .groupBy("bar", "row_index", "datetime", "drink", "price")
+        .agg(F.min("received_at").alias("_arrival"))
     )
+    by_arrival = Window.partitionBy("bar", "row_index").orderBy("_arrival")
+    whole = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lines = versions.select(
+        "bar",
+        "row_index",
+        F.min("_arrival").over(whole).alias("received_at"),
+        F.first("datetime", ignorenulls=True).over(whole).alias("datetime"),
+        F.first("drink", ignorenulls=True).over(whole).alias("drink"),
+        F.first("price", ignorenulls=True).over(whole).alias("price"),
+        F.row_number().over(by_arrival).alias("_version"),
+    ).filter(F.col("_version") == 1).drop("_version")
     return lines.withColumn("sale_time", parse_wall_clock("datetime", FEED_TIME_PATTERNS))
 
 

@@ -34,7 +34,11 @@ def build_session(
     ``master`` is left to the launcher when None (spark-submit sets it).
     The Spark UI is off: jobs here are batch or headless streams.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
