@@ -224,17 +224,22 @@ def build_prices_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def build_glass_usage(feed: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Daily sales of drinks needing each glass, per bar, next to the bar's stock.
+    """Daily sales of drinks needing each glass, per bar, next to the bar's stock."""
+    return glass_usage_from_lines(feed_lines(feed), lookups, inventory)
 
-    The feed is cut to one count per (bar, drink, day) before the joins, so
-    the joins only meet the pre-aggregated rows.
+
+def glass_usage_from_lines(lines: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The daily glass-use report from one-row-per-line sales.
+
+    Sales are cut to one count per (bar, drink, day) before the joins, so the
+    joins only meet the pre-aggregated rows.
     """
     daily = (
-        parsed_lines(feed)
+        lines.filter(F.col("sale_time").isNotNull())
         .groupBy("bar", "drink", F.to_date("sale_time").alias("date"))
         .agg(F.count(F.lit(1)).alias("_sales"))
     )
-    drink_glass = checked_broadcast(stocked_drink_glass(feed, lookups, inventory))
+    drink_glass = checked_broadcast(stocked_drink_glass(lines, lookups, inventory))
     stock = checked_broadcast(build_stock_by_name(inventory))
     joined = daily.join(drink_glass, daily["drink"] == drink_glass["DrinkName"]).join(
         stock, ["bar", "GlassName"]
@@ -509,29 +514,33 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     Every table is dropped and recreated, so a rerun on the same input gives
     the same tables. Before each star table is written its primary key,
     required columns and foreign keys are checked; a table with violations
-    is not written and its violations go to ``_violations``. Feed lines
-    whose time does not parse go to ``_quarantine/feed_lines``. The usage
-    report is written partitioned by bar.
+    is not written and its violations go to ``_violations``, next to the
+    inventory's own key problems. Feed lines whose time does not parse go to
+    ``_quarantine/feed_lines``. The usage report is written partitioned by bar.
+
+    The feed is deduplicated once into a staged table that every fact reads;
+    the dimensions are small, so they are materialised once (size-checked)
+    and broadcast into the fact joins.
     """
     root = warehouse or work_dir(spark, "bar_warehouse")
     inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
 
-    # The deduplicated feed is staged once; every fact below reads it.
     staged = table_location(root, "_staging/feed_lines")
     replace_table(feed_lines(feed), staged)
     lines = read_back(spark, staged)
     replace_table(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
                   table_location(root, "_quarantine/feed_lines"))
 
-    glasses = build_glasses_dim(inventory)
-    bars_ = build_bar_dim(inventory, feed)
-    drink_ids = checked_broadcast(build_drink_ids(feed))
-    stocked = stocked_drink_glass(feed, lookups, inventory)
-    drinks = drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"])
-    bar_ids = checked_broadcast(bars_)
+    glasses = checked_broadcast(build_glasses_dim(inventory))
+    bar_ids = checked_broadcast(build_bar_dim(inventory, lines))
+    drink_ids = checked_broadcast(build_drink_ids(lines))
+    stocked = stocked_drink_glass(lines, lookups, inventory)
+    drinks = checked_broadcast(
+        drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
     stock = build_stock_by_name(inventory)
-    stock = stock.join(bar_ids, stock["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
-        *STAR_COLUMNS["stock"])
+    stock = checked_broadcast(
+        stock.join(bar_ids, stock["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
+            *STAR_COLUMNS["stock"]))
     prices = first_prices_of_lines(lines)
     prices = prices.join(bar_ids, prices["bar"] == bar_ids["BarName"]).join(
         drink_ids, prices["drink"] == drink_ids["DrinkName"]).select(*STAR_COLUMNS["prices"])
@@ -542,40 +551,33 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
 
     tables = [
         ("glasses_dim", glasses, ["GlassID"], []),
-        ("bar_dim", bars_, ["BarID"], []),
+        ("bar_dim", bar_ids, ["BarID"], []),
         ("drinks_dim", drinks, ["DrinkID"], [(["GlassID"], glasses)]),
-        ("stock", stock, ["BarID", "GlassID"], [(["BarID"], bars_), (["GlassID"], glasses)]),
-        ("prices", prices, ["BarID", "DrinkID"], [(["DrinkID"], drinks), (["BarID"], bars_)]),
-        ("sales", sales, [], [(["DrinkID"], drinks), (["BarID"], bars_)]),
+        ("stock", stock, ["BarID", "GlassID"], [(["BarID"], bar_ids), (["GlassID"], glasses)]),
+        ("prices", prices, ["BarID", "DrinkID"], [(["DrinkID"], drinks), (["BarID"], bar_ids)]),
+        ("sales", sales, [], [(["DrinkID"], drinks), (["BarID"], bar_ids)]),
     ]
-    reports = []
+    # All checks run in one pass into the violations table; the names of the
+    # failing tables (at most one per star table) decide which writes go ahead.
+    found = build_stock_key_violations(inventory).select(
+        F.lit("bar_inventory").alias("table"), F.col("problem"),
+        F.to_json(F.struct("bar", "glass_type")).alias("detail"), F.col("rows"))
     for name, df, pk, parents in tables:
-        found = _violations(name, df, pk, parents)
-        if found.limit(1).count():
-            reports.append(found)
-        else:
+        found = found.unionByName(_violations(name, df, pk, parents))
+    violations_path = table_location(root, "_violations")
+    replace_table(found, violations_path)
+    failing = {r.table for r in read_back(spark, violations_path).select("table").distinct().collect()}
+    for name, df, _, _ in tables:
+        if name not in failing:
             replace_table(df, table_location(root, name), STAR_COLUMNS[name],
                           partition_by=["BarID"] if name == "sales" else None)
-    inventory_problems = build_stock_key_violations(inventory).select(
-        F.lit("bar_inventory").alias("table"), F.col("problem"),
-        F.to_json(F.struct("bar", "glass_type")).alias("detail"), F.col("rows"))
-    reports.append(inventory_problems)
-    all_found = reports[0]
-    for extra in reports[1:]:
-        all_found = all_found.unionByName(extra)
-    replace_table(all_found, table_location(root, "_violations"))
 
-    usage = build_glass_usage(lines_as_feed(lines), lookups, inventory)
     report_path = table_location(root, "glass_usage_vs_stock")
-    replace_table(usage, report_path, USAGE_COLUMNS, partition_by=["BarName"])
+    replace_table(glass_usage_from_lines(lines, lookups, inventory), report_path, USAGE_COLUMNS,
+                  partition_by=["BarName"])
     return read_back(spark, report_path, USAGE_COLUMNS)
 
 
-def lines_as_feed(lines: DataFrame) -> DataFrame:
-    """A staged line table seen as a feed with one copy per line."""
-    return lines.select("bar", "row_index", "datetime", "drink", "price", "received_at")
-
-
 # -- catalog fetch -----------------------------------------------------------
 
 
