@@ -28,8 +28,9 @@ def test_bar_job_writes_checked_star_and_report(spark, sf_mid):
     assert same_rows(spark.read.parquet(os.path.join(root, "glasses_dim")), bars.glasses_dim(spark, sf_mid))
     quarantined = spark.read.parquet(os.path.join(root, "_quarantine", "feed_lines"))
     assert same_rows(quarantined, bars.unparseable_feed_lines(spark, sf_mid))
+    first = rows_of(report.toPandas(), list(report.columns))
     again = bars.bar_restock_job(spark, sf_mid, warehouse=root)
-    assert same_rows(again, report)
+    assert rows_of(again.toPandas(), list(again.columns)) == first
 
 
 def test_trip_job_writes_clean_table_funnel_and_audit(spark, sf_mid):
