@@ -191,3 +191,7 @@ DRINK_PRICE_SPREAD = "WITH " + _LINES + """
 SELECT bar, drink, arg_min(price, row_index) AS first_price, min(price) AS min_price, max(price) AS max_price,
        count(*) AS priced_lines
 FROM lines WHERE price IS NOT NULL GROUP BY ALL"""
+
+# The incremental sales table after the whole feed has streamed in.
+SALES_INCREMENTAL_LOAD = "WITH " + _LINES + """
+SELECT bar, row_index, sale_time AS datetime, drink, price FROM parsed WHERE sale_time IS NOT NULL"""

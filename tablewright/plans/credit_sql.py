@@ -113,3 +113,20 @@ FROM enriched GROUP BY ALL"""
 
 REPORTS_PER_ACCOUNT = _WITH + """
 SELECT account_id, count(*) AS reports FROM parsed WHERE account_id IS NOT NULL GROUP BY ALL"""
+
+ACCOUNTS_INGEST = """
+SELECT uuid, marketId, schemaVersion, accountId, createdTimestamp, updatedTimestamp, deletedTimestamp,
+       account.user.id AS account_id,
+       account.user.employmentStatus AS account_employmentStatus,
+       account.user.bankName AS account_bankName,
+       account.user.residentialStatus AS account_residentialStatus,
+       account.user.dateOfBirth AS account_dateOfBirth,
+       account.user.name.firstName AS account_name_firstName,
+       account.user.name.lastName AS account_name_lastName,
+       account.user.name.format AS account_name_format,
+       account.user.salary.amount AS account_salary_amount,
+       account.user.salary.type AS account_salary_type,
+       account.user.salary.currency AS account_salary_currency,
+       account.user.idDocuments AS account_idDocuments,
+       account.user.addressHistory AS account_addressHistory
+FROM accounts"""

@@ -9,6 +9,7 @@ from tablewright.plans import credit, credit_sql
 from tests.compare import assert_same
 
 CASES = [
+    ("accounts_ingest", credit.accounts_ingest, credit_sql.ACCOUNTS_INGEST),
     ("reports_ingest", credit.reports_ingest, credit_sql.REPORTS_INGEST),
     ("latest_report_per_account", credit.latest_report_per_account, credit_sql.LATEST_REPORT_PER_ACCOUNT),
     ("average_credit_score", credit.average_credit_score, credit_sql.AVERAGE_CREDIT_SCORE),
@@ -36,3 +37,17 @@ def test_matches_reference_sql(spark, sf_mid, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def _rank_ok(values, value, quantile) -> bool:
+    ordered = sorted(values)
+    n = len(ordered)
+    target = -(-round(quantile * n * 1_000_000) // 1_000_000)
+    return any(abs(i + 1 - target) <= 0.01 * n for i, v in enumerate(ordered) if v == value)
+
+
+def test_approx_score_quantiles_are_data_values_near_their_rank(spark, sf_mid):
+    scores = [r.score for r in credit.reports_ingest(spark, sf_mid).collect() if r.score is not None]
+    got = credit.approx_score_quantiles(spark, sf_mid).collect()
+    assert sorted(r.quantile for r in got) == list(credit.SCORE_QUANTILES)
+    assert all(_rank_ok(scores, r.score, r.quantile) for r in got)

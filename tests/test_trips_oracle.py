@@ -43,3 +43,14 @@ def test_matches_reference_sql(spark, sf_mid, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_approx_duration_quantiles_are_data_values_near_their_rank(spark, sf_mid):
+    durations = [r.trip_duration for r in clean_table(spark, sf_mid).collect()]
+    got = trips.approx_trip_duration_quantiles(spark, sf_mid).collect()
+    assert sorted(r.quantile for r in got) == list(trips.DURATION_QUANTILES)
+    n = len(durations)
+    ordered = sorted(durations)
+    for r in got:
+        target = -(-round(r.quantile * n * 1_000_000) // 1_000_000)
+        assert any(abs(i + 1 - target) <= 0.01 * n for i, v in enumerate(ordered) if v == r.trip_duration)
