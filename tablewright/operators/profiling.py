@@ -266,3 +266,19 @@ def step_counts(df: DataFrame, steps: Sequence[tuple[str, Column]], start: int =
     ]
     return stats.select(F.inline(F.array(*rows)))
 
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column (nulls included once)."""
+    return df.select(col).distinct()
+
+
+def group_max(df: DataFrame, key: str) -> DataFrame:
+    """Per key, the maximum of every other column, strings included."""
+    return df.groupBy(key).agg(*[F.max(c).alias(c) for c in df.columns if c != key])
+
+
+def column_extremes(df: DataFrame, col: str) -> DataFrame:
+    """One row with the least and greatest non-null value and the mean."""
+    c = F.col(col)
+    return df.agg(F.min(c).alias("min"), F.max(c).alias("max"), F.avg(c).alias("mean"))

@@ -20,13 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str
-
-
-def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -182,3 +175,18 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, position_col: str
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def sorted_positions(df: DataFrame, order_col: str, tiebreak: Sequence[str], position_col: str = "position") -> DataFrame:
+    """Number rows 1..n in ascending ``order_col`` with nulls last, ties broken
+    by ``tiebreak`` (which, with ``order_col``, must identify a row).
+
+    The position is a column rather than a row order, so it survives any
+    later shuffle; it is computed with ``running_offsets``, never by sorting
+    everything in one task.
+    """
+    key = F.struct(F.col(order_col).isNull().alias("_null"), F.col(order_col).alias("_v"),
+                   *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)])
+    keyed = df.withColumn("_sort_key", key)
+    placed = running_offsets(keyed, "_sort_key", offset_col="_offset")
+    return placed.withColumn(position_col, F.col("_offset") + 1).drop("_sort_key", "_offset")

@@ -609,3 +609,28 @@ def fetch_new_drink_lookups(
     fetched = fetch_responses(todo, "drink", fetch, NAME_SEARCH, parallel_calls, delay_seconds)
     fetched.write.mode("append").parquet(store)
     return read_back(spark, store)
+
+
+# -- restock plan ------------------------------------------------------------
+
+# Days of recent use a restock plan covers.
+RESTOCK_WINDOW_DAYS = 28
+
+
+def build_restock_plan(usage: DataFrame, days: int = RESTOCK_WINDOW_DAYS) -> DataFrame:
+    """Per bar and glass, the busiest day of the last ``days`` days of sales
+    (ending on the latest sale date) against stock, and the glasses to buy
+    so that day fits."""
+    last_day = usage.agg(F.max("date")).scalar()
+    recent = usage.filter(F.col("date") > F.date_sub(last_day, days))
+    per = recent.groupBy("BarName", "GlassName").agg(
+        F.max("maxStock").alias("stock"),
+        F.max("glassCount").alias("recent_peak"),
+        F.count(F.lit(1)).alias("days_used"),
+    )
+    return per.withColumn("to_buy", F.greatest(F.col("recent_peak") - F.col("stock"), F.lit(0)).cast("long"))
+
+
+def glass_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glasses each bar should buy so its busiest recent day fits its stock."""
+    return build_restock_plan(glass_usage_vs_stock(spark, data_dir))

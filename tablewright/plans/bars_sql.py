@@ -195,3 +195,10 @@ FROM lines WHERE price IS NOT NULL GROUP BY ALL"""
 # The incremental sales table after the whole feed has streamed in.
 SALES_INCREMENTAL_LOAD = "WITH " + _LINES + """
 SELECT bar, row_index, sale_time AS datetime, drink, price FROM parsed WHERE sale_time IS NOT NULL"""
+
+GLASS_RESTOCK_PLAN = """
+WITH usage AS (""" + GLASS_USAGE_VS_STOCK + """),
+recent AS (SELECT * FROM usage WHERE date > (SELECT max(date) FROM usage) - INTERVAL 28 DAY)
+SELECT BarName, GlassName, max(maxStock) AS stock, max(glassCount) AS recent_peak, count(*) AS days_used,
+       CAST(greatest(max(glassCount) - max(maxStock), 0) AS BIGINT) AS to_buy
+FROM recent GROUP BY ALL"""

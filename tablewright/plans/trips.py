@@ -315,3 +315,35 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = N
     clean = read_back(spark, clean_path)
     replace_table(duration_mismatches(clean), table_location(root, "duration_mismatches"))
     return clean.select(*CLEAN_COLUMNS)
+
+
+# -- speed audit -------------------------------------------------------------
+
+# Mean Earth radius in kilometres, and the fastest plausible city trip.
+EARTH_RADIUS_KM = 6371.0
+MAX_SPEED_KMH = 120.0
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres between two points in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def speed_outliers(clean: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Clean trips whose straight-line distance over stored duration exceeds
+    ``max_speed_kmh``; trips of zero seconds are left to the duration audit."""
+    distance = haversine_km(F.col("pickup_latitude"), F.col("pickup_longitude"),
+                            F.col("dropoff_latitude"), F.col("dropoff_longitude"))
+    timed = clean.filter(F.col("trip_duration") > 0).select(
+        "id", distance.alias("distance_km"), "trip_duration",
+        (distance / (F.col("trip_duration") / F.lit(3600.0))).alias("speed_kmh"),
+    )
+    return timed.filter(F.col("speed_kmh") > max_speed_kmh)
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips whose implied speed is impossible for a city taxi."""
+    return speed_outliers(_clean(spark, data_dir))

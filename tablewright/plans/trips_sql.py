@@ -168,3 +168,14 @@ TRIP_WEEKDAY_HOUR_COUNTS = _WITH + "SELECT weekday, hour_of_day, count(*) AS tri
 DAILY_TRIP_COUNTS = _WITH + """
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, vendor_id, count(*) AS trips, avg(trip_duration) AS mean_duration
 FROM clean GROUP BY ALL"""
+
+TRIP_SPEED_OUTLIERS = _WITH + """,
+timed AS (
+  SELECT id, trip_duration,
+         2 * 6371.0 * asin(sqrt(pow(sin((radians(dropoff_latitude) - radians(pickup_latitude)) / 2), 2)
+           + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+           * pow(sin((radians(dropoff_longitude) - radians(pickup_longitude)) / 2), 2))) AS distance_km
+  FROM clean WHERE trip_duration > 0
+)
+SELECT id, distance_km, trip_duration, distance_km / (trip_duration / 3600.0) AS speed_kmh
+FROM timed WHERE distance_km / (trip_duration / 3600.0) > 120.0"""

@@ -31,6 +31,7 @@ CASES = [
     ("feed_duplicate_lines", bars.feed_duplicate_lines, bars_sql.FEED_DUPLICATE_LINES),
     ("drink_sales_counts", bars.drink_sales_counts, bars_sql.DRINK_SALES_COUNTS),
     ("drink_price_spread", bars.drink_price_spread, bars_sql.DRINK_PRICE_SPREAD),
+    ("glass_restock_plan", bars.glass_restock_plan, bars_sql.GLASS_RESTOCK_PLAN),
 ]
 
 

@@ -216,3 +216,20 @@ def test_fetch_only_new_terms_and_keep_failures(spark):
     assert got == {"New One": 200, "down": 503, "nothing": 200}
     latest = {r.search_term: r.drinks for r in latest_responses(fetched.unionByName(stored), "s").collect()}
     assert latest["nothing"] is None and latest["New One"][0].strGlass == "Tumbler" and "down" not in latest
+
+
+def test_sorted_positions_put_nulls_last_and_match_a_sort(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.choice([None, rng.randint(0, 50)])) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(4)
+    got = {r.id: r.position for r in ranking.sorted_positions(df, "v", ["id"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
+    assert got == {row[0]: i + 1 for i, row in enumerate(ordered)}
+
+
+def test_small_profiles(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "b"), ("b", None, None)], "k string, n long, s string")
+    assert sorted(tuple(r) for r in profiling.group_max(df, "k").collect()) == [("a", 3, "x"), ("b", None, None)]
+    assert sorted(r.k for r in profiling.distinct_values(df, "k").collect()) == ["a", "b"]
+    ext = profiling.column_extremes(df, "n").first()
+    assert (ext["min"], ext["max"], ext["mean"]) == (1, 3, 2.0)
