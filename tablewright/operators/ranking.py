@@ -112,11 +112,14 @@ def running_offsets(
     partition's starting offset. The range exchange appears once in the plan
     and is reused by both branches, so both see the same partition split.
     """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise ValueError("running_offsets needs spark.sql.exchange.reuse on, so both branches read one range split")
     part, local, size, start = "_ro_part", "_ro_local", "_ro_size", "_ro_start"
     weight = F.col(weight_col) if weight_col else F.lit(1)
     # A fixed partition count keeps adaptive execution from coalescing the
     # range partitions differently in the two branches.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, F.col(order_col)).withColumn(part, F.spark_partition_id())
     w_local = Window.partitionBy(part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn(local, F.coalesce(F.sum(weight).over(w_local), F.lit(0)))

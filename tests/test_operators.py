@@ -3,6 +3,8 @@ values on bin edges, empty inputs, hot keys and changed partitioning."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import numpy as np
@@ -233,3 +235,45 @@ def test_small_profiles(spark):
     assert sorted(r.k for r in profiling.distinct_values(df, "k").collect()) == ["a", "b"]
     ext = profiling.column_extremes(df, "n").first()
     assert (ext["min"], ext["max"], ext["mean"]) == (1, 3, 2.0)
+
+
+def test_join_helpers(spark):
+    from tablewright.operators import joins
+
+    reports = spark.createDataFrame([(" 7", "r1"), ("8", "r2"), (None, "r3")], "account string, f string")
+    accounts = spark.createDataFrame([(7, "a"), (None, "b")], "id long, name string")
+    joined = joins.join_on_cast_key(reports, accounts, F.trim("account"), F.col("id"))
+    assert [(r.f, r.name) for r in joined.collect()] == [("r1", "a")]
+
+    fact = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "drink string, n long")
+    dim = spark.createDataFrame([(10, "x"), (11, "y")], "DrinkID long, DrinkName string")
+    swapped = joins.swap_for_id(fact, dim, "drink", "DrinkName", "DrinkID")
+    assert sorted(tuple(r) for r in swapped.select("DrinkID", "n").collect()) == [(10, 1), (11, 2)]
+
+    def plan(df) -> str:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    small = joins.checked_broadcast(dim, max_rows=5)
+    large = joins.checked_broadcast(dim, max_rows=1)
+    assert "ResolvedHint (strategy=broadcast)" in plan(fact.join(small, fact["drink"] == small["DrinkName"])) or \
+        "Broadcast" in plan(fact.join(small, fact["drink"] == small["DrinkName"]))
+    assert fact.join(large, fact["drink"] == large["DrinkName"]).count() == 2
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
+    flags = {tuple(r) for r in ranking.flag_duplicates(rows, ["k", "v"]).collect()}
+    assert flags == {(1, "a", True), (2, "b", False)}
+    assert [tuple(r) for r in ranking.duplicate_rows(rows, ["k", "v"]).collect()] == [(1, "a", 2)]
+
+
+def test_running_offsets_refuse_without_exchange_reuse(spark):
+    import pytest
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        with pytest.raises(ValueError):
+            ranking.running_offsets(spark.range(5), "id")
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
