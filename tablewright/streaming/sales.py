@@ -42,6 +42,28 @@ USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")
 # Upper bound on files written per (bar, sale date) partition by one batch.
 WRITERS_PER_PARTITION = 4
 
+# Most distinct bars or sale dates in one batch for which the sales table is
+# pruned to the batch's partitions by a literal filter.
+MAX_PRUNE_VALUES = 10000
+
+
+def _partitions_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The loaded sales in the (bar, sale date) partitions a batch could repeat.
+
+    The batch's distinct bars and dates are counted first; when both are
+    within ``MAX_PRUNE_VALUES`` they become a partition filter, so only those
+    folders are listed and read. Otherwise a semi-join does the same work
+    over the whole table.
+    """
+    bars = parsed.select("bar").distinct()
+    dates = parsed.select("sale_date").distinct()
+    if bars.count() <= MAX_PRUNE_VALUES and dates.count() <= MAX_PRUNE_VALUES:
+        bar_values = [r.bar for r in bars.collect()]
+        date_values = [r.sale_date for r in dates.collect()]
+        return loaded.filter(F.col("bar").isin(bar_values) & F.col("sale_date").isin(date_values))
+    touched = parsed.select("bar", "sale_date").distinct()
+    return loaded.join(touched, ["bar", "sale_date"], "left_semi")
+
 
 def stocked_glass_by_drink(lookups: DataFrame, inventory: DataFrame, drinks: DataFrame) -> DataFrame:
     """``(drink, GlassName)`` for the given drink names whose catalog glass a bar stocks."""
@@ -79,8 +101,7 @@ class SalesLoader:
                 new = parsed
                 to_append = parsed
             else:
-                touched = checked_broadcast(parsed.select("bar", "sale_date").distinct())
-                nearby = loaded.join(touched, ["bar", "sale_date"], "left_semi")
+                nearby = _partitions_touched(loaded, parsed)
                 earlier = nearby.filter(F.col("load_batch") != batch_id).select("bar", "row_index")
                 this_try = nearby.filter(F.col("load_batch") == batch_id).select("bar", "row_index")
                 new = parsed.join(earlier, ["bar", "row_index"], "left_anti")
