@@ -36,7 +36,7 @@ from tablewright.operators.lookup import (
 )
 from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group
-from tablewright.session import work_dir
+from tablewright.session import work_dir_for
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import read_back, read_if_present, replace_table, table_location
 
@@ -522,7 +522,7 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     the dimensions are small, so they are materialised once (size-checked)
     and broadcast into the fact joins.
     """
-    root = warehouse or work_dir(spark, "bar_warehouse")
+    root = warehouse or work_dir_for(spark, "bar_warehouse", data_dir)
     inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
 
     staged = table_location(root, "_staging/feed_lines")
@@ -600,7 +600,7 @@ def fetch_new_drink_lookups(
     service sees at most ``parallel_calls / delay_seconds`` calls a second.
     Returns every response in ``store``.
     """
-    store = store or work_dir(spark, "drink_lookup_fetched")
+    store = store or work_dir_for(spark, "drink_lookup_fetched", data_dir)
     stored = lookups if lookups is not None else read_lookups(spark, data_dir)
     earlier = read_if_present(spark, store)
     if earlier is not None:

@@ -29,8 +29,10 @@ from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import is_whole_number, range_label, whole_number
 from tablewright.operators.profiling import approx_quantiles, fixed_width_bins, value_counts
 from tablewright.operators.ranking import latest_per_key, rank_chunks
+from tablewright.session import work_dir_for
 from tablewright.sources.schemas import REPORT_BODY
 from tablewright.sources.tables import read_table
+from tablewright.sources.warehouse import read_back, replace_table
 
 # Layouts of the report pull time; the trailing Z is dropped, not converted.
 REPORT_TIME_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "yyyy-MM-dd HH:mm:ss")
@@ -127,14 +129,20 @@ def flatten_accounts(accounts: DataFrame) -> DataFrame:
 # -- queries -----------------------------------------------------------------
 
 
-def accounts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat row per account document."""
-    return flatten_accounts(read_accounts(spark, data_dir))
+def accounts_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the flat account table (one row per account document) and return it."""
+    path = output or work_dir_for(spark, "credit/accounts_flat", data_dir)
+    replace_table(flatten_accounts(read_accounts(spark, data_dir)), path)
+    return read_back(spark, path)
 
 
-def reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One narrow row per report file."""
-    return parse_reports(read_reports(spark, data_dir)).select(*NARROW_REPORT_COLUMNS)
+def reports_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the narrow report table (one row per report file) and return it.
+
+    Later reports can run on this table instead of parsing the bodies again."""
+    path = output or work_dir_for(spark, "credit/reports_narrow", data_dir)
+    replace_table(parse_reports(read_reports(spark, data_dir)).select(*NARROW_REPORT_COLUMNS), path)
+    return read_back(spark, path)
 
 
 def latest_report_per_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tablewright.operators.profiling import (
     step_counts,
 )
 from tablewright.operators.ranking import dedup_keep_last, first_rows, top_n_per_group
-from tablewright.session import work_dir
+from tablewright.session import work_dir_for
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, read_table
 from tablewright.sources.warehouse import read_back, replace_table, table_location
@@ -290,7 +290,7 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = N
     The funnel counts are observed while the clean table is written, so the
     raw data is read once for both.
     """
-    root = output or work_dir(spark, "trip_cleaning")
+    root = output or work_dir_for(spark, "trip_cleaning", data_dir)
     raw = read_trips(spark, data_dir)
     before = Observation("trips_before_dedup")
     after = Observation("trips_after_dedup")

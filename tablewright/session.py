@@ -6,6 +6,7 @@ session time zone of UTC, so that date and hour extraction never shift values.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 
@@ -81,3 +82,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return f"{root}/{name}"
+
+
+def work_dir_for(spark: SparkSession, name: str, source: str) -> str:
+    """A work folder for job ``name`` over one input folder, so that runs over
+    different inputs never share or overwrite each other's tables."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, f"{name}/{digest}")

@@ -10,14 +10,13 @@ the tables read back the same after any number of stops and restarts.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.session import work_dir
+from tablewright.session import work_dir_for
 from tablewright.sources.warehouse import read_if_present
 
 
@@ -79,5 +78,4 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A work folder for one incremental job over one source folder."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{digest}")
+    return work_dir_for(spark, f"streams/{job}", source)
