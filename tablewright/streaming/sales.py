@@ -39,14 +39,29 @@ from tablewright.streaming.common import job_folder, read_if_present, run_to_end
 SALES_COLUMNS = ("bar", "row_index", "datetime", "drink", "price")
 USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")
 
-# Upper bound on files written per (bar, sale date) partition by one batch.
-WRITERS_PER_PARTITION = 4
+# Rows per file when a batch's rows for one (bar, sale date) are written;
+# a partition with more rows is spread over several writers.
+ROWS_PER_FILE = 1_000_000
 
 # Most distinct bars or sale dates in one batch for which the sales table is
 # pruned to the batch's partitions by a literal filter.
 MAX_PRUNE_VALUES = 10000
 
 
+def _append_by_partition(out: DataFrame, path: str) -> None:
+    """Append a batch to the table partitioned by (bar, sale date).
+
+    Rows are clustered by partition so each (bar, day) gets one file per
+    writer, and a busy day gets one writer per ``ROWS_PER_FILE`` rows, so no
+    single task writes an unbounded share of the batch.
+    """
+    sizes = checked_broadcast(out.groupBy("bar", "sale_date").agg(F.count(F.lit(1)).alias("_rows")))
+    writers = F.ceil(F.col("_rows") / F.lit(ROWS_PER_FILE))
+    spread = out.join(sizes, ["bar", "sale_date"]).withColumn("_writer", F.pmod(F.xxhash64("row_index"), writers))
+    (spread.repartition("bar", "sale_date", "_writer").drop("_rows", "_writer")
+     .write.mode("append").partitionBy("bar", "sale_date").parquet(path))
+
+
 def _partitions_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
     """The loaded sales in the (bar, sale date) partitions a batch could repeat.
 
@@ -112,11 +127,7 @@ class SalesLoader:
                 "bar", "row_index", F.col("sale_time").alias("datetime"), "drink", "price",
                 F.lit(batch_id).cast("long").alias("load_batch"), "sale_date",
             )
-            # A few files per (bar, day) and batch: clustered by partition, with
-            # a small spread so one busy day is still written by several tasks.
-            spread = F.pmod(F.xxhash64("row_index"), F.lit(WRITERS_PER_PARTITION))
-            out.repartition("bar", "sale_date", spread).write.mode("append").partitionBy("bar", "sale_date").parquet(
-                self.sales_dir)
+            _append_by_partition(out, self.sales_dir)
         finally:
             lines.unpersist()
 
