@@ -225,21 +225,27 @@ def build_prices_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def build_glass_usage(feed: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
     """Daily sales of drinks needing each glass, per bar, next to the bar's stock."""
-    return glass_usage_from_lines(feed_lines(feed), lookups, inventory)
+    return glass_usage_from_lines(feed_lines(feed), lookups, inventory, drink_names=feed)
 
 
-def glass_usage_from_lines(lines: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
+def glass_usage_from_lines(
+    lines: DataFrame, lookups: DataFrame, inventory: DataFrame, drink_names: DataFrame | None = None
+) -> DataFrame:
     """The daily glass-use report from one-row-per-line sales.
 
     Sales are cut to one count per (bar, drink, day) before the joins, so the
-    joins only meet the pre-aggregated rows.
+    joins only meet the pre-aggregated rows. ``drink_names`` (any frame with
+    a ``drink`` column covering the lines' drinks, such as the raw feed) is
+    where the drink-to-glass lookup takes its names from; reading them from
+    the raw feed avoids deduplicating the feed once more just to list them.
     """
     daily = (
         lines.filter(F.col("sale_time").isNotNull())
         .groupBy("bar", "drink", F.to_date("sale_time").alias("date"))
         .agg(F.count(F.lit(1)).alias("_sales"))
     )
-    drink_glass = checked_broadcast(stocked_drink_glass(lines, lookups, inventory))
+    names = drink_names if drink_names is not None else lines
+    drink_glass = checked_broadcast(stocked_drink_glass(names, lookups, inventory))
     stock = checked_broadcast(build_stock_by_name(inventory))
     joined = daily.join(drink_glass, daily["drink"] == drink_glass["DrinkName"]).join(
         stock, ["bar", "GlassName"]
