@@ -74,15 +74,17 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     blocks), ``first_score`` that of the first block, ``score_blocks`` the
     number of blocks (0 when absent), ``raw_account_id`` the key as text.
     """
-    parsed = reports.select("file_path", F.from_json("body", REPORT_BODY).alias("r"))
-    r = F.col("r")
-    raw_id = r["account-id"]
-    blocks = r["report"]["ScoreBlock"]["Delphi"]
-    bank = r["report"]["Summary"]["Payment_Profiles"]["CPA"]["Bank"]
+    # The parsed struct is spread into columns by a generator: filters on
+    # the parsed fields (such as "has an account key") then stay above the
+    # parse instead of being pushed into the scan as a second parse.
+    parsed = reports.select("file_path", F.inline(F.array(F.from_json("body", REPORT_BODY))))
+    raw_id = F.col("`account-id`")
+    blocks = F.col("report")["ScoreBlock"]["Delphi"]
+    bank = F.col("report")["Summary"]["Payment_Profiles"]["CPA"]["Bank"]
     return parsed.select(
         "file_path",
         whole_number(raw_id).alias("account_id"),
-        parse_wall_clock(r["pulled-timestamp"], REPORT_TIME_PATTERNS).alias("pulled_at"),
+        parse_wall_clock(F.col("`pulled-timestamp`"), REPORT_TIME_PATTERNS).alias("pulled_at"),
         _as_long(unwrap_singleton(blocks)["Score"]).alias("score"),
         array_length(blocks).cast("int").alias("score_blocks"),
         _as_long(bank["Total_number_of_Bank_Active_accounts_"]).alias("active_bank_accounts"),

@@ -51,3 +51,11 @@ def test_approx_score_quantiles_are_data_values_near_their_rank(spark, sf_mid):
     got = credit.approx_score_quantiles(spark, sf_mid).collect()
     assert sorted(r.quantile for r in got) == list(credit.SCORE_QUANTILES)
     assert all(_rank_ok(scores, r.score, r.quantile) for r in got)
+
+
+def test_every_report_row_survives_the_parse(spark):
+    # Made-up report rows: a normal body, a null body and a malformed one.
+    df = spark.createDataFrame([("a", '{"account-id": "5"}'), ("b", None), ("c", "{not json")],
+                               "file_path string, body string")
+    got = [tuple(r) for r in credit.parse_reports(df).select("file_path", "account_id", "score_blocks").collect()]
+    assert sorted(got) == [("a", 5, 0), ("b", None, 0), ("c", None, 0)]
