@@ -15,7 +15,7 @@ Each query function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.timestamps import format_duration, parse_wall_clock, seconds_between, weekday_monday0
@@ -287,31 +287,22 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = N
     left after each rule (``funnel``) and the duration audit
     (``duration_mismatches``) written beside it. Returns the clean table.
 
-    The funnel counts are observed while the clean table is written, so the
-    raw data is read once for both.
+    The deduplicated trips are staged once; the clean table and the funnel
+    steps after deduplication are both read from the staged table, so the
+    deduplication shuffle runs once. The funnel is counted by aggregations,
+    not accumulators, so task retries after a lost executor cannot inflate it.
     """
     root = output or work_dir_for(spark, "trip_cleaning", data_dir)
     raw = read_trips(spark, data_dir)
-    before = Observation("trips_before_dedup")
-    after = Observation("trips_after_dedup")
-    observed = raw.observe(
-        before, F.count(F.lit(1)).alias("input"), F.count_if(complete_row(raw, TRIP_COLUMNS)).alias("drop nulls")
-    )
-    deduped = dedup_keep_last(complete_trips(observed), DEDUP_KEY, [INPUT_FILE, INPUT_ROW])
-    cond, metrics = F.lit(True), [F.count(F.lit(1)).alias("dedup")]
-    for name, check in rule_checks():
-        cond = cond & check
-        metrics.append(F.count_if(cond).alias(name))
-    deduped = deduped.observe(after, *metrics)
+    staged = table_location(root, "_staging/deduplicated")
+    replace_table(dedup_trips(raw), staged)
+    deduped = read_back(spark, staged)
+
     clean_path = table_location(root, "clean_trips")
     replace_table(apply_rules(deduped), clean_path)
-
-    counts = {**before.get, **after.get}
-    steps = ["input", "drop nulls", "dedup"] + [name for name, _ in rule_checks()]
-    funnel_rows = spark.createDataFrame(
-        [(i, name, int(counts[name])) for i, name in enumerate(steps)], "step int, rule string, rows bigint"
-    )
-    replace_table(funnel_rows, table_location(root, "funnel"))
+    before = step_counts(raw, [("input", F.lit(True)), ("drop nulls", complete_row(raw, TRIP_COLUMNS))])
+    after = step_counts(deduped, [("dedup", F.lit(True))] + rule_checks(), start=2)
+    replace_table(before.unionByName(after), table_location(root, "funnel"))
     clean = read_back(spark, clean_path)
     replace_table(duration_mismatches(clean), table_location(root, "duration_mismatches"))
     return clean.select(*CLEAN_COLUMNS)
