@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,9 +79,20 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str], count_col: str = "copi
 
 
 def flag_duplicates(df: DataFrame, columns: Sequence[str], flag_col: str = "is_duplicate") -> DataFrame:
-    """Mark every copy of a row whose ``columns`` repeat (all copies are marked)."""
-    w = Window.partitionBy(*columns)
-    return df.withColumn(flag_col, F.count(F.lit(1)).over(w) > 1)
+    """Mark every copy of a row whose ``columns`` repeat (all copies are marked).
+
+    Copies are counted by an aggregation (combined in each map task) and the
+    count joined back on null-safe keys, so a very large group of copies is
+    never gathered into one window partition.
+    """
+    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = counts.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(columns)], "_copies")
+    cond = None
+    for i, c in enumerate(columns):
+        part = df[c].eqNullSafe(keyed[f"_k{i}"])
+        cond = part if cond is None else cond & part
+    joined = df.join(keyed, cond, "left")
+    return joined.withColumn(flag_col, F.col("_copies") > 1).drop("_copies", *[f"_k{i}" for i in range(len(columns))])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: str) -> DataFrame:

@@ -277,3 +277,10 @@ def test_running_offsets_refuse_without_exchange_reuse(spark):
             ranking.running_offsets(spark.range(5), "id")
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_flag_duplicates_with_null_keys(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (None, None)], "k long, v string")
+    got = sorted((r.k if r.k is not None else -1, r.v or "", r.is_duplicate)
+                 for r in ranking.flag_duplicates(rows, ["k", "v"]).collect())
+    assert got == [(-1, "", False), (1, "", True), (1, "", True), (2, "b", False)]
