@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.session import work_dir_for
-from tablewright.sources.warehouse import read_if_present
 
 
 def stream_files(

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.credit import parse_reports
 from tablewright.sources.schemas import CREDIT_REPORTS
-from tablewright.streaming.common import job_folder, read_if_present, run_to_end, start, stream_files, write_batch
+from tablewright.sources.warehouse import read_if_present
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
 
 LATEST_COLUMNS = ("account_id", "file_path", "pulled_at", "score", "active_bank_accounts", "outstanding_balance")
 _LONG_MAX = (1 << 63) - 1

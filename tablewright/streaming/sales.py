@@ -34,7 +34,8 @@ from tablewright.plans.bars import (
     read_lookups,
 )
 from tablewright.sources.schemas import BAR_TRANSACTIONS
-from tablewright.streaming.common import job_folder, read_if_present, run_to_end, start, stream_files, write_batch
+from tablewright.sources.warehouse import read_if_present
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
 
 SALES_COLUMNS = ("bar", "row_index", "datetime", "drink", "price")
 USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.plans.trips import CLEAN_COLUMNS, DEDUP_KEY, TRIP_COLUMNS, apply_rules, complete_trips
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, with_input_position
-from tablewright.streaming.common import job_folder, read_if_present, run_to_end, start, stream_files, write_batch
+from tablewright.sources.warehouse import read_if_present
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
 
 _PAYLOAD = [c for c in TRIP_COLUMNS if c not in DEDUP_KEY]
 
