@@ -130,3 +130,16 @@ SELECT uuid, marketId, schemaVersion, accountId, createdTimestamp, updatedTimest
        account.user.idDocuments AS account_idDocuments,
        account.user.addressHistory AS account_addressHistory
 FROM accounts"""
+
+
+REPORT_SCORE_CHANGES = _WITH + """,
+ordered AS (
+  SELECT account_id, file_path, pulled_at, score,
+         lag(score) OVER w AS previous_score, lag(pulled_at) OVER w AS previous_pulled_at
+  FROM parsed
+  WHERE account_id IS NOT NULL AND pulled_at IS NOT NULL AND score IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY pulled_at, file_path)
+)
+SELECT account_id, file_path, pulled_at, score, previous_score, score - previous_score AS score_change,
+       previous_pulled_at
+FROM ordered WHERE previous_score IS NOT NULL"""

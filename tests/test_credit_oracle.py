@@ -4,6 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import credit, credit_sql
 from tests.compare import assert_same
@@ -26,6 +27,7 @@ CASES = [
     ("credit_score_by_employment", credit.credit_score_by_employment, credit_sql.CREDIT_SCORE_BY_EMPLOYMENT),
     ("outstanding_balance_by_bank", credit.outstanding_balance_by_bank, credit_sql.OUTSTANDING_BALANCE_BY_BANK),
     ("reports_per_account", credit.reports_per_account, credit_sql.REPORTS_PER_ACCOUNT),
+    ("report_score_changes", credit.report_score_changes, credit_sql.REPORT_SCORE_CHANGES),
 ]
 
 
@@ -59,3 +61,15 @@ def test_every_report_row_survives_the_parse(spark):
                                "file_path string, body string")
     got = [tuple(r) for r in credit.parse_reports(df).select("file_path", "account_id", "score_blocks").collect()]
     assert sorted(got) == [("a", 5, 0), ("b", None, 0), ("c", None, 0)]
+
+
+def test_score_changes_with_one_very_active_account(spark):
+    # Made-up narrow report rows: account 1 holds most of them.
+    rows = [(1, f"r{i:04d}", f"2019-01-01 00:{i // 60:02d}:{i % 60:02d}", i % 7 * 100) for i in range(900)]
+    rows += [(2, "s1", "2019-01-01 00:00:00", 500), (2, "s2", "2019-01-01 00:00:00", 450), (3, "t1", None, 1)]
+    df = spark.createDataFrame(rows, "account_id long, file_path string, t string, score long").select(
+        "account_id", "file_path", F.col("t").cast("timestamp_ntz").alias("pulled_at"), "score").repartition(7)
+    got = {(r.account_id, r.file_path): (r.previous_score, r.score_change) for r in credit.score_changes(df).collect()}
+    want = {(1, f"r{i:04d}"): ((i - 1) % 7 * 100, i % 7 * 100 - (i - 1) % 7 * 100) for i in range(1, 900)}
+    want[(2, "s2")] = (500, -50)
+    assert got == want
