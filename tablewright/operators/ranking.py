@@ -205,3 +205,38 @@ def sorted_positions(df: DataFrame, order_col: str, tiebreak: Sequence[str], pos
     keyed = df.withColumn("_sort_key", key)
     placed = running_offsets(keyed, "_sort_key", offset_col="_offset")
     return placed.withColumn(position_col, F.col("_offset") + 1).drop("_sort_key", "_offset")
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    prefix: str = "previous_",
+) -> DataFrame:
+    """Add, for every row, ``columns`` of the row before it within the same
+    ``keys`` in ascending ``order`` (null for a key's first row).
+
+    ``keys`` and ``order`` together must identify a row and hold no nulls.
+    Instead of a window partitioned by key, which would put a key holding a
+    large share of the rows into one task, rows are numbered in one global
+    order by ``running_offsets`` and each is joined to the row at the
+    previous position; the pair counts only when both share the key.
+    """
+    sort_key = F.struct(*[F.col(c) for c in (*keys, *order)])
+    placed = running_offsets(df.withColumn("_wp_order", sort_key), "_wp_order", offset_col="_wp_pos").drop("_wp_order")
+    before = placed.select(
+        (F.col("_wp_pos") + 1).alias("_wp_pos"),
+        *[F.col(k).alias(f"_wp_key{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"_wp_val{i}") for i, c in enumerate(columns)],
+    )
+    joined = placed.join(before, "_wp_pos", "left")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & (F.col(k) == F.col(f"_wp_key{i}"))
+    same = F.coalesce(same, F.lit(False))
+    out = joined.select(
+        *[F.col(c) for c in placed.columns if c != "_wp_pos"],
+        *[F.when(same, F.col(f"_wp_val{i}")).alias(prefix + c) for i, c in enumerate(columns)],
+    )
+    return out

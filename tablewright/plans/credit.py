@@ -28,7 +28,7 @@ from tablewright.functions.nested import (
 from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import is_whole_number, range_label, whole_number
 from tablewright.operators.profiling import approx_quantiles, fixed_width_bins, value_counts
-from tablewright.operators.ranking import latest_per_key, rank_chunks, running_offsets
+from tablewright.operators.ranking import latest_per_key, rank_chunks, with_previous
 from tablewright.session import work_dir_for
 from tablewright.sources.schemas import REPORT_BODY
 from tablewright.sources.tables import read_table
@@ -288,27 +288,15 @@ def score_changes(parsed: DataFrame) -> DataFrame:
     """For each scored report after an account's first, the previous scored
     report's score and the change, in pull-time order (ties by file path).
 
-    Reports are numbered in one global order of (account, pull time, file
-    path) by range partitioning, and each report is joined to the one at the
-    previous position; pairs from different accounts are dropped. No window
-    is partitioned by account, so a very active account is spread over many
-    tasks like any other range of the order.
+    The previous report is found by ``with_previous``, which pairs rows by
+    global position rather than with a window per account, so a very active
+    account is spread over many tasks.
     """
     scored = parsed.filter(
         F.col("account_id").isNotNull() & F.col("pulled_at").isNotNull() & F.col("score").isNotNull()
-    ).select(
-        F.struct("account_id", "pulled_at", "file_path").alias("_order"),
-        "account_id", "file_path", "pulled_at", "score",
-    )
-    placed = running_offsets(scored, "_order", offset_col="_pos").drop("_order")
-    previous = placed.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        F.col("account_id").alias("_prev_account"),
-        F.col("score").alias("previous_score"),
-        F.col("pulled_at").alias("previous_pulled_at"),
-    )
-    pairs = placed.join(previous, "_pos").filter(F.col("account_id") == F.col("_prev_account"))
-    return pairs.select(
+    ).select("account_id", "file_path", "pulled_at", "score")
+    paired = with_previous(scored, ["account_id"], ["pulled_at", "file_path"], ["score", "pulled_at"])
+    return paired.filter(F.col("previous_score").isNotNull()).select(
         "account_id", "file_path", "pulled_at", "score", "previous_score",
         (F.col("score") - F.col("previous_score")).alias("score_change"),
         "previous_pulled_at",
