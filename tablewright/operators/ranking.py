@@ -9,8 +9,8 @@ Per-key picks use ``row_number() ... = 1`` (or ``<= n``), which Spark plans
 with a partial ``WindowGroupLimit`` before the shuffle: a key holding a large
 share of the rows is cut down inside each map task instead of being shipped
 whole to one reducer. Global numbering never uses an unpartitioned window
-over the data: rows are range-partitioned, numbered within their partition,
-and shifted by the sizes of the earlier partitions.
+over the data: rows are range-partitioned, checkpointed, numbered within
+their partition, and shifted by the sizes of the earlier partitions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import checkpoint_root
+
 
 def latest_per_key(
     df: DataFrame,
@@ -118,21 +120,26 @@ def running_offsets(
 
     ``order_col`` must be unique. With no weight every row weighs 1, so the
     offset is the row's zero-based position. Rows are range-partitioned by
-    ``order_col``; a window within each range partition gives the local
-    running total, and a small table of per-partition totals (one row per
-    partition, so its size is bounded by the partition count) gives each
-    partition's starting offset. The range exchange appears once in the plan
-    and is reused by both branches, so both see the same partition split.
+    ``order_col`` and tagged with their partition number; a window within
+    each range partition gives the local running total, and a small table of
+    per-partition totals (one row per partition, so its size is bounded by
+    the partition count) gives each partition's starting offset.
+
+    The tagged rows are checkpointed to the shared checkpoint folder before
+    both uses: the local totals and the partition totals must see one split,
+    and a range split is sampled, so recomputing it (or reading it through
+    two differently pruned plans) could place rows differently.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise ValueError("running_offsets needs spark.sql.exchange.reuse on, so both branches read one range split")
+    checkpoint_root(spark)
     part, local, size, start = "_ro_part", "_ro_local", "_ro_size", "_ro_start"
     weight = F.col(weight_col) if weight_col else F.lit(1)
-    # A fixed partition count keeps adaptive execution from coalescing the
-    # range partitions differently in the two branches.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, F.col(order_col)).withColumn(part, F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(partitions, F.col(order_col))
+        .withColumn(part, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     w_local = Window.partitionBy(part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn(local, F.coalesce(F.sum(weight).over(w_local), F.lit(0)))
     sizes = ranged.groupBy(part).agg(F.sum(weight).alias(size))

@@ -35,7 +35,7 @@ from tablewright.operators.lookup import (
     terms_to_fetch,
 )
 from tablewright.operators.quality import key_violation_summary, orphans
-from tablewright.operators.ranking import sequential_ids, top_n_per_group
+from tablewright.operators.ranking import sequential_ids, top_n_per_group, with_previous
 from tablewright.session import work_dir_for
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import read_back, read_if_present, replace_table, table_location
@@ -640,3 +640,21 @@ def build_restock_plan(usage: DataFrame, days: int = RESTOCK_WINDOW_DAYS) -> Dat
 def glass_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glasses each bar should buy so its busiest recent day fits its stock."""
     return build_restock_plan(glass_usage_vs_stock(spark, data_dir))
+
+
+# -- price audit -------------------------------------------------------------
+
+
+def build_price_changes(feed: DataFrame) -> DataFrame:
+    """Each change of a drink's price at a bar: the first priced line (by
+    row index) whose price differs from the priced line before it."""
+    priced = feed_lines(feed).filter(F.col("price").isNotNull()).select(
+        "bar", "drink", "row_index", "sale_time", "price")
+    paired = with_previous(priced, ["bar", "drink"], ["row_index"], ["price"])
+    return paired.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))).select(
+        "bar", "drink", "row_index", "sale_time", "previous_price", "price")
+
+
+def drink_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of a drink at a bar, with the line it starts at."""
+    return build_price_changes(read_feed(spark, data_dir))

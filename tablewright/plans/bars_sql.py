@@ -202,3 +202,13 @@ recent AS (SELECT * FROM usage WHERE date > (SELECT max(date) FROM usage) - INTE
 SELECT BarName, GlassName, max(maxStock) AS stock, max(glassCount) AS recent_peak, count(*) AS days_used,
        CAST(greatest(max(glassCount) - max(maxStock), 0) AS BIGINT) AS to_buy
 FROM recent GROUP BY ALL"""
+
+
+DRINK_PRICE_CHANGES = "WITH " + _LINES + """,
+priced AS (
+  SELECT bar, drink, row_index, sale_time, price,
+         lag(price) OVER (PARTITION BY bar, drink ORDER BY row_index) AS previous_price
+  FROM parsed WHERE price IS NOT NULL
+)
+SELECT bar, drink, row_index, sale_time, previous_price, price FROM priced
+WHERE previous_price IS NOT NULL AND price <> previous_price"""

@@ -25,6 +25,7 @@ from tablewright.operators.profiling import (
     approx_quantiles,
     column_profile,
     equal_width_histogram,
+    grid_bin,
     grid_counts,
     numeric_summary,
     step_counts,
@@ -338,3 +339,21 @@ def speed_outliers(clean: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> Da
 def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips whose implied speed is impossible for a city taxi."""
     return speed_outliers(_clean(spark, data_dir))
+
+
+def cell_flows(clean: DataFrame) -> DataFrame:
+    """Trips counted from pickup cell to dropoff cell of the city grid; trips
+    with either end outside the grid are left out."""
+    cells = (VIEWPORT["lon_min"], VIEWPORT["lon_max"]), (VIEWPORT["lat_min"], VIEWPORT["lat_max"])
+    flows = clean.select(
+        grid_bin(F.col("pickup_longitude"), *cells[0], GRID_CELLS).alias("from_x"),
+        grid_bin(F.col("pickup_latitude"), *cells[1], GRID_CELLS).alias("from_y"),
+        grid_bin(F.col("dropoff_longitude"), *cells[0], GRID_CELLS).alias("to_x"),
+        grid_bin(F.col("dropoff_latitude"), *cells[1], GRID_CELLS).alias("to_y"),
+    ).dropna()
+    return flows.groupBy("from_x", "from_y", "to_x", "to_y").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def trip_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips between pickup and dropoff cells of the city grid."""
+    return cell_flows(_clean(spark, data_dir))

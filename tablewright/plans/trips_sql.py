@@ -179,3 +179,20 @@ timed AS (
 )
 SELECT id, distance_km, trip_duration, distance_km / (trip_duration / 3600.0) AS speed_kmh
 FROM timed WHERE distance_km / (trip_duration / 3600.0) > 120.0"""
+
+
+def _cell(col: str, lo: str, hi: str) -> str:
+    lo, hi = f"CAST({lo} AS DOUBLE)", f"CAST({hi} AS DOUBLE)"
+    return (f"CASE WHEN {col} BETWEEN {lo} AND {hi} "
+            f"THEN CAST(least(floor(({col} - {lo}) / (({hi} - {lo}) / 199)), 198) AS INTEGER) END")
+
+
+TRIP_CELL_FLOWS = _WITH + """
+SELECT from_x, from_y, to_x, to_y, count(*) AS trips FROM (
+  SELECT """ + _cell("pickup_longitude", "-74.025", "-73.92") + """ AS from_x,
+         """ + _cell("pickup_latitude", "40.7", "40.82") + """ AS from_y,
+         """ + _cell("dropoff_longitude", "-74.025", "-73.92") + """ AS to_x,
+         """ + _cell("dropoff_latitude", "40.7", "40.82") + """ AS to_y
+  FROM clean)
+WHERE from_x IS NOT NULL AND from_y IS NOT NULL AND to_x IS NOT NULL AND to_y IS NOT NULL
+GROUP BY ALL"""

@@ -32,6 +32,7 @@ CASES = [
     ("drink_sales_counts", bars.drink_sales_counts, bars_sql.DRINK_SALES_COUNTS),
     ("drink_price_spread", bars.drink_price_spread, bars_sql.DRINK_PRICE_SPREAD),
     ("glass_restock_plan", bars.glass_restock_plan, bars_sql.GLASS_RESTOCK_PLAN),
+    ("drink_price_changes", bars.drink_price_changes, bars_sql.DRINK_PRICE_CHANGES),
 ]
 
 

@@ -268,19 +268,20 @@ def test_join_helpers(spark):
     assert [tuple(r) for r in ranking.duplicate_rows(rows, ["k", "v"]).collect()] == [(1, "a", 2)]
 
 
-def test_running_offsets_refuse_without_exchange_reuse(spark):
-    import pytest
-
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        with pytest.raises(ValueError):
-            ranking.running_offsets(spark.range(5), "id")
-    finally:
-        spark.conf.set("spark.sql.exchange.reuse", "true")
-
 
 def test_flag_duplicates_with_null_keys(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (None, None)], "k long, v string")
     got = sorted((r.k if r.k is not None else -1, r.v or "", r.is_duplicate)
                  for r in ranking.flag_duplicates(rows, ["k", "v"]).collect())
     assert got == [(-1, "", False), (1, "", True), (1, "", True), (2, "b", False)]
+
+
+def test_offsets_with_wide_rows_and_many_keys(spark):
+    # Made-up lines: string keys and extra columns, enough rows to be sampled.
+    rng = random.Random(21)
+    rows = [(rng.choice("abc"), f"d{rng.randint(0, 300):03d}", i, float(rng.randint(1, 9))) for i in range(30000)]
+    df = spark.createDataFrame(rows, "bar string, drink string, row_index long, price double").repartition(9)
+    placed = ranking.running_offsets(df.withColumn("o", F.struct("bar", "drink", "row_index")), "o", offset_col="pos")
+    got = {(r.bar, r.drink, r.row_index): r.pos for r in placed.select("bar", "drink", "row_index", "pos").collect()}
+    ordered = sorted((b, d, i) for b, d, i, _ in rows)
+    assert got == {k: n for n, k in enumerate(ordered)}

@@ -33,6 +33,7 @@ CASES = [
     ("trip_weekday_hour_counts", trips.trip_weekday_hour_counts, trips_sql.TRIP_WEEKDAY_HOUR_COUNTS),
     ("daily_trip_counts", trips.daily_trip_counts, trips_sql.DAILY_TRIP_COUNTS),
     ("trip_speed_outliers", trips.trip_speed_outliers, trips_sql.TRIP_SPEED_OUTLIERS),
+    ("trip_cell_flows", trips.trip_cell_flows, trips_sql.TRIP_CELL_FLOWS),
 ]
 
 
