@@ -95,3 +95,20 @@ def test_trip_stream_cleaning_matches_batch(spark, sf_mid, scratch):
         q.awaitTermination()
     raw = with_input_position(spark.read.schema(TRIPS).parquet(os.path.join(landing, "trips-*.parquet")))
     same_rows(trip_stream.read_clean_trips(spark, out), trips.clean_trips(raw).select(*trips.CLEAN_COLUMNS))
+
+
+STREAM_CASES = [
+    ("latest_report_upsert", report_stream.latest_report_upsert, "credit", "LATEST_REPORT_PER_ACCOUNT"),
+    ("sales_incremental_load", sales_stream.sales_incremental_load, "bars", "SALES_INCREMENTAL_LOAD"),
+    ("glass_usage_streaming", sales_stream.glass_usage_streaming, "bars", "GLASS_USAGE_VS_STOCK"),
+    ("trip_stream_cleaning", trip_stream.trip_stream_cleaning, "trips", "CLEAN_TRIPS"),
+]
+
+
+@pytest.mark.parametrize("name,query,module,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_on_odd_rows_match_reference_sql(spark, odd_dir, name, query, module, sql):
+    from tablewright.plans import bars_sql, credit_sql, trips_sql
+    from tests.compare import assert_same
+
+    statements = {"credit": credit_sql, "bars": bars_sql, "trips": trips_sql}[module]
+    assert_same(query(spark, odd_dir), odd_dir, getattr(statements, sql))
