@@ -1,9 +1,10 @@
 """Profiling aggregates: counts, summaries, bins, histograms and quantiles.
 
-Bounds that depend on the data (a maximum, a min and max) are computed as
-one-row scalar subqueries, so plans stay lazy and no data passes through the
+Bounds that depend on the data (a maximum, a min and max) come from a
+one-row aggregate that is exploded into the spine of bins, so the plan stays
+lazy, the upstream data is read once, and nothing passes through Spark's
 driver. Bins are counted with a ``groupBy`` (partial aggregation before the
-shuffle), then laid over a spine of all bin numbers so empty bins appear.
+shuffle) and laid over the spine so empty bins appear.
 """
 
 from __future__ import annotations
