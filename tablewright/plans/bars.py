@@ -658,3 +658,13 @@ def build_price_changes(feed: DataFrame) -> DataFrame:
 def drink_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change of a drink at a bar, with the line it starts at."""
     return build_price_changes(read_feed(spark, data_dir))
+
+
+def bar_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and takings per bar and hour of day over the whole period."""
+    lines = parsed_lines(read_feed(spark, data_dir))
+    return lines.groupBy("bar", F.hour("sale_time").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("price").alias("revenue"),
+        F.count_if(F.col("price").isNull()).cast("long").alias("unpriced"),
+    )

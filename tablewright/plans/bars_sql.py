@@ -212,3 +212,9 @@ priced AS (
 )
 SELECT bar, drink, row_index, sale_time, previous_price, price FROM priced
 WHERE previous_price IS NOT NULL AND price <> previous_price"""
+
+
+BAR_HOURLY_REVENUE = "WITH " + _LINES + """
+SELECT bar, CAST(hour(sale_time) AS INTEGER) AS hour, count(*) AS sales, sum(price) AS revenue,
+       CAST(count_if(price IS NULL) AS BIGINT) AS unpriced
+FROM parsed WHERE sale_time IS NOT NULL GROUP BY ALL"""

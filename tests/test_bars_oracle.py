@@ -33,6 +33,7 @@ CASES = [
     ("drink_price_spread", bars.drink_price_spread, bars_sql.DRINK_PRICE_SPREAD),
     ("glass_restock_plan", bars.glass_restock_plan, bars_sql.GLASS_RESTOCK_PLAN),
     ("drink_price_changes", bars.drink_price_changes, bars_sql.DRINK_PRICE_CHANGES),
+    ("bar_hourly_revenue", bars.bar_hourly_revenue, bars_sql.BAR_HOURLY_REVENUE),
 ]
 
 
