@@ -229,7 +229,12 @@ def build_glass_usage(feed: DataFrame, lookups: DataFrame, inventory: DataFrame)
 
 
 def glass_usage_from_lines(
-    lines: DataFrame, lookups: DataFrame, inventory: DataFrame, drink_names: DataFrame | None = None
+    lines: DataFrame,
+    lookups: DataFrame,
+    inventory: DataFrame,
+    drink_names: DataFrame | None = None,
+    drink_glass: DataFrame | None = None,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
     """The daily glass-use report from one-row-per-line sales.
 
@@ -238,15 +243,19 @@ def glass_usage_from_lines(
     a ``drink`` column covering the lines' drinks, such as the raw feed) is
     where the drink-to-glass lookup takes its names from; reading them from
     the raw feed avoids deduplicating the feed once more just to list them.
+    ``drink_glass`` (DrinkName, GlassName) and ``stock`` (bar, GlassName,
+    Stock) may be passed in when already materialised.
     """
     daily = (
         lines.filter(F.col("sale_time").isNotNull())
         .groupBy("bar", "drink", F.to_date("sale_time").alias("date"))
         .agg(F.count(F.lit(1)).alias("_sales"))
     )
-    names = drink_names if drink_names is not None else lines
-    drink_glass = checked_broadcast(stocked_drink_glass(names, lookups, inventory))
-    stock = checked_broadcast(build_stock_by_name(inventory))
+    if drink_glass is None:
+        names = drink_names if drink_names is not None else lines
+        drink_glass = checked_broadcast(stocked_drink_glass(names, lookups, inventory))
+    if stock is None:
+        stock = checked_broadcast(build_stock_by_name(inventory))
     joined = daily.join(drink_glass, daily["drink"] == drink_glass["DrinkName"]).join(
         stock, ["bar", "GlassName"]
     )
@@ -538,14 +547,14 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
                   table_location(root, "_quarantine/feed_lines"))
 
     glasses = checked_broadcast(build_glasses_dim(inventory))
-    bar_ids = checked_broadcast(build_bar_dim(inventory, lines))
-    drink_ids = checked_broadcast(build_drink_ids(lines))
-    stocked = stocked_drink_glass(lines, lookups, inventory)
+    bar_ids = checked_broadcast(build_bar_dim(inventory, feed))
+    drink_ids = checked_broadcast(build_drink_ids(feed))
+    stocked = checked_broadcast(stocked_drink_glass(feed, lookups, inventory))
     drinks = checked_broadcast(
         drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
-    stock = build_stock_by_name(inventory)
+    stock_by_name = checked_broadcast(build_stock_by_name(inventory))
     stock = checked_broadcast(
-        stock.join(bar_ids, stock["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
+        stock_by_name.join(bar_ids, stock_by_name["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
             *STAR_COLUMNS["stock"]))
     prices = first_prices_of_lines(lines)
     prices = prices.join(bar_ids, prices["bar"] == bar_ids["BarName"]).join(
@@ -579,8 +588,8 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
                           partition_by=["BarID"] if name == "sales" else None)
 
     report_path = table_location(root, "glass_usage_vs_stock")
-    replace_table(glass_usage_from_lines(lines, lookups, inventory), report_path, USAGE_COLUMNS,
-                  partition_by=["BarName"])
+    usage = glass_usage_from_lines(lines, lookups, inventory, drink_glass=stocked, stock=stock_by_name)
+    replace_table(usage, report_path, USAGE_COLUMNS, partition_by=["BarName"])
     return read_back(spark, report_path, USAGE_COLUMNS)
 
 

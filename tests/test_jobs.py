@@ -41,3 +41,13 @@ def test_trip_job_writes_clean_table_funnel_and_audit(spark, sf_mid):
     assert same_rows(funnel, trips.trip_filter_funnel(spark, sf_mid))
     audit = spark.read.parquet(os.path.join(root, "duration_mismatches"))
     assert same_rows(audit, trips.trip_duration_mismatches(spark, sf_mid))
+
+
+def test_bar_job_dimensions_match_the_reports_on_odd_rows(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="tw-bars-odd-")
+    report = bars.bar_restock_job(spark, odd_dir, warehouse=root)
+    assert same_rows(report, bars.glass_usage_vs_stock(spark, odd_dir))
+    for name, query in (("drinks_dim", bars.drinks_dim), ("bar_dim", bars.bar_dim), ("glasses_dim", bars.glasses_dim)):
+        path = os.path.join(root, name)
+        if os.path.exists(path):
+            assert same_rows(spark.read.parquet(path), query(spark, odd_dir)), name
