@@ -306,3 +306,22 @@ def score_changes(parsed: DataFrame) -> DataFrame:
 def report_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score change between consecutive scored reports of each account."""
     return score_changes(parse_reports(read_reports(spark, data_dir)))
+
+
+# Days a latest report may lag the newest pull before the account needs a refresh.
+REFRESH_AFTER_DAYS = 180
+
+
+def report_gaps(latest: DataFrame, days: int = REFRESH_AFTER_DAYS) -> DataFrame:
+    """Accounts whose latest report was pulled more than ``days`` calendar
+    days before the newest pull of any report; undated reports are left out."""
+    dated = latest.filter(F.col("pulled_at").isNotNull())
+    newest = dated.agg(F.max(F.to_date("pulled_at"))).scalar()
+    behind = F.datediff(newest, F.to_date("pulled_at"))
+    return dated.select("account_id", "file_path", "pulled_at", behind.alias("days_behind")).filter(
+        F.col("days_behind") > days)
+
+
+def account_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose latest report is too old and should be pulled again."""
+    return report_gaps(latest_reports(parse_reports(read_reports(spark, data_dir))))

@@ -143,3 +143,12 @@ ordered AS (
 SELECT account_id, file_path, pulled_at, score, previous_score, score - previous_score AS score_change,
        previous_pulled_at
 FROM ordered WHERE previous_score IS NOT NULL"""
+
+
+ACCOUNT_REPORT_GAPS = _WITH + """,
+dated AS (SELECT * FROM latest WHERE pulled_at IS NOT NULL),
+newest AS (SELECT max(CAST(pulled_at AS DATE)) AS d FROM dated)
+SELECT account_id, file_path, pulled_at,
+       CAST(date_diff('day', CAST(pulled_at AS DATE), (SELECT d FROM newest)) AS INTEGER) AS days_behind
+FROM dated
+WHERE date_diff('day', CAST(pulled_at AS DATE), (SELECT d FROM newest)) > 180"""

@@ -28,6 +28,7 @@ CASES = [
     ("outstanding_balance_by_bank", credit.outstanding_balance_by_bank, credit_sql.OUTSTANDING_BALANCE_BY_BANK),
     ("reports_per_account", credit.reports_per_account, credit_sql.REPORTS_PER_ACCOUNT),
     ("report_score_changes", credit.report_score_changes, credit_sql.REPORT_SCORE_CHANGES),
+    ("account_report_gaps", credit.account_report_gaps, credit_sql.ACCOUNT_REPORT_GAPS),
 ]
 
 
