@@ -56,11 +56,17 @@ def _append_by_partition(out: DataFrame, path: str) -> None:
     writer, and a busy day gets one writer per ``ROWS_PER_FILE`` rows, so no
     single task writes an unbounded share of the batch.
     """
-    sizes = checked_broadcast(out.groupBy("bar", "sale_date").agg(F.count(F.lit(1)).alias("_rows")))
-    writers = F.ceil(F.col("_rows") / F.lit(ROWS_PER_FILE))
-    spread = out.join(sizes, ["bar", "sale_date"]).withColumn("_writer", F.pmod(F.xxhash64("row_index"), writers))
-    (spread.repartition("bar", "sale_date", "_writer").drop("_rows", "_writer")
-     .write.mode("append").partitionBy("bar", "sale_date").parquet(path))
+    sizes = out.groupBy("bar", "sale_date").agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        partitions = sizes.count()
+        small = F.broadcast(sizes) if partitions <= MAX_PRUNE_VALUES else sizes
+        writers = F.ceil(F.col("_rows") / F.lit(ROWS_PER_FILE))
+        spread = out.join(small, ["bar", "sale_date"]).withColumn(
+            "_writer", F.pmod(F.xxhash64("row_index"), writers))
+        (spread.repartition("bar", "sale_date", "_writer").drop("_rows", "_writer")
+         .write.mode("append").partitionBy("bar", "sale_date").parquet(path))
+    finally:
+        sizes.unpersist()
 
 
 def _partitions_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
