@@ -325,3 +325,17 @@ def report_gaps(latest: DataFrame, days: int = REFRESH_AFTER_DAYS) -> DataFrame:
 def account_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose latest report is too old and should be pulled again."""
     return report_gaps(latest_reports(parse_reports(read_reports(spark, data_dir))))
+
+
+def bank_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per bank and 50-point band of their latest score, over the
+    accounts joined to their latest report; unscored accounts are left out."""
+    joined = enrich_accounts(read_accounts(spark, data_dir), parse_reports(read_reports(spark, data_dir)))
+    band = F.floor(F.col("score") / SCORE_RANGE_WIDTH) * SCORE_RANGE_WIDTH
+    return (
+        joined.filter(F.col("score").isNotNull())
+        .groupBy("bank_name", band.cast("long").alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("accounts"))
+        .select("bank_name", "band_start", range_label(F.col("band_start"), F.col("band_start") + SCORE_RANGE_WIDTH)
+                .alias("score_range"), "accounts")
+    )

@@ -152,3 +152,10 @@ SELECT account_id, file_path, pulled_at,
        CAST(date_diff('day', CAST(pulled_at AS DATE), (SELECT d FROM newest)) AS INTEGER) AS days_behind
 FROM dated
 WHERE date_diff('day', CAST(pulled_at AS DATE), (SELECT d FROM newest)) > 180"""
+
+
+BANK_SCORE_BANDS = _WITH + """
+SELECT bank_name, CAST(floor(score / 50) * 50 AS BIGINT) AS band_start,
+       CAST(CAST(floor(score / 50) * 50 AS BIGINT) AS VARCHAR) || ' - ' || CAST(CAST(floor(score / 50) * 50 + 50 AS BIGINT) AS VARCHAR) AS score_range,
+       count(*) AS accounts
+FROM enriched WHERE score IS NOT NULL GROUP BY ALL"""

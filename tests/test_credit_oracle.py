@@ -29,6 +29,7 @@ CASES = [
     ("reports_per_account", credit.reports_per_account, credit_sql.REPORTS_PER_ACCOUNT),
     ("report_score_changes", credit.report_score_changes, credit_sql.REPORT_SCORE_CHANGES),
     ("account_report_gaps", credit.account_report_gaps, credit_sql.ACCOUNT_REPORT_GAPS),
+    ("bank_score_bands", credit.bank_score_bands, credit_sql.BANK_SCORE_BANDS),
 ]
 
 
