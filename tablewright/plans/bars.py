@@ -677,3 +677,17 @@ def bar_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("price").alias("revenue"),
         F.count_if(F.col("price").isNull()).cast("long").alias("unpriced"),
     )
+
+
+def late_line_share(spark: SparkSession, data_dir: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """Per bar and week of sale (weeks start on Monday): lines, lines whose
+    first arrival came more than ``lateness_seconds`` after the sale, and
+    their share, to watch feed delays."""
+    lines = parsed_lines(read_feed(spark, data_dir))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("sale_time"), F.col("received_at"))
+    late = delay_us > F.lit(lateness_seconds * 1_000_000)
+    weekly = lines.groupBy("bar", F.to_date(F.date_trunc("week", "sale_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).cast("long").alias("late_lines"),
+    )
+    return weekly.withColumn("late_share", F.col("late_lines") / F.col("lines"))

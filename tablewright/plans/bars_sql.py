@@ -218,3 +218,10 @@ BAR_HOURLY_REVENUE = "WITH " + _LINES + """
 SELECT bar, CAST(hour(sale_time) AS INTEGER) AS hour, count(*) AS sales, sum(price) AS revenue,
        CAST(count_if(price IS NULL) AS BIGINT) AS unpriced
 FROM parsed WHERE sale_time IS NOT NULL GROUP BY ALL"""
+
+
+LATE_LINE_SHARE = "WITH " + _LINES + """
+SELECT bar, CAST(date_trunc('week', sale_time) AS DATE) AS week_start, count(*) AS lines,
+       CAST(count_if(date_diff('microsecond', sale_time, received_at) > 86400000000) AS BIGINT) AS late_lines,
+       CAST(count_if(date_diff('microsecond', sale_time, received_at) > 86400000000) AS DOUBLE) / count(*) AS late_share
+FROM parsed WHERE sale_time IS NOT NULL GROUP BY ALL"""
