@@ -78,14 +78,14 @@ def write_archive(docs: DataFrame, path: str, vocabulary_file: str, id_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     text = Path(vocabulary_file).read_text("utf-8")
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    encoder = library_encoder(text)
-    dictionary = train_dictionary([serialized(encoder.encode(sample) + end) for sample in _sample(rows)])
+    encode = library_encoder(text)
+    dictionary = train_dictionary([serialized(encode(sample) + end) for sample in _sample(rows)])
     dictionary_hash = xxhash.xxh3_64_intdigest(dictionary) >> 1
     spark.createDataFrame([(dictionary_hash, dictionary)], "hash long, dictionary binary").write.parquet(f"{path}/dictionary")
     vocabulary = spark.sparkContext.broadcast(text)
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = library_encoder(vocabulary.value).encode
+        encode = library_encoder(vocabulary.value)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=True, write_dict_id=False)
         start = 0
         for batch in batches:

@@ -47,9 +47,8 @@ class BytePairCodec:
         self.ranks = {(to_bytes(left), to_bytes(right)): rank for rank, (left, right) in enumerate(content["model"]["merges"])}
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self.tokens = {number: token for token, number in self.ids.items()} | {number: text.encode() for text, number in self.special.items()}
-        self._pieces = regex.compile(BYTE_LEVEL_PIECES.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else lambda text: [text]
-        self._encoder = TextEncoder(BYTE_LEVEL_PIECES, self._encode_text, self._encode_piece)
+        self._split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else lambda text: [text]
+        self._pieces = TextEncoder(BYTE_LEVEL_PIECES, lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word after all merges, lowest rank and leftmost first."""
@@ -71,23 +70,13 @@ class BytePairCodec:
                 ranks[part - 1] = rank_at(part - 1)
         return [self.ids[word[a:b]] for a, b in zip(starts, starts[1:])]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return np.array(self.merge(piece.encode()), "<u4").tobytes()
-
-    def _encode_text(self, text: str) -> bytes:
-        ids: list[int] = []
-        for part in self._special(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for piece in self._pieces(part):
-                    ids += self.merge(piece.encode())
-        return np.array(ids, "<u4").tobytes()
-
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; special tokens that
         a text spells out get their own ids."""
-        return self._encoder.encode(text)
+        text = text or ""
+        if not any(token in text for token in self.special):
+            return self._pieces.encode(text)
+        return b"".join(np.array([self.special[part]], "<u4").tobytes() if part in self.special else self._pieces.encode(part) for part in self._split(text))
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become U+FFFD."""

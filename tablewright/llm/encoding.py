@@ -1,9 +1,8 @@
-"""Fast token ids of whole texts, encoding each distinct word once per worker.
+"""Fast token ids of whole texts, encoding each distinct piece once per worker.
 
-Subword tokenizers first cut a text into short pieces and encode each alone.
-Texts repeat most of their words, so the ids of pieces are remembered. A text
-is cut at single spaces, which never changes the ids; where white space meets
-white space across such a cut, the whole text is encoded in one go instead.
+Subword tokenizers first cut a text into short pieces, about a word each, and
+encode every piece alone. Texts repeat most of their pieces, so the ids of
+pieces are remembered and a text is put together from them.
 """
 
 from __future__ import annotations
@@ -15,81 +14,61 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-# Entries remembered per Python worker in each of the word and piece tables.
-CACHED_ENTRIES = 500_000
+# Pieces remembered per Python worker, about 200 bytes each.
+CACHED_PIECES = 1_000_000
 
 # How the two kinds of vocabulary cut a text into pieces.
 BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LOWER_CASE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Characters on whose class, case and composition all Unicode versions agree.
-_plain = regex.compile(r"[\n -~¡-į]*").fullmatch
+# Characters that are composed and whose lower case depends on nothing else.
+_simple = regex.compile(r"[\x00-į]*").fullmatch
+# Rare scripts, where the library may not know the newest letters as letters.
+_rare = regex.compile("[\U00010d40-\U0001efff]").search
 
 
-class _WholeText(Exception):
-    """The text can't be cut at this space."""
+class TextEncoder(dict):
+    """Ids of texts, and of pieces, as little-endian unsigned 32-bit integers.
 
-
-class _Words(dict):
-    def __init__(self, lead: str, encode: Callable[[str], bytes]):
-        self.lead, self.encode = lead, encode
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _WholeText
-        ids = self.encode(self.lead + word)
-        if "\n" not in word:  # words joined by a line break hardly ever return
-            self[word] = ids
-        return ids
-
-
-class TextEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
-
-    ``encode_text`` gives the ids of any text. ``encode_piece`` gives those of
-    one piece as ``pieces`` cuts them, and defaults to ``encode_text``.
+    ``encode_piece`` gives the ids of one piece as ``pieces`` cuts them.
     """
 
-    def __init__(self, pieces: str, encode_text: Callable[[str], bytes], encode_piece: Callable[[str], bytes] | None = None, lower: bool = False):
-        self._cut = regex.compile(pieces).findall
-        self._text, self._encode_piece, self._lower = encode_text, encode_piece or encode_text, lower
-        self._pieces: dict[str, bytes] = {}
-        self._first, self._later = _Words("", self._word), _Words(" ", self._word)
+    def __init__(self, pieces: str, encode_piece: Callable[[str], bytes]):
+        self._cut, self._encode_piece = regex.compile(pieces).findall, encode_piece
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = self._pieces[piece] = self._encode_piece(piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._encode_piece(piece)
         return ids
 
-    def _word(self, word: str) -> bytes:
-        if "<|" in word or not _plain(word):
-            return self._text(word)
-        return b"".join(map(self._piece, self._cut(word.lower() if self._lower else word)))
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the whole text; none for a null or empty one."""
-        if not text:
-            return b""
-        for table in (self._pieces, self._first, self._later):
-            if len(table) > CACHED_ENTRIES:
-                table.clear()
-        first, *later = text.split(" ")
-        try:
-            return self._first[first] + b"".join(map(self._later.__getitem__, later))
-        except _WholeText:
-            return self._text(text)
+    def encode(self, text: str) -> bytes:
+        """The ids of the whole text."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, self._cut(text)))
 
 
 @lru_cache(maxsize=2)
-def library_encoder(vocabulary: str) -> TextEncoder:
-    """Encoder of a vocabulary in the ``tokenizers`` library's JSON format."""
+def library_encoder(vocabulary: str) -> Callable[[str | None], bytes]:
+    """A function from texts to ids, for a vocabulary in the ``tokenizers``
+    library's JSON format. A null text has no ids."""
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(text: str) -> bytes:
+    def encode_text(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     lower = tokenizer.normalizer is not None
-    return TextEncoder(LOWER_CASE_PIECES if lower else BYTE_LEVEL_PIECES, encode, lower=lower)
+    pieces = TextEncoder(LOWER_CASE_PIECES if lower else BYTE_LEVEL_PIECES, encode_text)
+
+    def encode(text: str | None) -> bytes:
+        text = text or ""
+        simple = not lower or _simple(text)
+        if any(token in text for token in special) or not simple and _rare(text):
+            return encode_text(text)
+        if lower:
+            text = text.lower() if simple else tokenizer.normalizer.normalize_str(text)
+        return pieces.encode(text)
+
+    return encode

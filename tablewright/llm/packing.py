@@ -169,7 +169,7 @@ def _cut_documents(vocabulary, capacity: int):
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = library_encoder(vocabulary.value).encode
+        encode = library_encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
