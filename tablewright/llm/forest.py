@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.cells import CELL, earlier_groups, in_cells, not_met_before
 from tablewright.llm.components import connected_components
 from tablewright.llm.staging import staged
 from tablewright.sources.tables import read_table
@@ -34,8 +35,6 @@ OVERLAP = 0.08
 MISSED = 0.001
 # Leaves with more vectors are compared in blocks of about this many.
 BLOCK_VECTORS = 1_000
-# Linked pairs examined at a time.
-PAIRS = 200_000
 
 
 @dataclass
@@ -125,18 +124,6 @@ def _leaf_rows(trees: list[Tree]):
     return assign
 
 
-def _new_links(leaves: np.ndarray, leaf: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share no leaf before ``leaf``, so are counted here."""
-    codes = np.concatenate(leaves)
-    owner = np.repeat(np.arange(len(leaves)), [len(own) for own in leaves])
-    earlier = codes < leaf
-    distinct, code = np.unique(codes[earlier], return_inverse=True)
-    member = np.zeros((len(leaves), len(distinct)), bool)
-    member[owner[earlier], code] = True
-    member = np.packbits(member, axis=1)
-    return np.concatenate([~(member[left[i : i + PAIRS]] & member[right[i : i + PAIRS]]).any(axis=1) for i in range(0, len(left), PAIRS)] or [np.zeros(0, bool)])
-
-
 def _compare(least_cosine: float):
     """Links of each vector within one leaf, or between two blocks of it."""
 
@@ -157,7 +144,7 @@ def _compare(least_cosine: float):
             np.minimum.at(root, right, lowest)
             if (root == before).all():
                 break
-        new = _new_links(list(rows["leaves"]), rows["leaf"].iloc[0], left, right)
+        new = not_met_before(earlier_groups(list(rows["leaves"]), rows["leaf"].iloc[0]), left, right)
         copies = rows["copies"].to_numpy()
         links = np.bincount(left[new], copies[right[new]], len(rows)) + np.bincount(right[new], copies[left[new]], len(rows))
         found = root != nodes
@@ -231,12 +218,8 @@ def _forest_links(classes: DataFrame, trees: list[Tree], least_cosine: float) ->
         classes.select("node", "copies", "vector").mapInPandas(_leaf_rows(trees), "node long, copies long, vector binary, leaf long, leaves array<long>"),
         "leaves",
     )
-    blocks = spread.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_VECTORS)).cast("int").alias("blocks"))
-    in_blocks = spread.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("node", "leaf"), F.col("blocks")).cast("int"))
-    cells = in_blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "*", F.least("block", "other").alias("cell_a"), F.greatest("block", "other").alias("cell_b")
-    )
-    return cells.groupBy("leaf", "cell_a", "cell_b").applyInPandas(_compare(least_cosine), "node long, root long, links long")
+    cells = in_cells(spread, "leaf", "node", BLOCK_VECTORS)
+    return cells.groupBy("leaf", *CELL).applyInPandas(_compare(least_cosine), "node long, root long, links long")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.cells import CELL, earlier_groups, in_cells
 from tablewright.llm.components import connected_components
 from tablewright.llm.staging import staged
 from tablewright.llm.words import hash_words, mix
@@ -32,6 +33,8 @@ COORDINATES = BANDS * BAND_ROWS
 # Candidates whose sketches agree in fewer bins than the wanted similarity
 # less this are let go: five standard deviations at a similarity of 0.85.
 SKETCH_MARGIN = 0.15
+# Documents of a bucket that are compared pairwise in one task, or twice as many.
+BLOCK_DOCUMENTS = 400
 
 _random = np.random.default_rng(20250106)
 _WORD_FACTORS = _random.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,6 +120,40 @@ def _confirmed(numerator: int, denominator: int):
     return confirm
 
 
+def _settle(numerator: int, denominator: int):
+    """Links between documents of a bucket that are in different groups yet.
+
+    Pairs that a link found before puts into one group need no comparison.
+    """
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), -1)
+        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
+        groups = np.unique(rows["group"], return_inverse=True)[1]
+        sets = [shingle_set(text) for text in rows["text"]]
+        across = rows["cell_a"].iloc[0] != rows["cell_b"].iloc[0]
+        earlier = earlier_groups(list(rows["buckets"]), rows["bucket"].iloc[0])
+        links = []
+        for i in range(len(rows) - 1):
+            near = (marks[i + 1 :] == marks[i]).mean(axis=1) >= numerator / denominator - SKETCH_MARGIN
+            near &= groups[i + 1 :] != groups[i]
+            if across:
+                near &= block[i + 1 :] != block[i]
+            others = np.flatnonzero(near) + i + 1
+            if not len(others):
+                continue
+            for j in others[~(earlier[others] & earlier[i]).any(axis=1)]:
+                if groups[i] == groups[j]:
+                    continue
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if denominator * shared >= numerator * (len(sets[i]) + len(sets[j]) - shared):
+                    links.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return settle
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) that a comparison of the whole texts confirms."""
     numerator, denominator = similarity
@@ -148,8 +185,8 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
 
     Equal sets are collapsed first. In each band bucket the document that
     shares most buckets is compared with all others, which settles groups of
-    copies with one comparison each; only documents that this leaves in
-    different groups of one bucket are then compared pairwise.
+    copies with one comparison each. Only where this leaves documents of one
+    bucket in different groups are these compared pairwise, block by block.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = staged(
@@ -169,10 +206,12 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
 
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
     apart = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    open_buckets = staged(placed.join(apart.select("bucket"), "bucket"), "open")
-    left, right = open_buckets.toDF("bucket", "a", "group_a"), open_buckets.toDF("bucket", "b", "group_b")
-    rest = left.join(right, "bucket").filter("group_a < group_b").select("a", "b").distinct()
-    links = stars.union(_links(rest, firsts, texts, similarity))
+    open_rows = placed.join(apart.select("bucket"), "bucket")
+    own_buckets = open_rows.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))  # at most one per band
+    detailed = own_buckets.join(firsts.select("id", "marks"), "id").join(texts, "id")
+    cells = in_cells(open_rows.join(detailed, "id"), "bucket", "id", BLOCK_DOCUMENTS)
+    rest = cells.groupBy("bucket", *CELL).applyInPandas(_settle(*similarity), "a long, b long")
+    links = staged(stars.union(rest), "links")
 
     found = connected_components(links)
     first_component = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
