@@ -32,7 +32,8 @@ def _layout(pattern: str) -> _Layout:
     for token in _TOKEN.findall(pattern):
         if token in _FIELDS:
             width = _FIELDS[token]
-            regex.append(r"\d{%d}" % width)
+            # Second 60 would roll over into the next minute.
+            regex.append(r"[0-5]\d" if token == "ss" else r"\d{%d}" % width)
             positions[token] = (offset, width)
             offset += width
         else:
@@ -42,7 +43,7 @@ def _layout(pattern: str) -> _Layout:
     missing = {"yyyy", "MM", "dd"} - positions.keys()
     if missing:
         raise ValueError(f"pattern {pattern!r} lacks {sorted(missing)}")
-    regex.append("$")
+    regex.append(r"\z")
     return _Layout("".join(regex), positions)
 
 

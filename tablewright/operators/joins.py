@@ -1,34 +1,12 @@
-"""Join helpers: dimension lookups with a checked broadcast.
-
-A dimension is broadcast only after its size has been measured. The measure
-runs on the materialised dimension (persisted, so the check and the join read
-the same rows); above the limit the join is left to the planner, which picks
-a shuffle join.
-"""
+"""Join helpers. How a join runs is left to the planner, which knows the sizes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast limit for dimensions, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The dimension is persisted (memory, spilling to disk) and counted; the
-    persisted copy is what the caller joins, so it is computed once.
-    """
-    stored = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = stored.count()
-    return F.broadcast(stored) if rows <= max_rows else stored
-
-
 def join_on_cast_key(
     left: DataFrame,
     right: DataFrame,

@@ -114,7 +114,8 @@ class HttpSearch:
         self.timeout = timeout
 
     def __call__(self, term: str) -> tuple[int, str | None]:
-        from urllib.error import HTTPError, URLError
+        from http.client import HTTPException
+        from urllib.error import HTTPError
         from urllib.parse import quote
         from urllib.request import urlopen
 
@@ -123,5 +124,5 @@ class HttpSearch:
                 return resp.status, resp.read().decode("utf-8")
         except HTTPError as err:
             return err.code, None
-        except URLError:
+        except (OSError, HTTPException):  # no connection, or it broke off or timed out
             return 503, None

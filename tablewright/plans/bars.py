@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import leading_integer, replace_whole
-from tablewright.operators.joins import checked_broadcast
 from tablewright.operators.lookup import (
     NAME_SEARCH,
     fetch_responses,
@@ -38,7 +37,7 @@ from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group, with_previous
 from tablewright.session import work_dir_for
 from tablewright.sources.tables import read_table
-from tablewright.sources.warehouse import read_back, read_if_present, replace_table, table_location
+from tablewright.sources.warehouse import read_back, read_if_present, replace_table, stored, table_location
 
 # Layouts the bars' tills write sale times in, tried in this order.
 FEED_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
@@ -182,8 +181,8 @@ def build_stock_by_name(inventory: DataFrame) -> DataFrame:
 
 def build_stock_fact(inventory: DataFrame, feed: DataFrame) -> DataFrame:
     stock = build_stock_by_name(inventory)
-    bars = checked_broadcast(build_bar_dim(inventory, feed))
-    glasses = checked_broadcast(build_glasses_dim(inventory))
+    bars = build_bar_dim(inventory, feed)
+    glasses = build_glasses_dim(inventory)
     return (
         stock.join(bars, stock["bar"] == bars["BarName"])
         .join(glasses, "GlassName")
@@ -193,8 +192,8 @@ def build_stock_fact(inventory: DataFrame, feed: DataFrame) -> DataFrame:
 
 def build_sales_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     lines = parsed_lines(feed)
-    bars = checked_broadcast(build_bar_dim(inventory, feed))
-    drinks = checked_broadcast(build_drink_ids(feed))
+    bars = build_bar_dim(inventory, feed)
+    drinks = build_drink_ids(feed)
     return (
         lines.join(bars, lines["bar"] == bars["BarName"])
         .join(drinks, lines["drink"] == drinks["DrinkName"])
@@ -214,8 +213,8 @@ def first_prices_of_lines(lines: DataFrame) -> DataFrame:
 
 def build_prices_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     prices = first_prices(feed)
-    bars = checked_broadcast(build_bar_dim(inventory, feed))
-    drinks = checked_broadcast(build_drink_ids(feed))
+    bars = build_bar_dim(inventory, feed)
+    drinks = build_drink_ids(feed)
     return (
         prices.join(bars, prices["bar"] == bars["BarName"])
         .join(drinks, prices["drink"] == drinks["DrinkName"])
@@ -253,9 +252,9 @@ def glass_usage_from_lines(
     )
     if drink_glass is None:
         names = drink_names if drink_names is not None else lines
-        drink_glass = checked_broadcast(stocked_drink_glass(names, lookups, inventory))
+        drink_glass = stocked_drink_glass(names, lookups, inventory)
     if stock is None:
-        stock = checked_broadcast(build_stock_by_name(inventory))
+        stock = build_stock_by_name(inventory)
     joined = daily.join(drink_glass, daily["drink"] == drink_glass["DrinkName"]).join(
         stock, ["bar", "GlassName"]
     )
@@ -307,8 +306,8 @@ def build_foreign_key_violations(feed: DataFrame, lookups: DataFrame, inventory:
         .alias("reason"),
         F.when(F.coalesce(F.col("hits"), F.lit(0)) > 0, F.col("glass")).alias("glass"),
     )
-    reasons = checked_broadcast(reasons)
-    ids = checked_broadcast(build_drink_ids(feed))
+    reasons = reasons
+    ids = build_drink_ids(feed)
     sales = parsed_lines(feed).groupBy(F.col("drink").alias("DrinkName")).agg(F.count(F.lit(1)).alias("rows"))
     prices = first_prices(feed).groupBy(F.col("drink").alias("DrinkName")).agg(F.count(F.lit(1)).alias("rows"))
     facts = sales.select(F.lit("sales").alias("fact"), "*").unionByName(
@@ -381,7 +380,7 @@ def hourly_glass_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("bar", "drink", F.hour("sale_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("_sales"))
     )
-    drink_glass = checked_broadcast(stocked_drink_glass(feed, lookups, inventory))
+    drink_glass = stocked_drink_glass(feed, lookups, inventory)
     return (
         hourly.join(drink_glass, hourly["drink"] == drink_glass["DrinkName"])
         .groupBy(F.col("bar").alias("BarName"), "GlassName", F.col("hour").cast("int").alias("hour"))
@@ -529,13 +528,13 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     Every table is dropped and recreated, so a rerun on the same input gives
     the same tables. Before each star table is written its primary key,
     required columns and foreign keys are checked; a table with violations
-    is not written and its violations go to ``_violations``, next to the
+    is left empty and its violations go to ``_violations``, next to the
     inventory's own key problems. Feed lines whose time does not parse go to
     ``_quarantine/feed_lines``. The usage report is written partitioned by bar.
 
     The feed is deduplicated once into a staged table that every fact reads;
-    the dimensions are small, so they are materialised once (size-checked)
-    and broadcast into the fact joins.
+    the dimensions are stored once too, so that the planner knows their size
+    when it picks the joins.
     """
     root = warehouse or work_dir_for(spark, "bar_warehouse", data_dir)
     inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
@@ -546,15 +545,16 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     replace_table(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
                   table_location(root, "_quarantine/feed_lines"))
 
-    glasses = checked_broadcast(build_glasses_dim(inventory))
-    bar_ids = checked_broadcast(build_bar_dim(inventory, feed))
-    drink_ids = checked_broadcast(build_drink_ids(feed))
-    stocked = checked_broadcast(stocked_drink_glass(feed, lookups, inventory))
-    drinks = checked_broadcast(
-        drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
-    stock_by_name = checked_broadcast(build_stock_by_name(inventory))
-    stock = checked_broadcast(
-        stock_by_name.join(bar_ids, stock_by_name["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return stored(df, table_location(root, f"_staging/{name}"))
+
+    glasses = keep("glasses", build_glasses_dim(inventory))
+    bar_ids = keep("bar_ids", build_bar_dim(inventory, feed))
+    drink_ids = keep("drink_ids", build_drink_ids(feed))
+    stocked = keep("stocked", stocked_drink_glass(feed, lookups, inventory))
+    drinks = keep("drinks", drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
+    stock_by_name = keep("stock_by_name", build_stock_by_name(inventory))
+    stock = keep("stock", stock_by_name.join(bar_ids, stock_by_name["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
             *STAR_COLUMNS["stock"]))
     prices = first_prices_of_lines(lines)
     prices = prices.join(bar_ids, prices["bar"] == bar_ids["BarName"]).join(
@@ -569,8 +569,8 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
         ("bar_dim", bar_ids, ["BarID"], []),
         ("drinks_dim", drinks, ["DrinkID"], [(["GlassID"], glasses)]),
         ("stock", stock, ["BarID", "GlassID"], [(["BarID"], bar_ids), (["GlassID"], glasses)]),
-        ("prices", prices, ["BarID", "DrinkID"], [(["DrinkID"], drinks), (["BarID"], bar_ids)]),
-        ("sales", sales, [], [(["DrinkID"], drinks), (["BarID"], bar_ids)]),
+        ("prices", prices, ["BarID", "DrinkID"], [(["BarID"], bar_ids)]),
+        ("sales", sales, [], [(["BarID"], bar_ids)]),
     ]
     # All checks run in one pass into the violations table; the names of the
     # failing tables (at most one per star table) decide which writes go ahead.
@@ -579,18 +579,24 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
         F.to_json(F.struct("bar", "glass_type")).alias("detail"), F.col("rows"))
     for name, df, pk, parents in tables:
         found = found.unionByName(_violations(name, df, pk, parents))
+    lost = build_foreign_key_violations(feed, lookups, inventory)
+    found = found.unionByName(lost.select(
+        F.col("fact").alias("table"), F.lit("missing parent").alias("problem"),
+        F.to_json(F.struct("DrinkID", "DrinkName", "reason", "glass")).alias("detail"), "rows"))
     violations_path = table_location(root, "_violations")
     replace_table(found, violations_path)
     failing = {r.table for r in read_back(spark, violations_path).select("table").distinct().collect()}
     for name, df, _, _ in tables:
-        if name not in failing:
+        if name in failing:  # leave it empty rather than as an earlier run left it
+            replace_table(df.limit(0), table_location(root, name), STAR_COLUMNS[name])
+        else:
             replace_table(df, table_location(root, name), STAR_COLUMNS[name],
                           partition_by=["BarID"] if name == "sales" else None)
 
     report_path = table_location(root, "glass_usage_vs_stock")
     usage = glass_usage_from_lines(lines, lookups, inventory, drink_glass=stocked, stock=stock_by_name)
     replace_table(usage, report_path, USAGE_COLUMNS, partition_by=["BarName"])
-    return read_back(spark, report_path, USAGE_COLUMNS)
+    return read_back(spark, report_path, USAGE_COLUMNS, usage.schema)
 
 
 # -- catalog fetch -----------------------------------------------------------
@@ -616,11 +622,11 @@ def fetch_new_drink_lookups(
     Returns every response in ``store``.
     """
     store = store or work_dir_for(spark, "drink_lookup_fetched", data_dir)
-    stored = lookups if lookups is not None else read_lookups(spark, data_dir)
+    known = lookups if lookups is not None else read_lookups(spark, data_dir)
     earlier = read_if_present(spark, store)
     if earlier is not None:
-        stored = stored.unionByName(earlier.select(*stored.columns))
-    todo = terms_to_fetch(read_feed(spark, data_dir).select("drink"), "drink", stored, NAME_SEARCH)
+        known = known.unionByName(earlier.select(*known.columns))
+    todo = terms_to_fetch(read_feed(spark, data_dir).select("drink"), "drink", known, NAME_SEARCH)
     fetched = fetch_responses(todo, "drink", fetch, NAME_SEARCH, parallel_calls, delay_seconds)
     fetched.write.mode("append").parquet(store)
     return read_back(spark, store)

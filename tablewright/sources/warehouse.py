@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright.operators.joins import select_by_name
 
@@ -42,15 +43,25 @@ def append_table(df: DataFrame, path: str, columns: Sequence[str], partition_by:
     writer.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read a table. ``schema`` keeps partition values as they were written;
+    without it Spark guesses their types, so that "007" becomes 7."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back. The planner then knows its size in
+    bytes and can choose a join by it."""
+    replace_table(df, path)
+    return read_back(df.sparkSession, path, schema=df.schema)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet table, or None when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema else found
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -26,13 +26,20 @@ def stream_files(
     glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``glob``."""
+    """Stream the Parquet files of ``folder`` (or of a pattern such as
+    ``table_files`` gives) whose names match ``glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """Where to stream table ``name`` from, be it one file or a folder of part
+    files. It is a pattern because a stream takes any plain path for a folder."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def batch_folder(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/batch_id={batch_id}"
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.plans.credit import parse_reports
 from tablewright.sources.schemas import CREDIT_REPORTS
 from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, table_files, write_batch
 
 LATEST_COLUMNS = ("account_id", "file_path", "pulled_at", "score", "active_bank_accounts", "outstanding_balance")
 _LONG_MAX = (1 << 63) - 1
@@ -84,7 +84,7 @@ def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     saved progress) and return the latest-report table."""
     folder = job_folder(spark, "latest_report_upsert", data_dir)
     query = start_latest_report_upsert(
-        spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", glob="credit_reports.parquet"
+        spark, table_files(data_dir, "credit_reports"), f"{folder}/table", f"{folder}/checkpoint"
     )
     run_to_end(query)
     return read_latest_reports(spark, f"{folder}/table")

@@ -6,8 +6,9 @@ Feed lines stream in as their files land. For each micro-batch:
    field, as in the batch job) and the sale time is parsed;
 2. lines whose time does not parse go to the quarantine table;
 3. the sales table is searched for lines already loaded -- only in the
-   (bar, sale date) partitions this batch touches -- and only lines never
-   loaded before are appended, tagged with the batch id;
+   range of line blocks this batch touches, where all copies of a line meet
+   whatever their sale time -- and only lines never loaded before are
+   appended, tagged with the batch id;
 4. optionally, the daily glass counts of exactly those new lines are written
    as this batch's slice of the usage increments.
 
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.joins import checked_broadcast
 from tablewright.plans.bars import (
     build_drink_glass,
     build_stock_by_name,
@@ -34,57 +34,31 @@ from tablewright.plans.bars import (
     read_lookups,
 )
 from tablewright.sources.schemas import BAR_TRANSACTIONS
-from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
+from tablewright.sources.warehouse import read_if_present, stored
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, table_files, write_batch
 
 SALES_COLUMNS = ("bar", "row_index", "datetime", "drink", "price")
 USAGE_COLUMNS = ("date", "BarName", "GlassName", "maxStock", "glassCount")
 
-# Rows per file when a batch's rows for one (bar, sale date) are written;
-# a partition with more rows is spread over several writers.
+# The sales table is partitioned by blocks of so many consecutive feed lines.
+LINES_PER_BLOCK = 100_000
+# Rows per file when a batch's rows of one block are written.
 ROWS_PER_FILE = 1_000_000
 
-# Most distinct bars or sale dates in one batch for which the sales table is
-# pruned to the batch's partitions by a literal filter.
-MAX_PRUNE_VALUES = 10000
+SALES_SCHEMA = "bar string, row_index bigint, datetime timestamp_ntz, drink string, price double, load_batch bigint, line_block bigint"
 
 
-def _append_by_partition(out: DataFrame, path: str) -> None:
-    """Append a batch to the table partitioned by (bar, sale date).
+def _append_by_block(out: DataFrame, path: str) -> None:
+    """Append a batch, with one writer per ``ROWS_PER_FILE`` rows of a block."""
+    writers = out.groupBy("line_block").agg(F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).alias("_writers"))
+    spread = out.join(writers, "line_block").withColumn("_writer", F.pmod(F.xxhash64("bar", "row_index"), "_writers"))
+    spread.repartition("line_block", "_writer").drop("_writers", "_writer").write.mode("append").partitionBy("line_block").parquet(path)
 
-    Rows are clustered by partition so each (bar, day) gets one file per
-    writer, and a busy day gets one writer per ``ROWS_PER_FILE`` rows, so no
-    single task writes an unbounded share of the batch.
-    """
-    sizes = out.groupBy("bar", "sale_date").agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        partitions = sizes.count()
-        small = F.broadcast(sizes) if partitions <= MAX_PRUNE_VALUES else sizes
-        writers = F.ceil(F.col("_rows") / F.lit(ROWS_PER_FILE))
-        spread = out.join(small, ["bar", "sale_date"]).withColumn(
-            "_writer", F.pmod(F.xxhash64("row_index"), writers))
-        (spread.repartition("bar", "sale_date", "_writer").drop("_rows", "_writer")
-         .write.mode("append").partitionBy("bar", "sale_date").parquet(path))
-    finally:
-        sizes.unpersist()
-
-
-def _partitions_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The loaded sales in the (bar, sale date) partitions a batch could repeat.
-
-    The batch's distinct bars and dates are counted first; when both are
-    within ``MAX_PRUNE_VALUES`` they become a partition filter, so only those
-    folders are listed and read. Otherwise a semi-join does the same work
-    over the whole table.
-    """
-    bars = parsed.select("bar").distinct()
-    dates = parsed.select("sale_date").distinct()
-    if bars.count() <= MAX_PRUNE_VALUES and dates.count() <= MAX_PRUNE_VALUES:
-        bar_values = [r.bar for r in bars.collect()]
-        date_values = [r.sale_date for r in dates.collect()]
-        return loaded.filter(F.col("bar").isin(bar_values) & F.col("sale_date").isin(date_values))
-    touched = parsed.select("bar", "sale_date").distinct()
-    return loaded.join(touched, ["bar", "sale_date"], "left_semi")
+
+def _blocks_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The loaded sales between the first and last line block of a batch."""
+    first, last = parsed.agg(F.min("line_block"), F.max("line_block")).first()
+    return loaded.filter(F.col("line_block").between(first, last))
 
 
 def stocked_glass_by_drink(lookups: DataFrame, inventory: DataFrame, drinks: DataFrame) -> DataFrame:
@@ -113,17 +87,17 @@ class SalesLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = feed_lines(batch).withColumn("sale_date", F.to_date("sale_time")).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = feed_lines(batch).withColumn("line_block", F.floor(F.col("row_index") / LINES_PER_BLOCK)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
                         self.quarantine_dir, batch_id)
             parsed = lines.filter(F.col("sale_time").isNotNull())
-            loaded = read_if_present(spark, self.sales_dir)
+            loaded = read_if_present(spark, self.sales_dir, SALES_SCHEMA)
             if loaded is None:
                 new = parsed
                 to_append = parsed
             else:
-                nearby = _partitions_touched(loaded, parsed)
+                nearby = _blocks_touched(loaded, parsed)
                 earlier = nearby.filter(F.col("load_batch") != batch_id).select("bar", "row_index")
                 this_try = nearby.filter(F.col("load_batch") == batch_id).select("bar", "row_index")
                 new = parsed.join(earlier, ["bar", "row_index"], "left_anti")
@@ -132,17 +106,15 @@ class SalesLoader:
                 write_batch(self._usage_increments(new), self.usage_dir, batch_id)
             out = to_append.select(
                 "bar", "row_index", F.col("sale_time").alias("datetime"), "drink", "price",
-                F.lit(batch_id).cast("long").alias("load_batch"), "sale_date",
+                F.lit(batch_id).cast("long").alias("load_batch"), "line_block",
             )
-            _append_by_partition(out, self.sales_dir)
+            _append_by_block(out, self.sales_dir)
         finally:
             lines.unpersist()
 
     def _usage_increments(self, new: DataFrame) -> DataFrame:
-        daily = new.groupBy("bar", "drink", F.col("sale_date").alias("date")).agg(F.count(F.lit(1)).alias("_n"))
-        joined = daily.join(F.broadcast(self.drink_glass), "drink").join(
-            F.broadcast(self.stock), ["bar", "GlassName"]
-        )
+        daily = new.groupBy("bar", "drink", F.to_date("sale_time").alias("date")).agg(F.count(F.lit(1)).alias("_n"))
+        joined = daily.join(self.drink_glass, "drink").join(self.stock, ["bar", "GlassName"])
         return joined.groupBy("date", F.col("bar").alias("BarName"), "GlassName").agg(
             F.sum("_n").cast("long").alias("glassCount")
         )
@@ -169,13 +141,14 @@ def start_sales_load(
         lookups, inventory = usage_from
         loader.usage_dir = f"{table_root}/usage_increments"
         drinks = lookups.filter(F.col("search_kind") == "s").select(F.col("search_term").alias("drink")).distinct()
-        loader.drink_glass = checked_broadcast(stocked_glass_by_drink(lookups, inventory, drinks))
-        loader.stock = checked_broadcast(build_stock_by_name(inventory))
+        # Stored once, so that batches don't derive them again.
+        loader.drink_glass = stored(stocked_glass_by_drink(lookups, inventory, drinks), f"{table_root}/_lookups/drink_glass")
+        loader.stock = stored(build_stock_by_name(inventory), f"{table_root}/_lookups/stock")
     return start(feed, loader, checkpoint)
 
 
 def read_sales(spark: SparkSession, table_root: str) -> DataFrame:
-    sales = read_if_present(spark, f"{table_root}/sales")
+    sales = read_if_present(spark, f"{table_root}/sales", SALES_SCHEMA)
     if sales is None:
         return spark.createDataFrame([], "bar string, row_index bigint, datetime timestamp_ntz, drink string, price double")
     return sales.select(*SALES_COLUMNS)
@@ -198,7 +171,7 @@ def sales_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed table's files into the sales table incrementally
     (resuming from saved progress) and return the sales table."""
     folder = job_folder(spark, "sales_incremental_load", data_dir)
-    query = start_sales_load(spark, data_dir, f"{folder}/tables", f"{folder}/checkpoint", glob="bar_transactions.parquet")
+    query = start_sales_load(spark, table_files(data_dir, "bar_transactions"), f"{folder}/tables", f"{folder}/checkpoint")
     run_to_end(query)
     return read_sales(spark, f"{folder}/tables")
 
@@ -209,7 +182,7 @@ def glass_usage_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "glass_usage_streaming", data_dir)
     inventory, lookups = read_inventory(spark, data_dir), read_lookups(spark, data_dir)
     query = start_sales_load(
-        spark, data_dir, f"{folder}/tables", f"{folder}/checkpoint", glob="bar_transactions.parquet",
+        spark, table_files(data_dir, "bar_transactions"), f"{folder}/tables", f"{folder}/checkpoint",
         usage_from=(lookups, inventory),
     )
     run_to_end(query)

@@ -20,7 +20,7 @@ from tablewright.plans.trips import CLEAN_COLUMNS, DEDUP_KEY, TRIP_COLUMNS, appl
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, with_input_position
 from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, write_batch
+from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, table_files, write_batch
 
 _PAYLOAD = [c for c in TRIP_COLUMNS if c not in DEDUP_KEY]
 
@@ -65,6 +65,6 @@ def trip_stream_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stream over the trip table's files (resuming from its
     saved progress) and return the clean table."""
     folder = job_folder(spark, "trip_stream_cleaning", data_dir)
-    query = start_trip_stream_cleaning(spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", glob="trips.parquet")
+    query = start_trip_stream_cleaning(spark, table_files(data_dir, "trips"), f"{folder}/table", f"{folder}/checkpoint")
     run_to_end(query)
     return read_clean_trips(spark, f"{folder}/table")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -23,14 +24,19 @@ def test_bar_job_writes_checked_star_and_report(spark, sf_mid):
     violations = spark.read.parquet(os.path.join(root, "_violations"))
     failing = {r.table for r in violations.select("table").distinct().collect()}
     # Sales of drinks missing from the drink dimension break its foreign key,
-    # so the sales table is reported and withheld.
-    assert "sales" in failing and "sales" not in written
+    # so the sales table is reported and left empty.
+    assert "sales" in failing and spark.read.parquet(os.path.join(root, "sales")).count() == 0
+    lost = violations.filter("table = 'sales' and problem = 'missing parent'").first()
+    assert {"DrinkID", "DrinkName", "reason"} <= set(json.loads(lost.detail))
     assert same_rows(spark.read.parquet(os.path.join(root, "glasses_dim")), bars.glasses_dim(spark, sf_mid))
     quarantined = spark.read.parquet(os.path.join(root, "_quarantine", "feed_lines"))
     assert same_rows(quarantined, bars.unparseable_feed_lines(spark, sf_mid))
     first = rows_of(report.toPandas(), list(report.columns))
+    # Made up: a sales table that an earlier run left behind.
+    spark.range(3).write.mode("overwrite").parquet(os.path.join(root, "sales"))
     again = bars.bar_restock_job(spark, sf_mid, warehouse=root)
     assert rows_of(again.toPandas(), list(again.columns)) == first
+    assert spark.read.parquet(os.path.join(root, "sales")).count() == 0
 
 
 def test_trip_job_writes_clean_table_funnel_and_audit(spark, sf_mid):

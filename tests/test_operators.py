@@ -3,8 +3,6 @@ values on bin edges, empty inputs, hot keys and changed partitioning."""
 
 from __future__ import annotations
 
-import contextlib
-import io
 import random
 
 import numpy as np
@@ -18,6 +16,12 @@ from tablewright.operators import cleaning, profiling, quality, ranking
 from tablewright.operators.lookup import fetch_responses, latest_responses, terms_to_fetch
 
 
+def test_parse_wall_clock_refuses_second_60_and_trailing_newline(spark):
+    df = spark.createDataFrame([("2025-01-06 10:00:59",), ("2025-01-06 10:00:60",), ("2025-01-06 10:00:00\n",)], "s string")
+    got = [r.t is None for r in df.select(parse_wall_clock("s", ("yyyy-MM-dd HH:mm:ss",)).alias("t")).collect()]
+    assert got == [False, True, True]
+
+
 def test_parse_wall_clock_layouts(spark):
     rows = [("2025-01-06 10:00:00",), ("01/06/2025 10:00:01",), ("2025-01-06T10:00:02",), ("2025-02-30 10:00:00",),
             ("",), (None,), (" 2025-01-06 10:00:00",), ("2019-05-19T14:36:36.930Z",)]
@@ -250,18 +254,6 @@ def test_join_helpers(spark):
     swapped = joins.swap_for_id(fact, dim, "drink", "DrinkName", "DrinkID")
     assert sorted(tuple(r) for r in swapped.select("DrinkID", "n").collect()) == [(10, 1), (11, 2)]
 
-    def plan(df) -> str:
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain()
-        return out.getvalue()
-
-    small = joins.checked_broadcast(dim, max_rows=5)
-    large = joins.checked_broadcast(dim, max_rows=1)
-    assert "ResolvedHint (strategy=broadcast)" in plan(fact.join(small, fact["drink"] == small["DrinkName"])) or \
-        "Broadcast" in plan(fact.join(small, fact["drink"] == small["DrinkName"]))
-    assert fact.join(large, fact["drink"] == large["DrinkName"]).count() == 2
-
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
     flags = {tuple(r) for r in ranking.flag_duplicates(rows, ["k", "v"]).collect()}
     assert flags == {(1, "a", True), (2, "b", False)}

@@ -112,3 +112,24 @@ def test_streams_on_odd_rows_match_reference_sql(spark, odd_dir, name, query, mo
 
     statements = {"credit": credit_sql, "bars": bars_sql, "trips": trips_sql}[module]
     assert_same(query(spark, odd_dir), odd_dir, getattr(statements, sql))
+
+
+@pytest.mark.parametrize("name,query,module,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_read_tables_stored_as_folders(spark, sf_small, scratch, name, query, module, sql):
+    for table in ("credit_reports", "bar_transactions", "bar_inventory", "drink_lookup", "trips"):
+        os.makedirs(os.path.join(scratch, f"{table}.parquet"))
+        for i, part in enumerate(slices(os.path.join(sf_small, f"{table}.parquet"), 2)):
+            pq.write_table(part, os.path.join(scratch, f"{table}.parquet", f"part-{i:05d}.parquet"))
+    got, want = query(spark, scratch), query(spark, sf_small)
+    assert want.count() > 0
+    same_rows(got, want)
+
+
+def test_line_sent_again_with_another_date_is_not_loaded_twice(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "tables")
+    # Made-up feed lines: the same line twice, a day apart, at a bar whose name looks like a number.
+    for day in ("06", "07"):
+        line = spark.createDataFrame([("007", 5, f"2025-01-{day} 10:00:00", "Harbor Mule", 9.5)], "bar string, row_index long, datetime string, drink string, price double")
+        line.withColumn("received_at", F.lit(f"2025-01-{day} 10:05:00").cast("timestamp_ntz")).write.mode("append").parquet(landing)
+        sales_stream.start_sales_load(spark, landing, root, os.path.join(scratch, "ck")).awaitTermination()
+    assert [(r.bar, r.row_index, str(r.datetime)) for r in sales_stream.read_sales(spark, root).collect()] == [("007", 5, "2025-01-06 10:00:00")]
