@@ -31,8 +31,10 @@ SAMPLE_VECTORS = 4_096
 SPLIT_VECTORS = 32
 # Share of a projection's standard deviation around a split that overlaps.
 OVERLAP = 0.08
-# Partners at the wanted similarity that may stay apart in all trees.
+# Share of partners at the wanted similarity that may meet in fewer than
+# MEETINGS trees.
 MISSED = 0.001
+MEETINGS = 2
 # Leaves with more vectors are compared in blocks of about this many.
 BLOCK_VECTORS = 1_000
 
@@ -81,7 +83,7 @@ def grow_forest(sample: np.ndarray, count: int, least_cosine: float) -> list[Tre
     """Trees for ``count`` unit vectors, of which ``sample`` are some.
 
     Every sampled vector gets a made-up partner at exactly ``least_cosine``.
-    Trees are added until no more than MISSED of the partners are missed.
+    Trees are added until all but MISSED of them meet in MEETINGS trees.
     """
     levels = max(0, math.ceil(math.log2(max(1, count) / LEAF_VECTORS)))
     if not levels or len(sample) < 2 * SPLIT_VECTORS:
@@ -90,12 +92,11 @@ def grow_forest(sample: np.ndarray, count: int, least_cosine: float) -> list[Tre
     noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
     noise /= np.linalg.norm(noise, axis=1, keepdims=True)
     partners = least_cosine * sample + math.sqrt(1 - least_cosine**2) * noise
-    apart, trees = np.ones(len(sample), bool), []
-    while apart.mean() > MISSED:
+    meetings, trees = np.zeros(len(sample), int), []
+    while (meetings < MEETINGS).mean() > MISSED:
         tree = grow_tree(sample, levels, len(trees))
-        own, other = ({*zip(*map(np.ndarray.tolist, tree.leaves(side[apart])))} for side in (sample, partners))
-        left = np.flatnonzero(apart)
-        apart[left[[row for row, _ in own & other]]] = False
+        own, other = ({*zip(*map(np.ndarray.tolist, tree.leaves(side)))} for side in (sample, partners))
+        meetings[list({row for row, _ in own & other})] += 1
         trees.append(tree)
     return trees
 

@@ -33,7 +33,7 @@ from tablewright.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-GROUPS = 16
+GROUPS = 48
 # Rows that one task ranks, at most about this many.
 RANKED_ROWS = 500_000
 # Ranks of one length lie below this; lengths times this fit a long.

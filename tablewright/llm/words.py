@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 # Distinct words remembered per Python worker, about 200 bytes each.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 class _WordHashes(dict):
