@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.nested import quoted
 from tablewright.operators.ranking import running_offsets
 
 
@@ -161,21 +162,13 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float]) -
         F.ceil(pos).cast("long").alias("_hi_pos"),
         (pos - F.floor(pos)).alias("_frac"),
     )
-    # Each wanted position falls inside exactly one value's run of positions;
-    # the wanted side has one row per quantile and is broadcast.
-    def run_holding(position: str, value_alias: str) -> DataFrame:
-        runs = placed.select(F.col(value_col).alias(value_alias), F.col("_before").alias(value_alias + "_b"),
-                             F.col("_n").alias(value_alias + "_n"))
-        hit = (F.col(position) >= F.col(value_alias + "_b")) & (
-            F.col(position) < F.col(value_alias + "_b") + F.col(value_alias + "_n"))
-        return runs, hit
-
-    lo_runs, lo_hit = run_holding("_lo_pos", "_lo_v")
-    hi_runs, hi_hit = run_holding("_hi_pos", "_hi_v")
-    joined = lo_runs.join(F.broadcast(wanted), lo_hit).join(hi_runs, hi_hit)
-    lo_v = F.col("_lo_v").cast("double")
-    hi_v = F.col("_hi_v").cast("double")
-    return joined.select("quantile", (lo_v + (hi_v - lo_v) * F.col("_frac")).alias("value"))
+    # Each wanted position falls inside exactly one value's run of positions.
+    # The wanted side has one row per quantile and is broadcast.
+    before, end = F.col("_before"), F.col("_before") + F.col("_n")
+    holds = [(F.col(position) >= before) & (F.col(position) < end) for position in ("_lo_pos", "_hi_pos")]
+    found = placed.join(F.broadcast(wanted), holds[0] | holds[1])
+    lo_v, hi_v = F.min(value_col).cast("double"), F.max(value_col).cast("double")
+    return found.groupBy("quantile", "_frac").agg((lo_v + (hi_v - lo_v) * F.col("_frac")).alias("value")).select("quantile", "value")
 
 
 def approx_quantiles(
@@ -201,32 +194,35 @@ def approx_quantiles(
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, type name, rows, nulls (NaN counted as
-    null) and distinct non-null values. Computed in one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    null) and distinct non-null values.
+
+    Rows are turned into narrow (column, value) pairs, which are counted in
+    each map task before the shuffle. An empty table gives counts of 0.
+    """
+    pairs, names = [], []
     for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        missing = c.isNull()
+        c = F.col(quoted(field.name))
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            missing = missing | F.isnan(c)
-        aggs.append(F.count_if(missing).alias(f"_nulls_{i}"))
-        aggs.append(F.count_distinct(F.when(~missing, c)).alias(f"_distinct_{i}"))
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_nulls_{i}").cast("long").alias("nulls"),
-            F.col(f"_distinct_{i}").cast("long").alias("distinct_values"),
-        )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+            c = F.when(~F.isnan(c), c + F.lit(0.0))  # 0.0 and -0.0 are one value
+        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            c = F.when(c.isNotNull(), F.to_json(F.struct(c)))
+        pairs.append(F.struct(F.lit(i + 1).alias("position"), c.cast("string").alias("value")))
+        names.append((field.name, i + 1, field.dataType.simpleString()))
+    counts = df.select(F.inline(F.array(*pairs))).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.groupBy("position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values")
+    )
+    columns = df.sparkSession.createDataFrame(names, "column_name string, position int, data_type string")
+    return columns.join(stats, "position", "left").select(
+        "column_name", "position", "data_type", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")]
+    )
 
 
 def numeric_summary(df: DataFrame, value_col: str) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max, one row each."""
+    """Count, mean, sample deviation, min, quartiles and max, one row each.
+
+    Without values the count is 0 and all others are null.
+    """
     v = F.col(value_col)
     stats = df.filter(v.isNotNull()).agg(
         F.count(F.lit(1)).cast("double").alias("count"),
@@ -235,18 +231,12 @@ def numeric_summary(df: DataFrame, value_col: str) -> DataFrame:
         F.min(v).cast("double").alias("min"),
         F.max(v).cast("double").alias("max"),
     )
-    quart = exact_quantiles(df, value_col, [0.25, 0.5, 0.75])
-    labels = F.when(F.col("quantile") == 0.25, "25%").when(F.col("quantile") == 0.5, "50%").otherwise("75%")
-    head = stats.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(name).alias("statistic"), F.col(name).alias("value")) for name in ("count", "mean", "std", "min")]
-            )
-        )
+    whole = stats.select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("statistic"), F.col(name).alias("value")) for name in stats.columns]))
     )
-    tail = stats.select(F.lit("max").alias("statistic"), F.col("max").alias("value"))
-    middle = quart.select(labels.alias("statistic"), F.col("value"))
-    return head.unionByName(middle).unionByName(tail)
+    quartiles = df.sparkSession.createDataFrame([("25%", 0.25), ("50%", 0.5), ("75%", 0.75)], "statistic string, quantile double")
+    found = exact_quantiles(df, value_col, [0.25, 0.5, 0.75])
+    return whole.unionByName(quartiles.join(found, "quantile", "left").select("statistic", "value"))
 
 
 def step_counts(df: DataFrame, steps: Sequence[tuple[str, Column]], start: int = 0) -> DataFrame:

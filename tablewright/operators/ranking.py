@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 
 from tablewright.session import checkpoint_root
 
+# Leading hexadecimal digits by which sampled rows are counted: at most about a
+# million counts per group.
+LEADING_DIGITS = 5
+# Chunks that one row stands for until rows are spread over the tasks.
+BLOCK_CHUNKS = 10_000
+
 
 def latest_per_key(
     df: DataFrame,
@@ -48,33 +54,33 @@ def top_n_per_group(
     order: Sequence[Column],
     n: int,
     rank_col: str | None = None,
-    split_by: Column | None = None,
-    splits: int = 64,
 ) -> DataFrame:
-    """The first ``n`` rows of each group under ``order`` (a total order).
-
-    With ``split_by`` (a column spreading a group's rows, such as a hash of
-    the row id) the pick runs in two rounds: first within ``splits`` slices
-    of each group, then over the slice winners. A hot group then never
-    reaches one task with more than ``n * splits`` rows. The result is the
-    same either way because the top ``n`` of a union is the top ``n`` of the
-    per-slice tops.
-    """
-    if split_by is not None:
-        slice_col = "_slice"
-        sliced = df.withColumn(slice_col, F.pmod(split_by, F.lit(splits)))
-        w_slice = Window.partitionBy(*groups, slice_col).orderBy(*order)
-        df = (
-            sliced.withColumn("_slice_rank", F.row_number().over(w_slice))
-            .filter(F.col("_slice_rank") <= n)
-            .drop("_slice_rank", slice_col)
-        )
+    """The first ``n`` rows of each group under ``order`` (a total order)."""
     rank = rank_col or "_rank"
     w = Window.partitionBy(*groups).orderBy(*order)
     out = df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
     return out if rank_col else out.drop(rank)
 
 
+def least_hashes_per_group(df: DataFrame, group: str, hash_col: str, tiebreak: str, n: int) -> DataFrame:
+    """The ``n`` rows of each group with the least ``hash_col`` (hexadecimal
+    text), ties by ``tiebreak``: a repeatable random sample.
+
+    Rows are first counted by the leading digits of their hash. The counts
+    tell how far each group has to be read, so only about ``n`` rows of a
+    group are shuffled and sorted, however large it is. Rows whose group is
+    null are left out.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.withColumn("_lead", F.substring(hash_col, 1, LEADING_DIGITS)).checkpoint()
+    counts = rows.groupBy(group, "_lead").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).filter(F.col("_before") < n)
+    last = needed.groupBy(group).agg(F.max("_lead").alias("_last"))
+    near = rows.join(last, group).filter(F.col("_lead") <= F.col("_last")).drop("_lead", "_last")
+    return top_n_per_group(near, [group], [F.col(hash_col).asc(), F.col(tiebreak).asc()], n)
+
+
 def duplicate_rows(df: DataFrame, columns: Sequence[str], count_col: str = "copies") -> DataFrame:
     """One row per distinct combination of ``columns`` seen at least twice, with its count."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
@@ -110,6 +116,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str], ord
     return df.groupBy(*keys).agg(*picks)
 
 
+def range_split(df: DataFrame, order: Sequence[str], part_col: str) -> DataFrame:
+    """Rows split into ranges of ``order``, tagged with the number of their range.
+
+    The tagged rows are checkpointed to the shared checkpoint folder: a range
+    split is sampled, so recomputing it (or reading it through two differently
+    pruned plans) could place rows differently.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *order).withColumn(part_col, F.spark_partition_id()).checkpoint()
+
+
 def running_offsets(
     df: DataFrame,
     order_col: str,
@@ -124,22 +143,10 @@ def running_offsets(
     each range partition gives the local running total, and a small table of
     per-partition totals (one row per partition, so its size is bounded by
     the partition count) gives each partition's starting offset.
-
-    The tagged rows are checkpointed to the shared checkpoint folder before
-    both uses: the local totals and the partition totals must see one split,
-    and a range split is sampled, so recomputing it (or reading it through
-    two differently pruned plans) could place rows differently.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     part, local, size, start = "_ro_part", "_ro_local", "_ro_size", "_ro_start"
     weight = F.col(weight_col) if weight_col else F.lit(1)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(partitions, F.col(order_col))
-        .withColumn(part, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = range_split(df, [order_col], part)
     w_local = Window.partitionBy(part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn(local, F.coalesce(F.sum(weight).over(w_local), F.lit(0)))
     sizes = ranged.groupBy(part).agg(F.sum(weight).alias(size))
@@ -172,15 +179,20 @@ def rank_chunks(
 
     Works from the count of each distinct value and their running totals,
     so a value repeated across many chunks costs one row per chunk it spans,
-    and no task ever holds the sorted data.
+    and no task ever holds the sorted data. Such a value is first cut into
+    blocks of chunks, which are spread over the tasks before each is cut further.
     """
     counts = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     placed = running_offsets(counts, value_col, "_n", "_before")
     first_chunk = F.floor(F.col("_before") / chunk_size)
     last_chunk = F.floor((F.col("_before") + F.col("_n") - 1) / chunk_size)
-    spans = placed.select(
-        value_col, "_n", "_before", F.explode(F.sequence(first_chunk, last_chunk)).alias(chunk_col)
-    )
+    blocks = placed.select(
+        value_col, "_n", "_before", first_chunk.alias("_first"), last_chunk.alias("_last"),
+        F.explode(F.sequence(F.floor(first_chunk / BLOCK_CHUNKS), F.floor(last_chunk / BLOCK_CHUNKS))).alias("_block"),
+    ).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), value_col, "_block")
+    block_start = F.col("_block") * BLOCK_CHUNKS
+    inside = F.sequence(F.greatest("_first", block_start), F.least("_last", block_start + BLOCK_CHUNKS - 1))
+    spans = blocks.select(value_col, "_n", "_before", F.explode(inside).alias(chunk_col))
     lo = F.greatest(F.col("_before"), F.col(chunk_col) * chunk_size)
     hi = F.least(F.col("_before") + F.col("_n"), (F.col(chunk_col) + 1) * chunk_size)
     return spans.groupBy(chunk_col).agg(
@@ -226,24 +238,20 @@ def with_previous(
 
     ``keys`` and ``order`` together must identify a row and hold no nulls.
     Instead of a window partitioned by key, which would put a key holding a
-    large share of the rows into one task, rows are numbered in one global
-    order by ``running_offsets`` and each is joined to the row at the
-    previous position; the pair counts only when both share the key.
+    large share of the rows into one task, rows are split into ranges of
+    ``keys`` and ``order``. Each looks back within its range, and the first
+    row of a range at the last row of the range before.
     """
-    sort_key = F.struct(*[F.col(c) for c in (*keys, *order)])
-    placed = running_offsets(df.withColumn("_wp_order", sort_key), "_wp_order", offset_col="_wp_pos").drop("_wp_order")
-    before = placed.select(
-        (F.col("_wp_pos") + 1).alias("_wp_pos"),
-        *[F.col(k).alias(f"_wp_key{i}") for i, k in enumerate(keys)],
-        *[F.col(c).alias(f"_wp_val{i}") for i, c in enumerate(columns)],
-    )
-    joined = placed.join(before, "_wp_pos", "left")
+    part, sort_key = "_wp_part", [*keys, *order]
+    ranged = range_split(df, sort_key, part)
+    row = F.struct(*[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)], *[F.col(c).alias(f"val{i}") for i, c in enumerate(columns)])
+    ends = ranged.groupBy(part).agg(F.max_by(row, F.struct(*sort_key)).alias("_wp_end"))
+    carried = ends.select(part, F.lag("_wp_end").over(Window.orderBy(part)).alias("_wp_carried"))
+    within = F.lag(row).over(Window.partitionBy(part).orderBy(*sort_key))
+    # One row per range, so the carried rows are few at any data size.
+    joined = ranged.withColumn("_wp_within", within).join(F.broadcast(carried), part)
+    paired = joined.withColumn("_wp_before", F.coalesce("_wp_within", "_wp_carried"))
     same = F.lit(True)
     for i, k in enumerate(keys):
-        same = same & (F.col(k) == F.col(f"_wp_key{i}"))
-    same = F.coalesce(same, F.lit(False))
-    out = joined.select(
-        *[F.col(c) for c in placed.columns if c != "_wp_pos"],
-        *[F.when(same, F.col(f"_wp_val{i}")).alias(prefix + c) for i, c in enumerate(columns)],
-    )
-    return out
+        same = same & (F.col(k) == F.col(f"_wp_before.key{i}"))
+    return paired.select(*df.columns, *[F.when(same, F.col(f"_wp_before.val{i}")).alias(prefix + c) for i, c in enumerate(columns)])

@@ -35,7 +35,7 @@ from tablewright.operators.lookup import (
 )
 from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group, with_previous
-from tablewright.session import work_dir_for
+from tablewright.session import new_work_dir, work_dir_for
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import read_back, read_if_present, replace_table, stored, table_location
 
@@ -536,7 +536,7 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     the dimensions are stored once too, so that the planner knows their size
     when it picks the joins.
     """
-    root = warehouse or work_dir_for(spark, "bar_warehouse", data_dir)
+    root = warehouse or new_work_dir(spark, "bar_warehouse")
     inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
 
     staged = table_location(root, "_staging/feed_lines")

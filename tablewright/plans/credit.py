@@ -29,7 +29,7 @@ from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import is_whole_number, range_label, whole_number
 from tablewright.operators.profiling import approx_quantiles, fixed_width_bins, value_counts
 from tablewright.operators.ranking import latest_per_key, rank_chunks, with_previous
-from tablewright.session import work_dir_for
+from tablewright.session import new_work_dir
 from tablewright.sources.schemas import REPORT_BODY
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import read_back, replace_table
@@ -133,7 +133,7 @@ def flatten_accounts(accounts: DataFrame) -> DataFrame:
 
 def accounts_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the flat account table (one row per account document) and return it."""
-    path = output or work_dir_for(spark, "credit/accounts_flat", data_dir)
+    path = output or new_work_dir(spark, "credit/accounts_flat")
     replace_table(flatten_accounts(read_accounts(spark, data_dir)), path)
     return read_back(spark, path)
 
@@ -142,7 +142,7 @@ def reports_ingest(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the narrow report table (one row per report file) and return it.
 
     Later reports can run on this table instead of parsing the bodies again."""
-    path = output or work_dir_for(spark, "credit/reports_narrow", data_dir)
+    path = output or new_work_dir(spark, "credit/reports_narrow")
     replace_table(parse_reports(read_reports(spark, data_dir)).select(*NARROW_REPORT_COLUMNS), path)
     return read_back(spark, path)
 

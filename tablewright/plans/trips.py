@@ -30,8 +30,8 @@ from tablewright.operators.profiling import (
     numeric_summary,
     step_counts,
 )
-from tablewright.operators.ranking import dedup_keep_last, first_rows, top_n_per_group
-from tablewright.session import work_dir_for
+from tablewright.operators.ranking import dedup_keep_last, first_rows, least_hashes_per_group, running_offsets
+from tablewright.session import new_work_dir
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, read_table
 from tablewright.sources.warehouse import read_back, replace_table, table_location
@@ -146,15 +146,13 @@ def duration_mismatches(clean: DataFrame) -> DataFrame:
 def band_samples(clean: DataFrame, seed: str = "0", per_band: int = BAND_SAMPLE_SIZE) -> DataFrame:
     """Up to ``per_band`` trips per four-hour band (hours on a band edge belong
     to none), chosen by the smallest MD5 of ``seed:id``, then clipped to the
-    viewport. Large bands are cut in two rounds, so no task sorts a whole band."""
+    viewport."""
     banded = clean.withColumn("band", hour_band("hour_of_day", BAND_HOURS, closed="neither")).filter(
         F.col("band").isNotNull()
     )
     key = F.md5(F.concat(F.lit(seed), F.lit(":"), F.col("id").cast("string")))
-    picked = top_n_per_group(
-        banded.withColumn("_key", key), ["band"], [F.col("_key").asc(), F.col("id").asc()], per_band,
-        split_by=F.xxhash64("id"),
-    )
+    places = banded.select("band", "id", "pickup_longitude", "pickup_latitude", key.alias("_key"))
+    picked = least_hashes_per_group(places, "band", "_key", "id", per_band)
     return picked.filter(within_box("pickup_longitude", "pickup_latitude", VIEWPORT)).select(
         "band", "id", "pickup_longitude", "pickup_latitude"
     )
@@ -293,7 +291,7 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = N
     deduplication shuffle runs once. The funnel is counted by aggregations,
     not accumulators, so task retries after a lost executor cannot inflate it.
     """
-    root = output or work_dir_for(spark, "trip_cleaning", data_dir)
+    root = output or new_work_dir(spark, "trip_cleaning")
     raw = read_trips(spark, data_dir)
     staged = table_location(root, "_staging/deduplicated")
     replace_table(dedup_trips(raw), staged)
@@ -321,7 +319,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
 def speed_outliers(clean: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
@@ -357,3 +355,33 @@ def cell_flows(clean: DataFrame) -> DataFrame:
 def trip_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips between pickup and dropoff cells of the city grid."""
     return cell_flows(_clean(spark, data_dir))
+
+
+def hourly_speeds(clean: DataFrame) -> DataFrame:
+    """Trips and exact median speed per vendor and pickup hour.
+
+    Speed is the straight-line distance over the stored duration. Trips without
+    an hour, with no positive duration or with a dropoff off the globe are left
+    out. Medians are found by position among the counted speeds, so no task
+    holds all speeds of a vendor and hour.
+    """
+    distance = haversine_km(F.col("pickup_latitude"), F.col("pickup_longitude"),
+                            F.col("dropoff_latitude"), F.col("dropoff_longitude"))
+    on_globe = F.col("dropoff_latitude").between(-90, 90) & F.col("dropoff_longitude").between(-180, 180)
+    group = ["vendor_id", "hour_of_day"]
+    speeds = clean.filter(on_globe & (F.col("trip_duration") > 0) & F.col("hour_of_day").isNotNull()).select(
+        *group, (distance / (F.col("trip_duration") / F.lit(3600.0))).alias("speed"))
+    counts = speeds.groupBy(*group, "speed").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_offsets(counts.withColumn("order", F.struct(*group, "speed")), "order", "n", "before")
+    totals = placed.groupBy(*group).agg(F.sum("n").alias("trips"), F.min("before").alias("start"))
+    low = F.col("start") + F.floor((F.col("trips") - 1) / 2)
+    high = F.col("start") + F.floor(F.col("trips") / 2)
+    # The run of equal speeds that holds a middle position, or the two that do.
+    middle = (F.col("before") <= high) & (F.col("before") + F.col("n") > low)
+    return placed.join(totals, group).filter(middle).groupBy(*group, "trips").agg(F.avg("speed").alias("median_speed_kmh"))
+
+
+def vendor_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median speed of clean trips per vendor and hour, to spot traffic patterns
+    and faulty meters."""
+    return hourly_speeds(_clean(spark, data_dir))

@@ -181,6 +181,19 @@ SELECT id, distance_km, trip_duration, distance_km / (trip_duration / 3600.0) AS
 FROM timed WHERE distance_km / (trip_duration / 3600.0) > 120.0"""
 
 
+VENDOR_HOURLY_SPEED = _WITH + """
+SELECT vendor_id, hour_of_day, count(*) AS trips, median(distance_km / (trip_duration / 3600.0)) AS median_speed_kmh
+FROM (
+  SELECT vendor_id, hour_of_day, trip_duration,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians(dropoff_latitude) - radians(pickup_latitude)) / 2), 2)
+           + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+           * pow(sin((radians(dropoff_longitude) - radians(pickup_longitude)) / 2), 2)))) AS distance_km
+  FROM clean
+  WHERE trip_duration > 0 AND hour_of_day IS NOT NULL
+    AND dropoff_latitude BETWEEN -90 AND 90 AND dropoff_longitude BETWEEN -180 AND 180)
+GROUP BY vendor_id, hour_of_day"""
+
+
 def _cell(col: str, lo: str, hi: str) -> str:
     lo, hi = f"CAST({lo} AS DOUBLE)", f"CAST({hi} AS DOUBLE)"
     return (f"CASE WHEN {col} BETWEEN {lo} AND {hi} "

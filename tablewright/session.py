@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -89,8 +90,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A work folder of its own for one run of job ``name``, so that a later run
+    never overwrites tables that an earlier result still reads."""
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def work_dir_for(spark: SparkSession, name: str, source: str) -> str:
-    """A work folder for job ``name`` over one input folder, so that runs over
-    different inputs never share or overwrite each other's tables."""
+    """The work folder of job ``name`` over one input folder, for jobs that go
+    on where their last run stopped."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return work_dir(spark, f"{name}/{digest}")

@@ -88,15 +88,33 @@ def test_rank_chunks_matches_brute_force_with_a_hot_value(spark):
     assert got == want
 
 
-def test_top_n_in_two_rounds_equals_one_round(spark):
+def test_least_hashes_per_group_equal_a_sort(spark, monkeypatch):
+    # Made-up rows: one group with most rows, one smaller than the sample, tied hashes.
+    monkeypatch.setattr(ranking, "LEADING_DIGITS", 2)
     rng = random.Random(3)
-    rows = [(rng.randint(0, 2), i, rng.random()) for i in range(5000)]
-    df = spark.createDataFrame(rows, "g int, id long, key double")
-    order = [F.col("key").asc(), F.col("id").asc()]
-    one = ranking.top_n_per_group(df, ["g"], order, 100)
-    two = ranking.top_n_per_group(df, ["g"], order, 100, split_by=F.xxhash64("id"), splits=16)
-    assert sorted(r.id for r in one.collect()) == sorted(r.id for r in two.collect())
-    assert one.count() == 300
+    rows = [(rng.choice([0, 0, 0, 0, 1]), i, f"{rng.randint(0, 4095):03x}") for i in range(5000)] + [(2, 5000 + i, "abc") for i in range(7)]
+    df = spark.createDataFrame(rows + [(None, 9999, "000")], "g int, id long, hash string").repartition(6)
+    got = ranking.least_hashes_per_group(df, "g", "hash", "id", 100)
+    want = [row for g in range(3) for row in sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))[:100]]
+    assert got.columns == df.columns and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_rank_chunks_of_a_value_that_spans_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_CHUNKS", 3)
+    df = spark.createDataFrame([(1,)] * 7 + [(5,)] * 100 + [(9,)] * 4, "v long")
+    ordered = [1] * 7 + [5] * 100 + [9] * 4
+    want = {i // 10: (ordered[i], ordered[min(i + 9, 110)], len(ordered[i : i + 10])) for i in range(0, 111, 10)}
+    assert {r.chunk: tuple(r)[1:] for r in ranking.rank_chunks(df, "v", 10).collect()} == want
+
+
+def test_numeric_summary_without_values_and_without_a_product_of_partitions(spark):
+    df = spark.createDataFrame([(v,) for v in (4, 1, 3, 2)], "v long")
+    summary = profiling.numeric_summary(df, "v")
+    got = {r.statistic: r.value for r in summary.collect()}
+    assert (got["25%"], got["50%"], got["75%"], got["count"], got["max"]) == (1.75, 2.5, 3.25, 4.0, 4.0)
+    assert "CartesianProduct" not in summary._jdf.queryExecution().executedPlan().toString()
+    empty = {r.statistic: r.value for r in profiling.numeric_summary(df.filter("v > 9"), "v").collect()}
+    assert len(empty) == 8 and empty.pop("count") == 0 and set(empty.values()) == {None}
 
 
 def test_first_per_key_skips_nulls(spark):

@@ -34,6 +34,7 @@ CASES = [
     ("daily_trip_counts", trips.daily_trip_counts, trips_sql.DAILY_TRIP_COUNTS),
     ("trip_speed_outliers", trips.trip_speed_outliers, trips_sql.TRIP_SPEED_OUTLIERS),
     ("trip_cell_flows", trips.trip_cell_flows, trips_sql.TRIP_CELL_FLOWS),
+    ("vendor_hourly_speed", trips.vendor_hourly_speed, trips_sql.VENDOR_HOURLY_SPEED),
 ]
 
 
