@@ -15,7 +15,7 @@ Each query function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.nested import (
@@ -30,9 +30,10 @@ from tablewright.functions.values import is_whole_number, range_label, whole_num
 from tablewright.operators.profiling import approx_quantiles, fixed_width_bins, value_counts
 from tablewright.operators.ranking import latest_per_key, rank_chunks, with_previous
 from tablewright.session import new_work_dir
-from tablewright.sources.schemas import REPORT_BODY
+from tablewright.sources.files import bodies_from_files, read_json_documents
+from tablewright.sources.schemas import ACCOUNTS, REPORT_BODY
 from tablewright.sources.tables import read_table
-from tablewright.sources.warehouse import read_back, replace_table
+from tablewright.sources.warehouse import read_back, replace_table, stored, table_location, write_csv_report
 
 # Layouts of the report pull time; the trailing Z is dropped, not converted.
 REPORT_TIME_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "yyyy-MM-dd HH:mm:ss")
@@ -128,6 +129,33 @@ def flatten_accounts(accounts: DataFrame) -> DataFrame:
     return flatten_struct(promote_field(accounts, "account", "user"), sep="_", columns=["account"])
 
 
+def mean_score(parsed: DataFrame) -> DataFrame:
+    """One row with the mean score of all reports."""
+    return parsed.agg(F.avg("score").alias("average_credit_score"))
+
+
+def score_ranges(latest: DataFrame) -> DataFrame:
+    """Scores per 50-point range, numbered by ``bin``, with edges 0, 50, ... kept
+    below the top score M, so ``ceil(M / 50) - 1`` ranges and the top range left out."""
+    bins = fixed_width_bins(
+        latest.filter(F.col("score").isNotNull()), "score", SCORE_RANGE_WIDTH,
+        lambda top: F.ceil(top / F.lit(SCORE_RANGE_WIDTH)) - 1, count_col="account_count",
+    )
+    lo = F.col("bin") * SCORE_RANGE_WIDTH
+    return bins.select("bin", range_label(lo, lo + SCORE_RANGE_WIDTH).alias("score_range"), "account_count")
+
+
+def bank_data(accounts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Accounts joined to their latest report: status, bank and bank totals."""
+    return enrich_accounts(accounts, parsed).select(
+        F.col("accountId").alias("user_uuid"),
+        "employment_status",
+        "bank_name",
+        F.col("active_bank_accounts").alias("no_active_bank_accounts"),
+        F.col("outstanding_balance").alias("total_outstanding_balance"),
+    )
+
+
 # -- queries -----------------------------------------------------------------
 
 
@@ -157,8 +185,7 @@ def latest_report_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score over every report file (not only the latest per account)."""
-    parsed = parse_reports(read_reports(spark, data_dir))
-    return parsed.agg(F.avg("score").alias("average_credit_score"))
+    return mean_score(parse_reports(read_reports(spark, data_dir)))
 
 
 def employment_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +201,8 @@ def bank_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest scores per 50-point range, with edges 0, 50, ... kept below the
-    top score M, so ``ceil(M / 50) - 1`` ranges and the top range left out."""
-    latest = latest_reports(parse_reports(read_reports(spark, data_dir))).filter(F.col("score").isNotNull())
-    bins = fixed_width_bins(
-        latest, "score", SCORE_RANGE_WIDTH, lambda top: F.ceil(top / F.lit(SCORE_RANGE_WIDTH)) - 1,
-        count_col="account_count",
-    )
-    lo = F.col("bin") * SCORE_RANGE_WIDTH
-    return bins.select(range_label(lo, lo + SCORE_RANGE_WIDTH).alias("score_range"), "account_count")
+    """Latest scores per 50-point range."""
+    return score_ranges(latest_reports(parse_reports(read_reports(spark, data_dir)))).drop("bin")
 
 
 def all_reports_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,14 +262,7 @@ def accounts_without_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_bank_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts joined to their latest report: status, bank and bank totals."""
-    joined = enrich_accounts(read_accounts(spark, data_dir), parse_reports(read_reports(spark, data_dir)))
-    return joined.select(
-        F.col("accountId").alias("user_uuid"),
-        "employment_status",
-        "bank_name",
-        F.col("active_bank_accounts").alias("no_active_bank_accounts"),
-        F.col("outstanding_balance").alias("total_outstanding_balance"),
-    )
+    return bank_data(read_accounts(spark, data_dir), parse_reports(read_reports(spark, data_dir)))
 
 
 def credit_score_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +352,109 @@ def bank_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("bank_name", "band_start", range_label(F.col("band_start"), F.col("band_start") + SCORE_RANGE_WIDTH)
                 .alias("score_range"), "accounts")
     )
+
+
+# -- the whole job -----------------------------------------------------------
+
+# The CSV reports and their headers.
+REPORT_HEADERS = {
+    "average_credit_score": ["Average Credit Score"],
+    "employment_status_counts": ["Employment Status", "Count"],
+    "score_range_counts": ["Score Range", "Count"],
+    "enriched_bank_data": [
+        "user-uuid", "employment_status", "bank_name", "no. active bank accounts", "total outstanding balance",
+    ],
+}
+JOB_COLUMNS = (
+    "report", "average_credit_score", "employment_status", "score_range", "account_count",
+    "user_uuid", "bank_name", "no_active_bank_accounts", "total_outstanding_balance",
+)
+
+
+def accounts_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Account documents from JSON files, one document each. A document without
+    a ``uuid`` gets its file's name."""
+    docs = read_json_documents(spark, path, ACCOUNTS)
+    name = F.regexp_extract("source_file", r"([^/]+)\.json$", 1)
+    return docs.withColumn("uuid", F.coalesce("uuid", name)).drop("source_file")
+
+
+def write_credit_reports(accounts: DataFrame, reports: DataFrame, output: str) -> DataFrame:
+    """Write the four credit reports as CSV folders below ``output``.
+
+    Returns their rows together: ``report`` names the report, and columns that a
+    report lacks are null. Report bodies are parsed once into a stored table
+    that all reports read. Statuses are written by falling count, score ranges
+    by rising score. A rerun replaces the files.
+    """
+    parsed = stored(parse_reports(reports).select(*NARROW_REPORT_COLUMNS), table_location(output, "_staging/reports"))
+    users = account_users(accounts)
+    tables = {
+        "average_credit_score": mean_score(parsed),
+        "employment_status_counts": value_counts(users, "employment_status", "account_count").orderBy(
+            F.col("account_count").desc(), "employment_status"),
+        "score_range_counts": score_ranges(latest_reports(parsed)).orderBy("bin").drop("bin"),
+        "enriched_bank_data": stored(bank_data(accounts, parsed), table_location(output, "_staging/bank_data")),
+    }
+    rows = None
+    for name, table in tables.items():
+        write_csv_report(table, table_location(output, name), REPORT_HEADERS[name])
+        named = table.withColumn("report", F.lit(name))
+        rows = named if rows is None else rows.unionByName(named, allowMissingColumns=True)
+    return rows.select(*JOB_COLUMNS)
+
+
+def credit_reporting_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The four credit reports from the stored tables."""
+    return write_credit_reports(
+        read_accounts(spark, data_dir), read_reports(spark, data_dir), output or new_work_dir(spark, "credit/reports"))
+
+
+def credit_reporting_job_from_files(spark: SparkSession, accounts_path: str, reports_path: str, output: str) -> DataFrame:
+    """The four credit reports from folders of JSON documents; both paths may hold
+    wildcards, such as ``reports/*/*/*/*.json``."""
+    return write_credit_reports(accounts_from_files(spark, accounts_path), bodies_from_files(spark, reports_path), output)
+
+
+def month_end_standing(parsed: DataFrame) -> DataFrame:
+    """Accounts, scores and balances as known at the end of each calendar month.
+
+    An account counts with its latest report until a later month brings another.
+    So each account's last report of a month adds what it changes against the
+    account's report before, and the changes are summed up month by month; no
+    account is repeated for months without a report. Reports without an account
+    or a pull time are left out.
+    """
+    dated = parsed.filter(F.col("account_id").isNotNull() & F.col("pulled_at").isNotNull())
+    monthly = latest_per_key(
+        dated.select("account_id", "file_path", "pulled_at", "score", "outstanding_balance",
+                     F.trunc(F.to_date("pulled_at"), "month").alias("month")),
+        ["account_id", "month"], [F.col("pulled_at").desc(), F.col("file_path").asc()],
+    )
+    standing = with_previous(monthly, ["account_id"], ["month"], ["month", "score", "outstanding_balance"])
+
+    def change(value: str) -> Column:
+        return F.sum(F.coalesce(value, F.lit(0)) - F.coalesce(f"previous_{value}", F.lit(0)))
+
+    def count_change(value: str) -> Column:
+        return F.sum(F.col(value).isNotNull().cast("long") - F.col(f"previous_{value}").isNotNull().cast("long"))
+
+    changes = standing.groupBy("month").agg(
+        count_change("month").alias("accounts"), count_change("score").alias("scored"), change("score").alias("scores"),
+        count_change("outstanding_balance").alias("balances"), change("outstanding_balance").alias("balance"),
+    )
+    span = changes.agg(F.min("month").alias("first"), F.max("month").alias("last")).filter(F.col("first").isNotNull())
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    # One row per calendar month, so a single window holds them all.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = months.join(changes, "month", "left").select("month", *[F.sum(c).over(so_far).alias(c) for c in changes.columns[1:]])
+    return totals.select(
+        "month", "accounts", "scored",
+        F.when(F.col("scored") > 0, F.col("scores") / F.col("scored")).alias("average_score"),
+        F.when(F.col("balances") > 0, F.col("balance")).alias("outstanding_balance"),
+    )
+
+
+def monthly_credit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit standing of all accounts at each month's end."""
+    return month_end_standing(parse_reports(read_reports(spark, data_dir)))

@@ -159,3 +159,26 @@ SELECT bank_name, CAST(floor(score / 50) * 50 AS BIGINT) AS band_start,
        CAST(CAST(floor(score / 50) * 50 AS BIGINT) AS VARCHAR) || ' - ' || CAST(CAST(floor(score / 50) * 50 + 50 AS BIGINT) AS VARCHAR) AS score_range,
        count(*) AS accounts
 FROM enriched WHERE score IS NOT NULL GROUP BY ALL"""
+
+CREDIT_REPORTING_JOB = f"""
+SELECT report, average_credit_score, employment_status, score_range, account_count,
+       user_uuid, bank_name, no_active_bank_accounts, total_outstanding_balance
+FROM (
+  SELECT 'average_credit_score' AS report, * FROM ({AVERAGE_CREDIT_SCORE})
+  UNION ALL BY NAME SELECT 'employment_status_counts' AS report, * FROM ({EMPLOYMENT_STATUS_COUNTS})
+  UNION ALL BY NAME SELECT 'score_range_counts' AS report, * FROM ({SCORE_RANGE_COUNTS})
+  UNION ALL BY NAME SELECT 'enriched_bank_data' AS report, * FROM ({ENRICHED_BANK_DATA}))"""
+
+MONTHLY_CREDIT_SNAPSHOT = _WITH + """,
+dated AS (SELECT * FROM parsed WHERE account_id IS NOT NULL AND pulled_at IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(pulled_at)), max(pulled_at), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM dated
+),
+known AS (
+  SELECT m.month, d.*, row_number() OVER (PARTITION BY m.month, account_id ORDER BY pulled_at DESC, file_path) AS rn
+  FROM months m JOIN dated d ON d.pulled_at < m.month + INTERVAL 1 MONTH
+)
+SELECT month, count(*) AS accounts, count(score) AS scored, avg(score) AS average_score,
+       CAST(sum(outstanding_balance) AS BIGINT) AS outstanding_balance
+FROM known WHERE rn = 1 GROUP BY month"""

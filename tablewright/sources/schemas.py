@@ -93,22 +93,6 @@ REPORT_BODY = _struct(
     ),
 )
 
-# The report sections that are discarded on load.
-DISCARDED_REPORT_SECTIONS = (
-    "Accounts",
-    "Addresses",
-    "Defaults",
-    "Detect",
-    "Employers",
-    "Enquiry",
-    "InputData",
-    "Judgements",
-    "ReturnData",
-    "Session",
-    "SubscriberInfo",
-    "Telephones",
-)
-
 # -- bars -------------------------------------------------------------------
 
 BAR_INVENTORY = _struct(("glass_type", _S), ("stock", _S), ("bar", _S))

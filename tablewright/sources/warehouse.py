@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.joins import select_by_name
 
+# Keeps quotes and outer white space in CSV as they are.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -78,10 +81,13 @@ def query_tables(spark: SparkSession, root: str, names: Sequence[str], sql: str)
 def write_csv_report(df: DataFrame, path: str, headers: Sequence[str], single_file: bool = False) -> None:
     """Write a report as headed CSV with the given header names.
 
-    ``single_file`` gathers the rows into one file; use it only for reports
-    known to be small, since it sends every row through one task.
+    Text reads back unchanged with ``CSV_TEXT`` (and ``multiLine`` for line
+    breaks). Null is written as nothing and empty text as ``""``; Spark reads
+    both as null. ``single_file`` gathers the
+    rows into one file; use it only for reports known to be small, since it
+    sends every row through one task.
     """
     out = df.toDF(*headers)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(header=True, **CSV_TEXT).csv(path)

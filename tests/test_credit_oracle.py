@@ -30,6 +30,8 @@ CASES = [
     ("report_score_changes", credit.report_score_changes, credit_sql.REPORT_SCORE_CHANGES),
     ("account_report_gaps", credit.account_report_gaps, credit_sql.ACCOUNT_REPORT_GAPS),
     ("bank_score_bands", credit.bank_score_bands, credit_sql.BANK_SCORE_BANDS),
+    ("credit_reporting_job", credit.credit_reporting_job, credit_sql.CREDIT_REPORTING_JOB),
+    ("monthly_credit_snapshot", credit.monthly_credit_snapshot, credit_sql.MONTHLY_CREDIT_SNAPSHOT),
 ]
 
 

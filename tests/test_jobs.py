@@ -6,7 +6,8 @@ import json
 import os
 import tempfile
 
-from tablewright.plans import bars, trips
+from tablewright.plans import bars, credit, trips
+from tablewright.sources.warehouse import CSV_TEXT
 from tests.compare import rows_of
 
 
@@ -57,3 +58,34 @@ def test_bar_job_dimensions_match_the_reports_on_odd_rows(spark, odd_dir):
         path = os.path.join(root, name)
         if os.path.exists(path):
             assert same_rows(spark.read.parquet(path), query(spark, odd_dir)), name
+
+
+def test_credit_job_reads_json_files_and_writes_four_csv_reports(spark):
+    # Made-up account documents and reports; one bank name is hard to write as CSV.
+    root = tempfile.mkdtemp(prefix="tw-credit-")
+    bank = ' The "Old", Bank\nof \\ Leeds '
+    people = [(1, "EMPLOYED", bank), (2, "EMPLOYED", None), (3, "RETIRED", "")]
+    os.makedirs(f"{root}/accounts")
+    os.makedirs(f"{root}/reports/2019/05/01")
+    for number, status, name in people:
+        with open(f"{root}/accounts/doc{number}.json", "w") as file:
+            json.dump({"accountId": number, "account": {"user": {"id": number, "employmentStatus": status, "bankName": name}}}, file, indent=1)
+        with open(f"{root}/reports/2019/05/01/r{number}.json", "w") as file:
+            json.dump({"account-id": str(number), "pulled-timestamp": "2019-05-01T10:00:00.000Z",
+                       "report": {"ScoreBlock": {"Delphi": [{"Score": str(number * 60)}]}}}, file, indent=1)
+    for _ in range(2):  # a rerun replaces the files
+        rows = credit.credit_reporting_job_from_files(spark, f"{root}/accounts", f"{root}/reports/*/*/*/*.json", f"{root}/out").collect()
+        assert len(rows) == 1 + 2 + 3 + 3
+
+        def read(name):
+            return spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(f"{root}/out/{name}")
+
+        assert [tuple(r) for r in read("average_credit_score").collect()] == [("120.0",)]
+        assert [tuple(r) for r in read("employment_status_counts").collect()] == [("EMPLOYED", "2"), ("RETIRED", "1")]
+        assert [tuple(r) for r in read("score_range_counts").collect()] == [("0 - 50", "0"), ("50 - 100", "1"), ("100 - 150", "1")]
+        written = read("enriched_bank_data")
+        assert written.columns == credit.REPORT_HEADERS["enriched_bank_data"]
+        assert {r[0]: r[2] for r in written.collect()} == {"1": bank, "2": None, "3": None}
+        lines = [r.value for r in spark.read.text(f"{root}/out/enriched_bank_data").collect()]
+        assert '3,RETIRED,"",,' in lines and "2,EMPLOYED,,," in lines  # empty text is not null
+    assert {r.uuid for r in credit.accounts_from_files(spark, f"{root}/accounts").collect()} == {"doc1", "doc2", "doc3"}
