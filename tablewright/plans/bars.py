@@ -299,23 +299,28 @@ def build_stock_key_violations(inventory: DataFrame) -> DataFrame:
 
 def build_foreign_key_violations(feed: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sales and price facts whose drink is missing from the drink dimension."""
+    return foreign_key_violations_of_lines(feed_lines(feed), feed, lookups, inventory)
+
+
+def foreign_key_violations_of_lines(lines: DataFrame, feed: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The same from one-row-per-line sales, which are read once: each bar and
+    drink has its parsed lines as sales, and one price if any line has one."""
     in_dim = stocked_drink_glass(feed, lookups, inventory).select("DrinkName")
+    found = F.coalesce(F.col("hits"), F.lit(0)) > 0
     reasons = build_drink_glass(feed, lookups).join(in_dim, "DrinkName", "left_anti").select(
         "DrinkName",
-        F.when(F.coalesce(F.col("hits"), F.lit(0)) == 0, F.lit("no lookup hit")).otherwise(F.lit("glass not stocked"))
-        .alias("reason"),
-        F.when(F.coalesce(F.col("hits"), F.lit(0)) > 0, F.col("glass")).alias("glass"),
-    )
-    reasons = reasons
-    ids = build_drink_ids(feed)
-    sales = parsed_lines(feed).groupBy(F.col("drink").alias("DrinkName")).agg(F.count(F.lit(1)).alias("rows"))
-    prices = first_prices(feed).groupBy(F.col("drink").alias("DrinkName")).agg(F.count(F.lit(1)).alias("rows"))
-    facts = sales.select(F.lit("sales").alias("fact"), "*").unionByName(
-        prices.select(F.lit("prices").alias("fact"), "*")
+        F.when(found, F.lit("glass not stocked")).otherwise(F.lit("no lookup hit")).alias("reason"),
+        F.when(found, F.col("glass")).alias("glass"),
     )
+    per_bar = lines.groupBy("bar", "drink").agg(
+        F.count("sale_time").alias("sales"), F.max(F.col("price").isNotNull().cast("int")).alias("prices"))
+    per_drink = per_bar.groupBy(F.col("drink").alias("DrinkName")).agg(F.sum("sales").alias("sales"), F.sum("prices").alias("prices"))
+    facts = F.array(*[F.struct(F.lit(fact).alias("fact"), F.col(fact).alias("rows")) for fact in ("sales", "prices")])
     return (
-        facts.join(reasons, "DrinkName")
-        .join(ids, "DrinkName")
+        per_drink.select("DrinkName", F.inline(facts))
+        .filter("rows > 0")
+        .join(reasons, "DrinkName")
+        .join(build_drink_ids(feed), "DrinkName")
         .select("fact", "DrinkID", "DrinkName", "reason", "glass", F.col("rows").cast("long").alias("rows"))
     )
 
@@ -521,6 +526,46 @@ def _violations(table: str, df: DataFrame, primary_key, parents) -> DataFrame:
     return found.select(F.lit(table).alias("table"), "*")
 
 
+def _star_frames(
+    inventory: DataFrame, feed: DataFrame, lookups: DataFrame, lines: DataFrame, root: str
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The star tables by name, the glass of each drink and the stock by name.
+
+    ``lines`` are the feed's lines, stored. All but the two large facts are
+    stored too, below ``root``.
+    """
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return stored(df, table_location(root, f"_staging/{name}"))
+
+    glasses = keep("glasses", build_glasses_dim(inventory))
+    bar_ids = keep("bar_ids", build_bar_dim(inventory, feed))
+    drink_ids = keep("drink_ids", build_drink_ids(feed))
+    stocked = keep("stocked", stocked_drink_glass(feed, lookups, inventory))
+    drinks = keep("drinks", drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
+    by_name = keep("stock_by_name", build_stock_by_name(inventory))
+    stock = keep("stock", by_name.join(bar_ids, by_name["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(*STAR_COLUMNS["stock"]))
+
+    def with_ids(fact: DataFrame) -> DataFrame:
+        return fact.join(bar_ids, fact["bar"] == bar_ids["BarName"]).join(drink_ids, fact["drink"] == drink_ids["DrinkName"])
+
+    prices = with_ids(first_prices_of_lines(lines)).select(*STAR_COLUMNS["prices"])
+    parsed = lines.filter(F.col("sale_time").isNotNull()).select("bar", "drink", "sale_time")
+    sales = with_ids(parsed).select(F.col("sale_time").alias("datetime"), "DrinkID", "BarID")
+    star = {"glasses_dim": glasses, "drinks_dim": drinks, "bar_dim": bar_ids, "prices": prices, "sales": sales, "stock": stock}
+    return star, stocked, by_name
+
+
+def store_star_tables(inventory: DataFrame, feed: DataFrame, lookups: DataFrame, root: str) -> list[str]:
+    """Store the six star tables below ``root`` as they are, without key
+    checks, and return their names."""
+    lines = stored(feed_lines(feed), table_location(root, "_staging/feed_lines"))
+    star, _, _ = _star_frames(inventory, feed, lookups, lines, root)
+    for name, df in star.items():
+        replace_table(df, table_location(root, name), STAR_COLUMNS[name])
+    return list(star)
+
+
 def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load inventory, feeds and stored lookups into the star schema, then
     write and return the daily glass-use-against-stock report for every bar.
@@ -545,32 +590,16 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
     replace_table(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
                   table_location(root, "_quarantine/feed_lines"))
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return stored(df, table_location(root, f"_staging/{name}"))
-
-    glasses = keep("glasses", build_glasses_dim(inventory))
-    bar_ids = keep("bar_ids", build_bar_dim(inventory, feed))
-    drink_ids = keep("drink_ids", build_drink_ids(feed))
-    stocked = keep("stocked", stocked_drink_glass(feed, lookups, inventory))
-    drinks = keep("drinks", drink_ids.join(stocked, "DrinkName").join(glasses, "GlassName").select(*STAR_COLUMNS["drinks_dim"]))
-    stock_by_name = keep("stock_by_name", build_stock_by_name(inventory))
-    stock = keep("stock", stock_by_name.join(bar_ids, stock_by_name["bar"] == bar_ids["BarName"]).join(glasses, "GlassName").select(
-            *STAR_COLUMNS["stock"]))
-    prices = first_prices_of_lines(lines)
-    prices = prices.join(bar_ids, prices["bar"] == bar_ids["BarName"]).join(
-        drink_ids, prices["drink"] == drink_ids["DrinkName"]).select(*STAR_COLUMNS["prices"])
-    parsed = lines.filter(F.col("sale_time").isNotNull())
-    sales = parsed.join(bar_ids, parsed["bar"] == bar_ids["BarName"]).join(
-        drink_ids, parsed["drink"] == drink_ids["DrinkName"]).select(
-        F.col("sale_time").alias("datetime"), "DrinkID", "BarID")
+    star, stocked, stock_by_name = _star_frames(inventory, feed, lookups, lines, root)
+    glasses, bar_ids = star["glasses_dim"], star["bar_dim"]
 
     tables = [
         ("glasses_dim", glasses, ["GlassID"], []),
         ("bar_dim", bar_ids, ["BarID"], []),
-        ("drinks_dim", drinks, ["DrinkID"], [(["GlassID"], glasses)]),
-        ("stock", stock, ["BarID", "GlassID"], [(["BarID"], bar_ids), (["GlassID"], glasses)]),
-        ("prices", prices, ["BarID", "DrinkID"], [(["BarID"], bar_ids)]),
-        ("sales", sales, [], [(["BarID"], bar_ids)]),
+        ("drinks_dim", star["drinks_dim"], ["DrinkID"], [(["GlassID"], glasses)]),
+        ("stock", star["stock"], ["BarID", "GlassID"], [(["BarID"], bar_ids), (["GlassID"], glasses)]),
+        ("prices", star["prices"], ["BarID", "DrinkID"], [(["BarID"], bar_ids)]),
+        ("sales", star["sales"], [], [(["BarID"], bar_ids)]),
     ]
     # All checks run in one pass into the violations table; the names of the
     # failing tables (at most one per star table) decide which writes go ahead.
@@ -579,7 +608,7 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
         F.to_json(F.struct("bar", "glass_type")).alias("detail"), F.col("rows"))
     for name, df, pk, parents in tables:
         found = found.unionByName(_violations(name, df, pk, parents))
-    lost = build_foreign_key_violations(feed, lookups, inventory)
+    lost = foreign_key_violations_of_lines(lines, feed, lookups, inventory)
     found = found.unionByName(lost.select(
         F.col("fact").alias("table"), F.lit("missing parent").alias("problem"),
         F.to_json(F.struct("DrinkID", "DrinkName", "reason", "glass")).alias("detail"), "rows"))
@@ -654,7 +683,7 @@ def build_restock_plan(usage: DataFrame, days: int = RESTOCK_WINDOW_DAYS) -> Dat
 
 def glass_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glasses each bar should buy so its busiest recent day fits its stock."""
-    return build_restock_plan(glass_usage_vs_stock(spark, data_dir))
+    return build_restock_plan(stored(glass_usage_vs_stock(spark, data_dir), new_work_dir(spark, "glass_usage")))
 
 
 # -- price audit -------------------------------------------------------------

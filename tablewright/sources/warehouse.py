@@ -60,7 +60,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return read_back(df.sparkSession, path, schema=df.schema)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """Read a Parquet table, or None when nothing has been written there yet."""
     try:
         found = spark.read.parquet(path)

@@ -2,21 +2,27 @@
 
 Every stream reads Parquet files from a landing folder with a declared
 schema, keeps its progress in a checkpoint folder, and writes each
-micro-batch's output under ``batch_id=<n>`` with overwrite. A batch that is
-replayed after a failure (Spark replays the last uncommitted batch on
-restart) therefore rewrites the same folder instead of adding a copy, and
-the tables read back the same after any number of stops and restarts.
+micro-batch so that a replay changes nothing (Spark replays the last
+uncommitted batch on restart). Logs of new rows get one folder per batch,
+which a replay overwrites. Tables with one row per key are merged bucket by
+bucket, from rows that were completely written elsewhere before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.session import work_dir_for
+from tablewright.sources.warehouse import read_back, read_if_present, replace_table, stored
+
+# Parts of a keyed table. A batch rewrites the parts that its keys fall into,
+# one task each, so larger tables want more.
+KEY_BUCKETS = 32
 
 
 def stream_files(
@@ -49,6 +55,37 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
+def merge_batch(
+    batch: DataFrame,
+    batch_id: int,
+    table_dir: str,
+    keys: Sequence[str],
+    pick: Callable[[DataFrame], DataFrame],
+    buckets: int = KEY_BUCKETS,
+) -> None:
+    """Merge one micro-batch into the table at ``table_dir``, which holds one
+    row per ``keys``, rewriting only the buckets that the batch touches.
+
+    ``pick`` reduces rows to the one to keep per key and returns the columns it
+    was given. The merged rows are written to a folder of their own first and
+    then replace the old ones. If that is interrupted, the replayed batch
+    replaces them again from there.
+    """
+    spark, work = batch.sparkSession, f"{table_dir.rstrip('/')}_merge"
+    ready = read_if_present(spark, f"{work}/ready", "batch_id long")
+    if ready is None or ready.filter(F.col("batch_id") == batch_id).isEmpty():
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        fresh = stored(pick(batch).withColumn("bucket", bucket), f"{work}/batch")
+        touched = [row.bucket for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets``
+        current = read_if_present(spark, table_dir, fresh.schema)
+        if current is not None:
+            fresh = fresh.unionByName(current.filter(F.col("bucket").isin(touched)))
+        replace_table(pick(fresh.drop("bucket")).withColumn("bucket", bucket), f"{work}/merged")
+        replace_table(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{work}/ready")
+    merged = read_back(spark, f"{work}/merged").repartition("bucket")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
+
+
 def start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -1,12 +1,10 @@
 """Latest report per account, kept current while report files arrive.
 
-The stream parses each new report, keys it by account, and keeps in Spark's
-state store the best report seen so far per account: greatest pull time,
-then smallest file path. In update mode each micro-batch hands over only
-the accounts whose best report changed; those rows are written as that
-batch's slice of the table. Reading the table takes, per account, the best
-row over all slices -- the same rule -- so replays, restarts and files seen
-twice leave the result unchanged.
+The stream parses each new report and merges every micro-batch into a table
+with one row per account: the report with the greatest pull time, then the
+smallest file path. The rule gives the same row in whatever order and however
+often reports arrive, so replays, restarts and files seen twice leave the table
+unchanged.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.plans.credit import parse_reports
 from tablewright.sources.schemas import CREDIT_REPORTS
 from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, table_files, write_batch
+from tablewright.streaming.common import job_folder, merge_batch, run_to_end, start, stream_files, table_files
 
 LATEST_COLUMNS = ("account_id", "file_path", "pulled_at", "score", "active_bank_accounts", "outstanding_balance")
 _LONG_MAX = (1 << 63) - 1
@@ -30,23 +28,12 @@ def _newest_first(pulled_at: Column) -> Column:
     return F.coalesce(-micros, F.lit(_LONG_MAX))
 
 
-def _best(df: DataFrame) -> Column:
-    return F.min(
-        F.struct(
-            _newest_first(F.col("pulled_at")).alias("_order"),
-            *[F.col(c) for c in LATEST_COLUMNS if c != "account_id"],
-        )
-    ).alias("best")
-
-
-def best_per_account(parsed: DataFrame) -> DataFrame:
-    """Per account key, the best report; a streaming or batch aggregation."""
-    keyed = parsed.filter(F.col("account_id").isNotNull())
-    return keyed.groupBy("account_id").agg(_best(keyed))
-
-
-def _flatten(best: DataFrame) -> DataFrame:
-    return best.select("account_id", *[F.col("best")[c].alias(c) for c in LATEST_COLUMNS if c != "account_id"])
+def best_per_account(reports: DataFrame) -> DataFrame:
+    """Per account key, the best report. Reports without a key are left out."""
+    values = [c for c in LATEST_COLUMNS if c != "account_id"]
+    best = F.min(F.struct(_newest_first(F.col("pulled_at")).alias("_order"), *values)).alias("best")
+    keyed = reports.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(best)
+    return keyed.select("account_id", *[F.col("best")[c].alias(c) for c in values])
 
 
 def start_latest_report_upsert(
@@ -60,23 +47,21 @@ def start_latest_report_upsert(
 ) -> StreamingQuery:
     """Start the stream over report files landing in ``source_folder``."""
     reports = stream_files(spark, source_folder, CREDIT_REPORTS, glob, files_per_batch)
-    best = best_per_account(parse_reports(reports))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        merge_batch(batch, batch_id, table_dir, ["account_id"], best_per_account)
 
-    return start(best, handle, checkpoint, output_mode="update", available_now=available_now)
+    return start(parse_reports(reports), handle, checkpoint, available_now=available_now)
 
 
 def read_latest_reports(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current latest-report table: one row per account key."""
-    slices = read_if_present(spark, table_dir)
-    if slices is None:
+    table = read_if_present(spark, table_dir)
+    if table is None:
         return spark.createDataFrame(
             [], "account_id bigint, file_path string, pulled_at timestamp_ntz, score bigint, "
                 "active_bank_accounts bigint, outstanding_balance bigint")
-    merged = slices.groupBy("account_id").agg(F.min("best").alias("best"))
-    return _flatten(merged)
+    return table.select(*LATEST_COLUMNS)
 
 
 def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

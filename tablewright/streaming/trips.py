@@ -1,13 +1,11 @@
 """Trip cleaning kept current as export files arrive.
 
 Raw trips stream in with their input position (file path, row in file).
-Incomplete rows are dropped as they arrive; Spark's state store keeps, per
-pickup time and place, the row with the greatest input position seen so
-far, so a later row replaces an earlier one even across batches and
-whatever order the files land in. Each micro-batch writes the keys whose
-row changed as its slice of the table; reading the table takes the latest
-row per key over all slices and applies the remaining cleaning rules, which
-gives the same table as the batch cleaning job over all files so far.
+Incomplete rows are dropped, and every micro-batch is merged into a table with
+one row per pickup time and place: the one with the greatest input position, so
+a later row replaces an earlier one even across batches and whatever order the
+files land in. Reading applies the remaining cleaning rules, which gives the
+same table as the batch cleaning job over all files so far.
 """
 
 from __future__ import annotations
@@ -20,16 +18,16 @@ from tablewright.plans.trips import CLEAN_COLUMNS, DEDUP_KEY, TRIP_COLUMNS, appl
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, with_input_position
 from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, run_to_end, start, stream_files, table_files, write_batch
+from tablewright.streaming.common import job_folder, merge_batch, run_to_end, start, stream_files, table_files
 
 _PAYLOAD = [c for c in TRIP_COLUMNS if c not in DEDUP_KEY]
 
 
-def last_per_pickup(raw: DataFrame) -> DataFrame:
+def last_per_pickup(trips: DataFrame) -> DataFrame:
     """Per pickup time and place, the complete row latest in input order."""
-    complete = complete_trips(raw)
-    latest = F.max(F.struct(F.col(INPUT_FILE), F.col(INPUT_ROW), *[F.col(c) for c in _PAYLOAD])).alias("last")
-    return complete.groupBy(*DEDUP_KEY).agg(latest)
+    values = [INPUT_FILE, INPUT_ROW, *_PAYLOAD]
+    last = complete_trips(trips).groupBy(*DEDUP_KEY).agg(F.max(F.struct(*values)).alias("last"))
+    return last.select(*DEDUP_KEY, *[F.col("last")[c].alias(c) for c in values])
 
 
 def start_trip_stream_cleaning(
@@ -44,21 +42,19 @@ def start_trip_stream_cleaning(
     raw = with_input_position(stream_files(spark, source_folder, TRIPS, glob, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        merge_batch(batch, batch_id, table_dir, DEDUP_KEY, last_per_pickup)
 
-    return start(last_per_pickup(raw), handle, checkpoint, output_mode="update", available_now=available_now)
+    return start(raw, handle, checkpoint, available_now=available_now)
 
 
 def read_clean_trips(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean trip table as of the batches written so far."""
-    slices = read_if_present(spark, table_dir)
-    if slices is None:
+    table = read_if_present(spark, table_dir)
+    if table is None:
         empty = spark.createDataFrame([], TRIPS)
         return apply_rules(empty.select("*", F.lit("").alias(INPUT_FILE), F.lit(0).cast("long").alias(INPUT_ROW))
                            ).select(*CLEAN_COLUMNS)
-    merged = slices.groupBy(*DEDUP_KEY).agg(F.max("last").alias("last"))
-    rows = merged.select(*DEDUP_KEY, *[F.col("last")[c].alias(c) for c in (INPUT_FILE, INPUT_ROW, *_PAYLOAD)])
-    return apply_rules(rows.select(*TRIP_COLUMNS, INPUT_FILE, INPUT_ROW)).select(*CLEAN_COLUMNS)
+    return apply_rules(table.select(*TRIP_COLUMNS, INPUT_FILE, INPUT_ROW)).select(*CLEAN_COLUMNS)
 
 
 def trip_stream_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tablewright.sources.tables import with_input_position
 from tablewright.streaming import reports as report_stream
 from tablewright.streaming import sales as sales_stream
 from tablewright.streaming import trips as trip_stream
+from tablewright.streaming.common import merge_batch
 from tests.compare import rows_of
 
 
@@ -61,6 +62,24 @@ def test_latest_report_upsert_survives_restart_and_repeats(spark, sf_mid, scratc
     same_rows(report_stream.read_latest_reports(spark, out), batch.select(*report_stream.LATEST_COLUMNS))
 
 
+def test_merged_table_has_one_row_per_key_and_survives_a_replay(spark, scratch):
+    def largest(df):
+        return df.groupBy("key").agg(F.max("value").alias("value"))
+
+    def merge(rows, batch_id):
+        merge_batch(spark.createDataFrame(rows, "key long, value long"), batch_id, f"{scratch}/table", ["key"], largest, buckets=3)
+        return {row.key: row.value for row in spark.read.parquet(f"{scratch}/table").collect()}
+
+    assert merge([(key, 1) for key in range(20)], 0) == dict.fromkeys(range(20), 1)
+    expected = dict.fromkeys(range(20), 1) | {3: 5, 20: 2}
+    assert merge([(3, 5), (3, 4), (20, 2), (4, 0)], 1) == expected
+    # A batch that stops half-way may leave a part without its rows; its replay brings them back.
+    part = spark.read.parquet(f"{scratch}/table").filter("key = 3").first().bucket
+    spark.createDataFrame([], "key long, value long").write.mode("overwrite").parquet(f"{scratch}/table/bucket={part}")
+    assert merge([(3, 5), (3, 4), (20, 2), (4, 0)], 1) == expected
+    assert merge([], 2) == expected and spark.read.parquet(f"{scratch}/table").count() == 21
+
+
 def test_sales_load_and_usage_match_batch(spark, sf_mid, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
