@@ -19,8 +19,11 @@ Each query function takes ``(spark, data_dir)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.timestamps import parse_wall_clock
 from tablewright.functions.values import leading_integer, replace_whole
@@ -36,6 +39,7 @@ from tablewright.operators.lookup import (
 from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group, with_previous
 from tablewright.session import new_work_dir, work_dir_for
+from tablewright.sources.files import read_delimited
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import read_back, read_if_present, replace_table, stored, table_location
 
@@ -64,6 +68,30 @@ def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drink_lookup")
 
 
+# Fields of the bars' raw feeds, in the order of the files.
+RAW_FEED = "row_index long, datetime string, drink string, price double, received_at string"
+
+
+def import_feeds(spark: SparkSession, folders: Sequence[tuple[str, str, bool]], bars: DataFrame) -> DataFrame:
+    """Raw gzip feeds of all bars as one feed table, tagged by bar.
+
+    Bars' tills write different layouts, so ``folders`` lists (path, separator,
+    whether files begin with a header line) per layout. Below each path, a
+    folder ``feed=<number>`` holds the files of one bar, and ``bars``
+    (feed, bar) tells whose they are. All files of a layout are read in one scan.
+    Empty times and drinks become null.
+    """
+    schema = T.StructType.fromDDL(f"{RAW_FEED}, feed long")
+    lines = None
+    for path, sep, header in folders:
+        found = read_delimited(spark, path, schema, sep, header, line_breaks=True)
+        lines = found if lines is None else lines.unionByName(found)
+    return lines.join(bars, "feed").select(
+        "bar", "row_index", F.nullif("datetime", F.lit("")).alias("datetime"), F.nullif("drink", F.lit("")).alias("drink"), "price",
+        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+    )
+
+
 # -- building blocks ------------------------------------------------------------
 
 
@@ -566,7 +594,7 @@ def store_star_tables(inventory: DataFrame, feed: DataFrame, lookups: DataFrame,
     return list(star)
 
 
-def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Load inventory, feeds and stored lookups into the star schema, then
     write and return the daily glass-use-against-stock report for every bar.
 
@@ -579,10 +607,12 @@ def bar_restock_job(spark: SparkSession, data_dir: str, warehouse: str | None =
 
     The feed is deduplicated once into a staged table that every fact reads;
     the dimensions are stored once too, so that the planner knows their size
-    when it picks the joins.
+    when it picks the joins. ``feed`` replaces the stored feed table, for
+    example by lines from ``import_feeds``.
     """
     root = warehouse or new_work_dir(spark, "bar_warehouse")
-    inventory, feed, lookups = read_inventory(spark, data_dir), read_feed(spark, data_dir), read_lookups(spark, data_dir)
+    inventory, lookups = read_inventory(spark, data_dir), read_lookups(spark, data_dir)
+    feed = read_feed(spark, data_dir) if feed is None else feed
 
     staged = table_location(root, "_staging/feed_lines")
     replace_table(feed_lines(feed), staged)
