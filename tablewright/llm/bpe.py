@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,9 @@ from tablewright.llm.encoding import BYTE_LEVEL_PIECES, TextEncoder
 from tablewright.sources.tables import read_table
 
 NO_MERGE = 1 << 60
+# Scanning all ranks for each merge takes time with the square of the length, so
+# words of more bytes, such as encoded data, keep their ranks in a heap.
+SCANNED_BYTES = 256
 
 
 def _bytes_by_letter() -> dict[str, int]:
@@ -52,6 +56,8 @@ class BytePairCodec:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word after all merges, lowest rank and leftmost first."""
+        if len(word) > SCANNED_BYTES:
+            return self.merge_long(word)
         starts = list(range(len(word) + 1))
         ranks = [self.ranks.get((word[i : i + 1], word[i + 1 : i + 2]), NO_MERGE) for i in range(len(word) - 1)]
 
@@ -70,6 +76,30 @@ class BytePairCodec:
                 ranks[part - 1] = rank_at(part - 1)
         return [self.ids[word[a:b]] for a, b in zip(starts, starts[1:])]
 
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same as ``merge`` for words of any length."""
+        size = len(word)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # where the neighbours of a part begin
+
+        def rank_at(start: int) -> int:
+            middle = after[start]
+            return self.ranks.get((word[start:middle], word[middle : after[middle]]), NO_MERGE) if middle < size else NO_MERGE
+
+        waiting = [(rank, start) for start in range(size) if (rank := rank_at(start)) != NO_MERGE]
+        heapify(waiting)
+        while waiting:
+            rank, start = heappop(waiting)
+            if not after[start] or rank_at(start) != rank:
+                continue  # one of the two parts has been merged since
+            middle = after[start]
+            after[start], after[middle] = after[middle], 0
+            if after[start] < size:
+                before[after[start]] = start
+            for changed in (before[start], start):
+                if changed >= 0 and (rank := rank_at(changed)) != NO_MERGE:
+                    heappush(waiting, (rank, changed))
+        return [self.ids[word[start:end]] for start, end in enumerate(after) if end]
+
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; special tokens that
         a text spells out get their own ids."""

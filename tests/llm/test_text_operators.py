@@ -51,6 +51,15 @@ def test_byte_pairs_match_the_library(docs):
         assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(ids), hashlib.sha256(as_bytes(ids)).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
 
 
+def test_long_words_merge_like_the_library():
+    path = vocabulary("byte_bpe_50k.json")
+    library, codec = Tokenizer.from_file(path), bpe.codec(open(path, encoding="utf-8").read())
+    rng = np.random.default_rng(6)
+    for word in ["x" * 50_001, *("".join(rng.choice(list("aeinrstoé"), n)) for n in (1, 2, 40, 256, 257, 3000))]:
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert codec.merge_long(word.encode()) == codec.merge(word.encode()) == ids
+
+
 def test_packing_places_every_token_once(docs):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     rows = packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), capacity=64).collect()
