@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.trips import clean_trips, read_trips
+from tablewright.session import new_work_dir
+from tablewright.sources.warehouse import stored
 
 FEATURES = ("weekday", "hour_of_day", "pickup_longitude", "pickup_latitude", "passenger_count", "vendor_id")
 HELD_OUT_PERCENT = 20
@@ -57,6 +59,7 @@ def evaluate(model, frame: DataFrame) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the clean trips and report accuracy on training and held-out trips."""
-    frame = duration_frame(clean_trips(read_trips(spark, data_dir)))
+    clean = duration_frame(clean_trips(read_trips(spark, data_dir)))
+    frame = stored(clean, new_work_dir(spark, "duration_frame"))  # training reads it many times
     model = fit_duration_model(frame.filter(~F.col("held_out")))
     return evaluate(model, frame)
