@@ -28,10 +28,11 @@ from tablewright.llm.words import hash_words, mix
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 24, 6
+# About 1 pair in 17,000 at a similarity of 0.8 shares no band.
+BANDS, BAND_ROWS = 32, 6
 COORDINATES = BANDS * BAND_ROWS
 # Candidates whose sketches agree in fewer bins than the wanted similarity
-# less this are let go: five standard deviations at a similarity of 0.85.
+# less this are let go: five standard deviations at a similarity of 0.8.
 SKETCH_MARGIN = 0.15
 # Documents of a bucket that are compared pairwise in one task, or twice as many.
 BLOCK_DOCUMENTS = 400
@@ -224,10 +225,10 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest
     id, with all columns. Rows without an id stay."""
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicates(docs, similarity).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+import corpus_pipeline
 from tablewright.llm import forest
 from tablewright.llm.minhash import near_duplicates, shingle_set
 
@@ -36,6 +37,17 @@ def test_documents(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_training_documents_are_distinct_at_a_similarity_of_four_fifths(spark):
+    words = [f"w{n}" for n in range(150)]
+    changed = lambda *places: " ".join("changed" if n in places else word for n, word in enumerate(words))
+    texts = [changed(), changed(20, 60, 100), changed(10, 40, 70, 90, 120)]
+    first, *others = [set(shingle_set(text).tolist()) for text in texts]
+    near, far = [len(first & other) / len(first | other) for other in others]
+    assert 0.8 <= near < 0.85 and far < 0.8
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (3, "other " + texts[2])], "doc_id long, text string")
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_distinct(spark, docs, "").collect()) == [1, 3]
+
+
 def test_vectors(spark, monkeypatch):
     monkeypatch.setattr(forest, "LEAF_VECTORS", 50)
     monkeypatch.setattr(forest, "BLOCK_VECTORS", 40)
