@@ -1,9 +1,9 @@
 """Text quality by a vote of the nearest labelled documents.
 
-What makes a text good or bad to read shows in how letters, capitals, digits
-and marks follow each other, in any language. So the terms of a document are
-the pairs of neighbouring character classes, and how often a word follows
-itself. Latent semantic analysis of the labelled documents turns term counts
+What makes a text good or bad to read shows in its words, and in how letters,
+capitals, digits and marks follow each other, in any language. So the terms of
+a document are its hashed words, the pairs of neighbouring character classes,
+and how often a word follows itself. Latent semantic analysis of the labelled documents turns term counts
 into short vectors. These are broadcast, every document is compared with all
 of them, and the labels of the nearest vote, weighted by similarity.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.folds import held_out
+from tablewright.llm.words import hash_words
 from tablewright.sources.tables import read_table
 
 # Labelled documents taken per label value: the bound of what is broadcast.
@@ -34,7 +35,14 @@ BLOCK = 512
 
 _CLASSES = 64
 SAME_WORD = _CLASSES * _CLASSES
-TERMS = SAME_WORD + 1
+FIRST_WORD = SAME_WORD + 1
+# Words are hashed into so many terms.
+WORD_TERMS = 4_096
+TERMS = FIRST_WORD + WORD_TERMS
+# The terms before the words and the words, with their weight in total.
+_PARTS = ((slice(0, FIRST_WORD), 1.0), (slice(FIRST_WORD, TERMS), 0.7))
+# ASCII marks and control characters separate words; capitals become lower case.
+_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 
 def _class_of_byte() -> np.ndarray:
@@ -60,6 +68,8 @@ def term_counts(text: str | None) -> np.ndarray:
     counts = np.bincount(classes[:-1] * _CLASSES + classes[1:], minlength=TERMS)
     words = data.split()
     counts[SAME_WORD] = sum(map(eq, words, words[1:]))
+    hashes = hash_words(data.translate(_WORD_BYTES).split()) % np.uint64(WORD_TERMS)
+    counts[FIRST_WORD:] = np.bincount(hashes.astype(np.int64), minlength=WORD_TERMS)
     return counts
 
 
@@ -72,7 +82,7 @@ class QualityModel:
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(_unit(np.log1p(counts, dtype=np.float32)) @ self.weights)
+        return _unit(_term_shares(counts) @ self.weights)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of the vote for label 1, from 0 to 1. Where nothing is
@@ -91,19 +101,40 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(lengths > 0, lengths, 1)
 
 
+def _term_shares(counts: np.ndarray) -> np.ndarray:
+    """Dampened counts, of length 1 for words and for the other terms."""
+    rows = np.log1p(counts, dtype=np.float32)
+    for part, _ in _PARTS:
+        lengths = np.linalg.norm(rows[:, part], axis=1, keepdims=True)
+        rows[:, part] /= np.where(lengths > 0, lengths, 1)
+    return rows
+
+
 def fit_quality(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
     """Latent semantic analysis of labelled documents: rare terms weigh more,
     and a randomised singular value decomposition finds the main directions."""
     if not len(labels):
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    rows = _unit(np.log1p(counts, dtype=np.float32)) * rarity
+    seen = (counts > 0).sum(axis=0)
+    used = np.flatnonzero(seen)
+    rarity = np.log((1 + len(counts)) / (1 + seen[used])).astype(np.float32) + np.float32(0.1)
+    blocks = range(0, len(counts), BLOCK)
+    rows = np.empty((len(counts), len(used)), np.float32)
+    for first in blocks:
+        rows[first : first + BLOCK] = _term_shares(counts[first : first + BLOCK])[:, used]
+    strength = np.einsum("ij,ij->j", rows, rows) * rarity**2 / len(rows)
+    for part, weight in _PARTS:
+        own = (used >= part.start) & (used < part.stop)
+        rarity[own] *= weight / max(np.sqrt(strength[own].sum()), 1e-6)
+    rows *= rarity
     basis = np.random.default_rng(7).standard_normal((rows.shape[1], DIMENSIONS + 8), np.float32)
     for _ in range(4):
         basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
     directions = basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2].T[:, :DIMENSIONS]
-    model = QualityModel(rarity[:, None] * directions, np.zeros((0, DIMENSIONS)), labels.astype(float))
-    model.vectors = model.embed(counts)
+    weights = np.zeros((TERMS, directions.shape[1]), np.float32)
+    weights[used] = rarity[:, None] * directions
+    model = QualityModel(weights, np.zeros((0, DIMENSIONS)), labels.astype(float))
+    model.vectors = np.concatenate([model.embed(counts[first : first + BLOCK]) for first in blocks])
     return model
 
 

@@ -106,6 +106,15 @@ def test_quality_votes_tell_marks_from_prose():
     assert 0 <= model.score(np.array([quality.term_counts(None)]))[0] <= 1
 
 
+def test_quality_votes_tell_texts_that_differ_only_in_their_words():
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("etaoinshr"), 5)) for _ in range(120)]
+    texts = [" ".join(rng.choice(part, 80)) for part in (words[:60], words[60:]) for _ in range(200)]
+    counts, labels = np.array([quality.term_counts(text) for text in texts]), np.repeat([1, 0], 200)
+    model = quality.fit_quality(counts[::2], labels[::2])
+    assert ((model.score(counts[1::2]) >= quality.LEAST_SCORE) == labels[1::2]).mean() > 0.97
+
+
 def test_language_of_texts_and_chain_marginals():
     rng = np.random.default_rng(3)
     draw = lambda letters: " ".join("".join(rng.choice(list(letters), 4)) for _ in range(60))
