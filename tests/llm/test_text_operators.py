@@ -3,6 +3,7 @@ made-up texts, with null, empty and repeated rows among them."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import tempfile
@@ -95,6 +96,17 @@ def test_compression_rules(docs):
     assert judge(prose) and not judge((prose[:600] + " ") * 12) and not judge(noise)
 
 
+@pytest.mark.parametrize("encode", [base64.b64encode, bytes.hex], ids=["base64", "hexadecimal"])
+@pytest.mark.parametrize("size,width", [(450, 8), (900, 12), (3_000, 40), (6_000, 76), (40_000, 76), (200_000, 76)])
+def test_encoded_data_is_no_prose(encode, size, width):
+    # Random bytes, encoded for the test, in more than 50 lines.
+    data = encode(np.random.default_rng(size).bytes(size))
+    data = (data if isinstance(data, str) else data.decode())[:size]
+    text = "\n".join(data[i : i + width] for i in range(0, size, width))
+    row = dict(zip(compression.COLUMNS, compression.assess(text, compression.zstandard.ZstdCompressor(level=compression.LEVEL))))
+    assert not row["base_failed"] and not row["kept"]
+
+
 def test_quality_votes_tell_marks_from_prose():
     rng = np.random.default_rng(2)
     words = lambda: ["".join(rng.choice(list("etaoinshr"), 5)) for _ in range(80)]
