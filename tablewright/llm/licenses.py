@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tablewright.sources.tables import read_table
 
-# Phrases that name a licence, with their labels. They must appear word by word.
+# Phrases that name a licence, with their labels. They count as such where they
+# appear word by word; long ones are also searched with errors, like notices.
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -56,6 +57,7 @@ _PHRASES = [(f" {phrase} ".encode(), label) for phrase, label in PHRASES.items()
 class Notice:
     text: bytes
     label: str
+    whole: bool  # a notice of NOTICES, not only the name of a licence
     edits: int
     seeds: tuple[tuple[int, bytes], ...]  # where in the notice, and what
     pattern: regex.Pattern
@@ -63,15 +65,17 @@ class Notice:
 
 @lru_cache(maxsize=1)
 def notices() -> list[Notice]:
-    """All notices with their seeds, compiled once per Python worker."""
+    """All notices, and phrases long enough for an edit, with their seeds,
+    compiled once per Python worker."""
     found = []
-    for text, label in NOTICES.items():
+    names = {text: label for text, label in PHRASES.items() if len(text) >= LETTERS_PER_EDIT}
+    for text, label in [*NOTICES.items(), *names.items()]:
         data = text.encode()
         edits = len(data) // LETTERS_PER_EDIT
         cuts = [i * len(data) // (edits + 1) for i in range(edits + 2)]
         seeds = tuple((a, data[a:b]) for a, b in zip(cuts, cuts[1:]))
         pattern = regex.compile(b"(?<= )(?:" + regex.escape(data) + b"){e<=%d}(?= )" % edits, regex.BESTMATCH)
-        found.append(Notice(data, label, edits, seeds, pattern))
+        found.append(Notice(data, label, text in NOTICES, edits, seeds, pattern))
     return found
 
 
@@ -91,7 +95,8 @@ def find_notices(words: bytes) -> list[tuple[str, int, int, int, float]]:
     """(label, first word, last word, edits, score) of the notices in ``words``.
 
     The score is 1 less the edits per letter. Where notices overlap, the one
-    with the best score counts, and the longer of equally good ones.
+    with the best score counts, and the longer of equally good ones. The mere
+    name of a licence only counts outside them.
     """
     spans = []
     for notice in notices():
@@ -104,10 +109,10 @@ def find_notices(words: bytes) -> list[tuple[str, int, int, int, float]]:
             match = notice.pattern.search(words, max(0, start - notice.edits - 1), start + size + notice.edits + 1)
             if match:
                 edits = sum(match.fuzzy_counts)
-                spans.append((1 - edits / size, match.end() - match.start(), match.start(), match.end(), edits, notice.label))
+                spans.append((notice.whole, 1 - edits / size, match.end() - match.start(), match.start(), match.end(), edits, notice.label))
                 done = match.end()
     found: list[tuple] = []
-    for score, _, start, end, edits, label in sorted(spans, reverse=True):
+    for _, score, _, start, end, edits, label in sorted(spans, reverse=True):
         if all(end <= a or start >= b for a, b, _ in found):
             found.append((start, end, (label, words.count(b" ", 0, start) - 1, words.count(b" ", 0, end) - 1, edits, score)))
     return [notice for _, _, notice in sorted(found)]

@@ -148,6 +148,10 @@ def test_license_phrases_and_misspelt_notices():
     assert exact[:6] == (11, 2, 4, 9, "apache,cc-by", "apache,apache-2.0,cc-by")
     misspelt = licenses.scan("x Relesed under the MIT Licnse y")
     assert misspelt[1:6] == (0, None, None, "", "mit") and 0.8 < misspelt[6] < 1
+    for text, label in [("the GNU General Public Licence v3", "gpl"), ("Apache Licence 2.0", "apache")]:
+        other_spelling = licenses.scan(text)
+        assert other_spelling[1:6] == (0, None, None, "", label) and 0.9 < other_spelling[6] < 1
+    assert licenses.scan("Licenced under the Apache License, Version 2.0")[4:6] == ("apache", "apache,apache-2.0")
     assert licenses.scan(None) == (0, 0, None, None, "", "", 0.0, [])
 
 
