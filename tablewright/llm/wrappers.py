@@ -209,11 +209,11 @@ def page_wrapper(page: str | None) -> list[Part]:
     return folded(root).children
 
 
-def article_paths(wrapper: list[Part]) -> list[str]:
-    """Paths of the text slots that belong to the article.
+def article_paths(wrapper: list[Part]) -> list[list[str]]:
+    """Paths of the text slots that can belong to the article, in two lists.
 
-    If the wrapper has elements that mark an article, these are the slots in
-    them, else all slots that are no template text; in either case without
+    First the slots in elements that mark an article, then all others that are
+    no template text, for pages without a marked slot; in either case without
     those in menus, adverts and other boilerplate.
     """
     slots: dict[str, tuple[bool, bool]] = {}
@@ -236,7 +236,7 @@ def article_paths(wrapper: list[Part]) -> list[str]:
 
     walk(wrapper, (), False)
     marked = [path for path, (inside, _) in slots.items() if inside]
-    return marked or [path for path, (_, fixed) in slots.items() if not fixed]
+    return [marked, [path for path, (inside, fixed) in slots.items() if not inside and not fixed]]
 
 
 def _dump(wrapper: list[Part]) -> str:
@@ -270,16 +270,21 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
         for page, paths in zip(batch["html"], batch["paths"]):
-            kept = set(paths)
-            texts.append("\n".join(line for labels, line in page_blocks(page) if line is not None and "/".join(labels) in kept))
+            kind = {path: number for number, same in enumerate(paths) for path in same}
+            lines: list[list[str]] = [[] for _ in paths]
+            for labels, line in page_blocks(page):
+                if line is not None and (number := kind.get("/".join(labels))) is not None:
+                    lines[number].append(line)
+            marked, unmarked = map("\n".join, lines)
+            texts.append(marked or unmarked)
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, expression, paths) for ``pages`` (host, html): the wrapper of
-    each host as a regular expression, and the paths of its article text."""
+    each host as a regular expression, and the ``article_paths``."""
     partial = pages.mapInPandas(_partial_wrappers, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(_host_wrapper, "host string, expression string, paths array<string>")
+    return partial.groupBy("host").applyInPandas(_host_wrapper, "host string, expression string, paths array<array<string>>")
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

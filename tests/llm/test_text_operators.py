@@ -162,3 +162,15 @@ def test_main_text_of_pages(spark):
     rows = [(1, "http://h.example/a", page(article)), (2, "http://h.example/b", page("<article><h1>V</h1></article>")), (3, None, None), (4, "http://g.example", "")]
     got = {row.page_id: (row.text, row.n_chars) for row in wrappers.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: ("T & U\nOne two\nThree", 19), 2: ("V", 1), 3: ("", 0), 4: ("", 0)}
+
+
+def body_texts(spark, bodies: list[str]) -> list[str]:
+    """Main texts of pages of one host, each given from its body on."""
+    rows = [(i, "http://h.example/", f"<html>{body}</html>") for i, body in enumerate(bodies)]
+    return [row.text for row in wrappers.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_one_host_has_pages_with_and_without_a_marked_article(spark):
+    # Made-up pages of two templates.
+    marked = "<body><div class=date>Today</div><article><p>One</article></body>"
+    assert body_texts(spark, [marked, "<body><nav>Home</nav><div class=content><p>Two</div></body>"]) == ["One", "Two"]
