@@ -44,6 +44,8 @@ BOILERPLATE_NAMES = set(
 ARTICLE = {"article", "main"}
 ARTICLE_NAMES = set("article articlebody entry main post story".split())
 HEADERS = {"header"}
+# Elements whose names tell about the page as a whole.
+PAGE = {"html", "body"}
 
 TEXT = "#"
 # A slot is template text if it is the same on so many pages or more.
@@ -55,6 +57,8 @@ _markup = regex.compile(
     regex.DOTALL | regex.IGNORECASE,
 )
 _names = regex.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.IGNORECASE)
+# Names that say what a layout has or lacks, not what the element is.
+_layout_names = regex.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+", regex.IGNORECASE)
 _name_parts = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
@@ -62,7 +66,7 @@ def element_label(tag: str, attributes: str) -> str:
     """The tag and the words of its class, id and role: ``div.side.menu``."""
     if "=" not in attributes:
         return tag
-    words = [part.lower() for found in _names.findall(attributes) for part in _name_parts("".join(found))]
+    words = [part.lower() for found in _names.findall(attributes) for part in _name_parts(_layout_names.sub("", "".join(found)))]
     return ".".join([tag, *dict.fromkeys(words)])
 
 
@@ -210,33 +214,58 @@ def page_wrapper(page: str | None) -> list[Part]:
 
 
 def article_paths(wrapper: list[Part]) -> list[list[str]]:
-    """Paths of the text slots that can belong to the article, in two lists.
+    """Paths of the text slots that can belong to the article, in four lists.
 
-    First the slots in elements that mark an article, then all others that are
-    no template text, for pages without a marked slot; in either case without
-    those in menus, adverts and other boilerplate.
+    First the slots in articles, then those elsewhere in the main part. Third
+    the slots of articles in an element named like boilerplate: a layout around
+    the article, or a box of teasers. Last all slots outside of these that are
+    no template text. None are in menus, adverts and other boilerplate.
+
+    Names never hide a whole page, its main part or an outermost article.
     """
-    slots: dict[str, tuple[bool, bool]] = {}
+    slots: dict[str, tuple[int, bool]] = {}
 
-    def walk(parts: list[Part], path: tuple[str, ...], inside: bool) -> None:
+    def walk(parts: list[Part], path: tuple[str, ...], inside: str, framed: bool, hidden: bool) -> None:
         for part in parts:
             if part.label == TEXT:
-                fixed = part.text is not None and part.pages >= TEMPLATE_PAGES
-                before = slots.get("/".join(path), (False, True))
-                slots["/".join(path)] = (inside, before[1] and fixed)
-            elif part.label.startswith("("):
-                walk(part.children, path, inside)
-            else:
-                tag, *names = part.label.split(".")
-                article = tag in ARTICLE or bool(ARTICLE_NAMES.intersection(names))
-                header = tag in HEADERS or "header" in names
-                if tag in BOILERPLATE or BOILERPLATE_NAMES.intersection(names) or header and not inside:
-                    continue
-                walk(part.children, (*path, part.label), inside or article)
-
-    walk(wrapper, (), False)
-    marked = [path for path, (inside, _) in slots.items() if inside]
-    return [marked, [path for path, (inside, fixed) in slots.items() if not inside and not fixed]]
+                if not hidden:
+                    fixed = part.text is not None and part.pages >= TEMPLATE_PAGES
+                    before = slots.get("/".join(path), (3, True))
+                    slots["/".join(path)] = (3 if not inside else 2 if framed else int(inside == "main"), before[1] and fixed)
+                continue
+            if part.label.startswith("("):
+                walk(part.children, path, inside, framed, hidden)
+                continue
+            tag, *names = part.label.split(".")
+            if tag in BOILERPLATE or tag in HEADERS and not inside:
+                continue
+            if tag in PAGE:
+                names = []
+            marks = ARTICLE.intersection([tag, *names]) or ARTICLE_NAMES.intersection(names)
+            below = inside if inside == "article" or not marks else "main" if marks == {"main"} else "article"
+            named = BOILERPLATE_NAMES.intersection(names) or "header" in names and not inside
+            if named and (tag not in ARTICLE or inside == "article"):
+                if inside != "article":
+                    walk(part.children, (*path, part.label), inside, True, True)
+                continue
+            walk(part.children, (*path, part.label), below, framed, hidden and not marks)
+
+    walk(wrapper, (), "", False, False)
+    return [[path for path, (kind, fixed) in slots.items() if kind == number and not (kind == 3 and fixed)] for number in range(4)]
+
+
+def article_text(page: str | None, paths: list[list[str]]) -> str:
+    """The text of a page in those of the ``article_paths`` that it uses.
+
+    Articles in a frame count where the page has no other and they are longer
+    than the rest of its main part; unmarked text where there is nothing else,
+    or only a frame with less text.
+    """
+    kind = {path: number for number, same in enumerate(paths) for path in same}
+    found = [(kind["/".join(labels)], line) for labels, line in page_blocks(page) if line is not None and "/".join(labels) in kind]
+    article, main, framed, other = (sum(len(line) for number, line in found if number == wanted) for wanted in range(4))
+    kept = (0, 1) if article or main > framed else (1, 2) if main or framed >= other else (3,)
+    return "\n".join(line for number, line in found if number in kept)
 
 
 def _dump(wrapper: list[Part]) -> str:
@@ -268,15 +297,7 @@ def _host_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = []
-        for page, paths in zip(batch["html"], batch["paths"]):
-            kind = {path: number for number, same in enumerate(paths) for path in same}
-            lines: list[list[str]] = [[] for _ in paths]
-            for labels, line in page_blocks(page):
-                if line is not None and (number := kind.get("/".join(labels))) is not None:
-                    lines[number].append(line)
-            marked, unmarked = map("\n".join, lines)
-            texts.append(marked or unmarked)
+        texts = [article_text(page, paths) for page, paths in zip(batch["html"], batch["paths"])]
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 

@@ -174,3 +174,20 @@ def test_one_host_has_pages_with_and_without_a_marked_article(spark):
     # Made-up pages of two templates.
     marked = "<body><div class=date>Today</div><article><p>One</article></body>"
     assert body_texts(spark, [marked, "<body><nav>Home</nav><div class=content><p>Two</div></body>"]) == ["One", "Two"]
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<body class='single-post has-sidebar'><header>Site</header><article>{}</article><div class=sidebar>Also</div></body>",
+        "<body class=no-sidebar><main class=with-comments><div class=related><article>Teaser</article></div>{}</main></body>",
+        "<body><article class='post comments-open'>{}<section><article class=comment>First!</article></section></article></body>",
+        "<body><div class='layout sidebar-left'><article>{}</article></div><div class=menu>Home</div></body>",
+        "<body><main><div class=sidebar-left><article>{}</article></div></main></body>",
+        "<body class=no-sidebar><div class='page no-sidebar'>{}</div><div class=comments><article>Me</article></div></body>",
+    ],
+)
+def test_layout_classes_do_not_hide_the_text(spark, body):
+    # Made-up pages.
+    text = "<p>A long enough text</p>"
+    assert body_texts(spark, [body.format(text)])[0] == "A long enough text"
