@@ -88,7 +88,7 @@ def _sketch_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             bands.append(mix((sketch.reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=1)).view(np.int64))
             marks.append((sketch & np.uint64(255)).astype(np.uint8).tobytes())
-        yield pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "set_key": keys, "bands": bands, "marks": marks})
+        yield pd.DataFrame({"id": batch["id"], "content": batch["content"], "n_shingles": sizes, "set_key": keys, "bands": bands, "marks": marks})
 
 
 def _similar_marks(least: float):
@@ -189,19 +189,27 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
     copies with one comparison each. Only where this leaves documents of one
     bucket in different groups are these compared pairwise, block by block.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("content", F.xxhash64("text"))
     sketches = staged(
-        rows.mapInPandas(_sketch_documents, "id long, n_shingles long, set_key binary, bands array<long>, marks binary"), "sketches"
+        rows.mapInPandas(_sketch_documents, "id long, content long, n_shingles long, set_key binary, bands array<long>, marks binary"), "sketches"
     )
     classes = sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
-    firsts = sketches.join(classes, (F.col("id") == F.col("first_id")) & (sketches["set_key"] == classes["set_key"]), "left_semi").dropDuplicates(["id"])
+    # Until links are followed, sets are numbered by content, so that repeated
+    # ids can't mix up texts.
+    firsts = staged(
+        sketches.join(classes.withColumnRenamed("set_key", "key"), (F.col("id") == F.col("first_id")) & (F.col("set_key") == F.col("key")))
+        .select(F.xxhash64("set_key").alias("id"), "first_id", "content", "bands", "marks")
+        .dropDuplicates(["id"]),
+        "sets",
+    )
     in_bands = firsts.select("id", F.explode("bands").alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = staged(in_bands.join(shared, "bucket"), "buckets")
     central = members.groupBy("id").agg(F.sum("size").alias("ties"))
     leaders = members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("ties", (-F.col("id")).alias("id"))).alias("top"))
     pairs = members.join(leaders, "bucket").select((-F.col("top.id")).alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
-    texts = staged(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    sources = firsts.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("set"), F.col("first_id").alias("id"), "content")
+    texts = staged(rows.join(sources, ["id", "content"]).select(F.col("set").alias("id"), "text").dropDuplicates(["id"]), "texts")
     stars = _links(pairs, firsts, texts, similarity)
     groups = connected_components(stars)
 
@@ -214,7 +222,11 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
     rest = cells.groupBy("bucket", *CELL).applyInPandas(_settle(*similarity), "a long, b long")
     links = staged(stars.union(rest), "links")
 
-    found = connected_components(links)
+    first = firsts.select("id", "first_id")
+    between_ids = links.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("first_a", "first_b")
+    several_sets = sketches.filter("n_shingles > 0").groupBy("id").agg(F.min(F.xxhash64("set_key")).alias("low"), F.max(F.xxhash64("set_key")).alias("high")).filter("low != high")
+    same_id = sketches.join(several_sets, "id", "left_semi").join(classes, "set_key").select("id", "first_id")
+    found = connected_components(between_ids.union(same_id).toDF("a", "b"))
     first_component = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "first_id").alias("component_id")
     )

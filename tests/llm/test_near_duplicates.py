@@ -37,6 +37,14 @@ def test_documents(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_all_compared(spark):
+    one, two = ([f"{start}{n}" for n in range(150)] for start in "vw")
+    copy = lambda words: " ".join([*words[:-1], "changed"])
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (6, copy(one)), (7, copy(two)), (4, " ".join(two)), (8, "other words"), (None, copy(one))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.component_id) for row in got) == [(0, 4), (4, 4), (5, 4), (5, 4), (6, 4), (7, 4), (8, 8)]
+
+
 def test_training_documents_are_distinct_at_a_similarity_of_four_fifths(spark):
     words = [f"w{n}" for n in range(150)]
     changed = lambda *places: " ".join("changed" if n in places else word for n, word in enumerate(words))
