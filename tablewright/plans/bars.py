@@ -103,32 +103,31 @@ def corrected_inventory(inventory: DataFrame) -> DataFrame:
 def feed_lines(feed: DataFrame) -> DataFrame:
     """One row per feed line ``(bar, row_index)``.
 
-    Copies of a line are the same sale, so a value missing from one copy is
-    taken from another: each field is the first non-null value in arrival
-    order. ``received_at`` is the line's first arrival and ``sale_time`` its
-    parsed sale time (null when no layout matches).
+    Copies of a line are the same sale, and may disagree. The line takes all
+    its values from one copy: the first to arrive of those whose sale time can
+    be read, or the first of all if no copy's can. ``sale_time`` is that time
+    (null when no layout matches), ``received_at`` the line's first arrival.
+    ``known_price`` is the line's price or, where it has none, the first price
+    among its other copies; price lists use it.
 
     The feed is shuffled once, by line. Identical copies then collapse in a
     hash aggregation, and only the few differing versions of a line are
-    ordered by arrival to pick each field.
+    ordered.
     """
     versions = (
         feed.repartition("bar", "row_index")
         .groupBy("bar", "row_index", "datetime", "drink", "price")
         .agg(F.min("received_at").alias("_arrival"))
-    )
-    by_arrival = Window.partitionBy("bar", "row_index").orderBy("_arrival")
-    whole = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines = versions.select(
-        "bar",
-        "row_index",
-        F.min("_arrival").over(whole).alias("received_at"),
-        F.first("datetime", ignorenulls=True).over(whole).alias("datetime"),
-        F.first("drink", ignorenulls=True).over(whole).alias("drink"),
-        F.first("price", ignorenulls=True).over(whole).alias("price"),
-        F.row_number().over(by_arrival).alias("_version"),
+        .withColumn("sale_time", parse_wall_clock("datetime", FEED_TIME_PATTERNS))
+    )
+    best_first = Window.partitionBy("bar", "row_index").orderBy(
+        F.col("sale_time").isNull(), "_arrival", "datetime", "drink", "price")
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return versions.select(
+        "bar", "row_index", F.min("_arrival").over(whole).alias("received_at"), "datetime", "drink", "price", "sale_time",
+        F.first("price", ignorenulls=True).over(whole).alias("known_price"),
+        F.row_number().over(best_first).alias("_version"),
     ).filter(F.col("_version") == 1).drop("_version")
-    return lines.withColumn("sale_time", parse_wall_clock("datetime", FEED_TIME_PATTERNS))
 
 
 def parsed_lines(feed: DataFrame) -> DataFrame:
@@ -235,8 +234,8 @@ def first_prices(feed: DataFrame) -> DataFrame:
 
 
 def first_prices_of_lines(lines: DataFrame) -> DataFrame:
-    priced = lines.filter(F.col("price").isNotNull())
-    return priced.groupBy("bar", "drink").agg(F.min_by("price", "row_index").alias("Price"))
+    priced = lines.filter(F.col("known_price").isNotNull())
+    return priced.groupBy("bar", "drink").agg(F.min_by("known_price", "row_index").alias("Price"))
 
 
 def build_prices_fact(feed: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -341,7 +340,7 @@ def foreign_key_violations_of_lines(lines: DataFrame, feed: DataFrame, lookups:
         F.when(found, F.col("glass")).alias("glass"),
     )
     per_bar = lines.groupBy("bar", "drink").agg(
-        F.count("sale_time").alias("sales"), F.max(F.col("price").isNotNull().cast("int")).alias("prices"))
+        F.count("sale_time").alias("sales"), F.max(F.col("known_price").isNotNull().cast("int")).alias("prices"))
     per_drink = per_bar.groupBy(F.col("drink").alias("DrinkName")).agg(F.sum("sales").alias("sales"), F.sum("prices").alias("prices"))
     facts = F.array(*[F.struct(F.lit(fact).alias("fact"), F.col(fact).alias("rows")) for fact in ("sales", "prices")])
     return (
@@ -519,11 +518,11 @@ def drink_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drink_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """First, lowest and highest price and priced lines per bar and drink."""
-    lines = feed_lines(read_feed(spark, data_dir)).filter(F.col("price").isNotNull())
+    lines = feed_lines(read_feed(spark, data_dir)).filter(F.col("known_price").isNotNull())
     return lines.groupBy("bar", "drink").agg(
-        F.min_by("price", "row_index").alias("first_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+        F.min_by("known_price", "row_index").alias("first_price"),
+        F.min("known_price").alias("min_price"),
+        F.max("known_price").alias("max_price"),
         F.count(F.lit(1)).alias("priced_lines"),
     )
 
@@ -722,8 +721,8 @@ def glass_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_price_changes(feed: DataFrame) -> DataFrame:
     """Each change of a drink's price at a bar: the first priced line (by
     row index) whose price differs from the priced line before it."""
-    priced = feed_lines(feed).filter(F.col("price").isNotNull()).select(
-        "bar", "drink", "row_index", "sale_time", "price")
+    priced = feed_lines(feed).filter(F.col("known_price").isNotNull()).select(
+        "bar", "drink", "row_index", "sale_time", F.col("known_price").alias("price"))
     paired = with_previous(priced, ["bar", "drink"], ["row_index"], ["price"])
     return paired.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))).select(
         "bar", "drink", "row_index", "sale_time", "previous_price", "price")

@@ -4,24 +4,27 @@ Each constant states what the matching query in ``bars`` returns, over views
 named after the input tables. The tests run both and compare the results.
 """
 
-# One row per feed line (bar, row_index): each field's first non-null value in
-# arrival order (arg_min skips nulls), with the sale time parsed by the first
-# layout whose shape matches the whole text.
+# One row per feed line (bar, row_index): the copy that arrived first among those
+# whose time is in a known layout, or else the first of all. Price lists fill a
+# missing price from the line's other copies (lines), sales don't (parsed).
 _LINES = r"""
-lines AS (
-  SELECT bar, row_index, min(received_at) AS received_at,
-         arg_min(datetime, received_at) AS datetime, arg_min(drink, received_at) AS drink,
-         arg_min(price, received_at) AS price
-  FROM bar_transactions GROUP BY bar, row_index
-),
-parsed AS (
+copies AS (
   SELECT *, CASE
     WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S')
     WHEN regexp_full_match(datetime, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}') THEN try_strptime(datetime, '%m/%d/%Y %H:%M:%S')
     WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S')
   END AS sale_time
-  FROM lines
-)"""
+  FROM bar_transactions
+),
+parsed AS (
+  SELECT * EXCLUDE received_at, first_arrival AS received_at FROM (
+    SELECT *, min(received_at) OVER line AS first_arrival,
+           first_value(price IGNORE NULLS) OVER (line ORDER BY sale_time IS NULL, received_at
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS known_price
+    FROM copies WINDOW line AS (PARTITION BY bar, row_index)
+    QUALIFY row_number() OVER (line ORDER BY sale_time IS NULL, received_at) = 1)
+),
+lines AS (SELECT * REPLACE (known_price AS price) FROM parsed)"""
 
 # Corrected inventory, numeric stock per pair and the stocked drink glasses.
 _INVENTORY = r"""
@@ -208,7 +211,7 @@ DRINK_PRICE_CHANGES = "WITH " + _LINES + """,
 priced AS (
   SELECT bar, drink, row_index, sale_time, price,
          lag(price) OVER (PARTITION BY bar, drink ORDER BY row_index) AS previous_price
-  FROM parsed WHERE price IS NOT NULL
+  FROM lines WHERE price IS NOT NULL
 )
 SELECT bar, drink, row_index, sale_time, previous_price, price FROM priced
 WHERE previous_price IS NOT NULL AND price <> previous_price"""

@@ -60,11 +60,15 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return read_back(df.sparkSession, path, schema=df.schema)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing has been written there yet."""
+def read_if_present(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, base: str | None = None
+) -> DataFrame | None:
+    """Read a Parquet table, or None when nothing has been written there yet.
+
+    ``path`` may be a pattern for some partitions of the table at ``base``."""
     try:
-        found = spark.read.parquet(path)
-        return spark.read.schema(schema).parquet(path) if schema else found
+        found = (spark.read.option("basePath", base) if base else spark.read).parquet(path)
+        return (spark.read.option("basePath", base) if base else spark.read).schema(schema).parquet(path) if schema else found
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -2,12 +2,12 @@
 
 Feed lines stream in as their files land. For each micro-batch:
 
-1. copies of a line inside the batch are merged (first known value per
-   field, as in the batch job) and the sale time is parsed;
+1. copies of a line inside the batch give one line, as in the batch job (the
+   first to arrive whose sale time can be read);
 2. lines whose time does not parse go to the quarantine table;
-3. the sales table is searched for lines already loaded -- only in the
-   range of line blocks this batch touches, where all copies of a line meet
-   whatever their sale time -- and only lines never loaded before are
+3. the sales table is searched for lines already loaded -- only the folders
+   of the line blocks this batch touches are opened, where all copies of a line
+   meet whatever their sale time -- and only lines never loaded before are
    appended, tagged with the batch id;
 4. optionally, the daily glass counts of exactly those new lines are written
    as this batch's slice of the usage increments.
@@ -55,10 +55,13 @@ def _append_by_block(out: DataFrame, path: str) -> None:
     spread.repartition("line_block", "_writer").drop("_writers", "_writer").write.mode("append").partitionBy("line_block").parquet(path)
 
 
-def _blocks_touched(loaded: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The loaded sales between the first and last line block of a batch."""
-    first, last = parsed.agg(F.min("line_block"), F.max("line_block")).first()
-    return loaded.filter(F.col("line_block").between(first, last))
+def sales_in_blocks_of(lines: DataFrame, sales_dir: str) -> DataFrame | None:
+    """The loaded sales in the line blocks that ``lines`` fall into, or None if
+    there are none. Other blocks' files are not even listed."""
+    # One value per LINES_PER_BLOCK lines of a feed.
+    blocks = [str(row.line_block) for row in lines.select("line_block").distinct().collect()]
+    pattern = f"{sales_dir}/line_block={{{','.join(blocks)}}}"
+    return read_if_present(lines.sparkSession, pattern, SALES_SCHEMA, base=sales_dir) if blocks else None
 
 
 def stocked_glass_by_drink(lookups: DataFrame, inventory: DataFrame, drinks: DataFrame) -> DataFrame:
@@ -86,18 +89,16 @@ class SalesLoader:
         self.stock = stock
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         lines = feed_lines(batch).withColumn("line_block", F.floor(F.col("row_index") / LINES_PER_BLOCK)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(lines.filter(F.col("sale_time").isNull()).select("bar", "row_index", "datetime", "drink"),
                         self.quarantine_dir, batch_id)
             parsed = lines.filter(F.col("sale_time").isNotNull())
-            loaded = read_if_present(spark, self.sales_dir, SALES_SCHEMA)
-            if loaded is None:
+            nearby = sales_in_blocks_of(parsed, self.sales_dir)
+            if nearby is None:
                 new = parsed
                 to_append = parsed
             else:
-                nearby = _blocks_touched(loaded, parsed)
                 earlier = nearby.filter(F.col("load_batch") != batch_id).select("bar", "row_index")
                 this_try = nearby.filter(F.col("load_batch") == batch_id).select("bar", "row_index")
                 new = parsed.join(earlier, ["bar", "row_index"], "left_anti")

@@ -152,3 +152,41 @@ def test_line_sent_again_with_another_date_is_not_loaded_twice(spark, scratch):
         line.withColumn("received_at", F.lit(f"2025-01-{day} 10:05:00").cast("timestamp_ntz")).write.mode("append").parquet(landing)
         sales_stream.start_sales_load(spark, landing, root, os.path.join(scratch, "ck")).awaitTermination()
     assert [(r.bar, r.row_index, str(r.datetime)) for r in sales_stream.read_sales(spark, root).collect()] == [("007", 5, "2025-01-06 10:00:00")]
+
+
+def test_lines_take_their_values_from_the_first_readable_copy(spark, scratch):
+    # Made-up copies that disagree: (row, time, price, arrival minute).
+    copies = [
+        (0, "2025-01-06 10:00:00", None, 1), (0, "2025-01-06 10:00:00", 9.5, 2),  # the first price stays unknown
+        (1, None, 4.0, 1), (1, "2025-01-06 11:00:00", 5.0, 3), (1, "2025-01-06 12:00:00", 6.0, 4),  # the second copy counts
+        (2, "not a time", 7.0, 1), (2, None, 8.0, 2),  # no copy can be read
+        (3, "2025-01-06 13:00:00", 3.0, 2), (3, "", 2.0, 1),
+    ]
+    rows = [("made-up bar", row, time, "Harbor Mule", price, f"2025-01-06 15:0{minute}:00") for row, time, price, minute in copies]
+    feed = spark.createDataFrame(rows, "bar string, row_index long, datetime string, drink string, price double, received_at string")
+    feed = feed.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    found = {row.row_index: row for row in bars.feed_lines(feed).collect()}
+    expected = {0: ("10", None, 9.5), 1: ("11", 5.0, 5.0), 2: (None, 7.0, 7.0), 3: ("13", 3.0, 3.0)}
+    assert {i: (row.sale_time and f"{row.sale_time.hour}", row.price, row.known_price) for i, row in found.items()} == expected
+    assert {row.received_at.minute for row in found.values()} == {1}
+
+    # The same from a stream, each arrival minute in a batch of its own.
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "tables")
+    for minute in (1, 2, 3, 4):
+        feed.filter(F.minute("received_at") == minute).coalesce(1).write.mode("append").parquet(landing)
+        sales_stream.start_sales_load(spark, landing, root, os.path.join(scratch, "ck")).awaitTermination()
+    loaded = {row.row_index: (f"{row.datetime.hour}", row.price) for row in sales_stream.read_sales(spark, root).collect()}
+    assert loaded == {i: want[:2] for i, want in expected.items() if want[0]}
+
+
+def test_a_batch_opens_only_the_blocks_it_touches(spark, scratch):
+    lines = spark.range(10).select(
+        F.lit("bar").alias("bar"), F.col("id").alias("row_index"), F.lit("2025-01-06").cast("timestamp_ntz").alias("datetime"),
+        F.lit("drink").alias("drink"), F.lit(1.0).alias("price"), F.lit(0).cast("long").alias("load_batch"), F.col("id").alias("line_block"))
+    table = os.path.join(scratch, "sales")
+    assert sales_stream.sales_in_blocks_of(lines, table) is None
+    lines.write.partitionBy("line_block").parquet(table)
+    near = sales_stream.sales_in_blocks_of(lines.filter("line_block in (3, 7)").union(lines.limit(1).withColumn("line_block", F.lit(99))), table)
+    assert sorted(row.line_block for row in near.collect()) in ([3, 7], [0, 3, 7])
+    assert {path.split("line_block=")[1].split("/")[0] for path in near.inputFiles()} <= {"0", "3", "7"}
+    assert sales_stream.sales_in_blocks_of(lines.limit(0), table) is None
