@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.plans.bars import (
@@ -73,32 +73,56 @@ def peak_glasses_in_use(spark: SparkSession, data_dir: str, minutes_out: int = 6
 
 # -- expected use ----------------------------------------------------------------
 
-# Days of use that a forecast looks back on.
-HISTORY_DAYS = 56
 WEEK = 7
+# Weeks that a mean looks back on, and weeks on which the forecasts are compared.
+HISTORY_WEEKS = 8
+TRIAL_WEEKS = 4
 
 
 def build_demand_forecast(usage: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Expected daily use per bar and glass for the week up to ``last_day``, as
     seen from the week before, and for the week after it.
 
-    The forecast is halfway between the mean over HISTORY_DAYS and the mean of
-    the same weekday: weekdays differ, but their own mean rests on few days.
+    Each bar and glass gets the forecast that would have been best in the
+    TRIAL_WEEKS before: a mean halfway between all days and the same weekday,
+    the use seven days earlier, or that use plus the growth of the last week
+    over the one before. Weeks end on the weekday of ``last_day``, and a day is
+    only forecast from earlier weeks.
     """
-    columns = []
-    for ahead in range(1 - WEEK, WEEK + 1):
-        day = last_day + timedelta(ahead)
-        known = last_day if ahead > 0 else last_day - timedelta(WEEK)
-        days = min(HISTORY_DAYS, (known - first_day).days + 1)
-        same_weekday = sum((day - known + timedelta(back)).days % WEEK == 0 for back in range(days))
-        past = F.col("date").between(F.lit(known - timedelta(days - 1)), F.lit(known))
-        alike = F.pmod(F.datediff(F.lit(day), "date"), F.lit(WEEK)) == 0
-        weight = F.lit(0.5 / days) + F.when(alike, 0.5 / same_weekday).otherwise(0.0) if same_weekday else F.lit(1 / max(1, days))
-        expected = F.coalesce(F.sum(F.when(past, F.col("glassCount") * weight)), F.lit(0.0)) if days > 0 else F.lit(0.0)
-        actual = F.coalesce(F.sum(F.when(F.col("date") == F.lit(day), F.col("glassCount"))), F.lit(0)) if ahead <= 0 else F.lit(None)
-        columns.append(F.struct(F.lit(day).alias("date"), actual.cast("long").alias("actual"), expected.alias("expected")))
-    per = usage.groupBy("BarName", "GlassName").agg(F.array(*columns).alias("days"))
-    return per.select("BarName", "GlassName", F.inline("days")).select("date", "BarName", "GlassName", "actual", "expected")
+    start = min(last_day - timedelta(WEEK - 1), max(first_day, last_day - timedelta(WEEK * (HISTORY_WEEKS + TRIAL_WEEKS + 1) - 1)))
+    dates = F.sequence(F.lit(start), F.lit(last_day + timedelta(WEEK)), F.expr("INTERVAL 1 DAY"))
+    series = ["BarName", "GlassName"]
+    days = usage.select(*series).distinct().withColumn("date", F.explode(dates)).join(usage.select(*series, "date", "glassCount"), [*series, "date"], "left")
+    ahead = F.datediff("date", F.lit(last_day))
+    days = days.select(
+        *series, "date", F.ceil(ahead / WEEK).cast("int").alias("week"), F.pmod(ahead, F.lit(WEEK)).alias("weekday"),
+        F.when(ahead <= 0, F.coalesce("glassCount", F.lit(0))).cast("long").alias("actual"),
+    )
+
+    def weeks_before(first: int, last: int, *same: str) -> WindowSpec:
+        return Window.partitionBy(*series, *same).orderBy("week").rangeBetween(-first, -last)
+
+    def mean(*weeks) -> Column:
+        return F.avg("actual").over(weeks_before(*weeks))
+
+    last_week = mean(1, 1, "weekday")
+    grown = last_week + mean(1, 1) - mean(2, 2)
+    forecasts = {
+        "usual": (mean(HISTORY_WEEKS, 1) + F.coalesce(mean(HISTORY_WEEKS, 1, "weekday"), mean(HISTORY_WEEKS, 1))) / 2,
+        "repeated": last_week,
+        "grown": F.when(grown.isNotNull(), F.greatest(grown, F.lit(0.0))),
+    }
+    tried = days.select("*", *[value.alias(name) for name, value in forecasts.items()])
+    trials = weeks_before(TRIAL_WEEKS, 1)
+    choices = [
+        F.struct(
+            F.coalesce(F.avg(F.pow(F.col(name) - F.col("actual"), 2)).over(trials), F.lit(float("inf"))).alias("error"),
+            F.lit(i).alias("order"), F.coalesce(name, F.lit(0.0)).alias("expected"),
+        )
+        for i, name in enumerate(forecasts)
+    ]
+    return tried.withColumn("best", F.array_min(F.array(*choices))).filter("week >= 0").select(
+        "date", *series, "actual", "best.expected")
 
 
 def glass_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

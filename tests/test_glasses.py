@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -57,3 +58,24 @@ def test_forecast_with_hardly_any_history(spark):
     rows = glasses.build_demand_forecast(usage, date(2024, 1, 3), date(2024, 1, 3)).collect()
     assert len(rows) == 14 and {row.expected for row in rows if row.actual is not None} == {0.0}
     assert all(row.expected > 0 for row in rows if row.actual is None)
+
+
+def test_forecast_does_at_least_as_well_as_repeating_last_week(spark):
+    first, last = date(2024, 1, 1), date(2024, 3, 31)
+    draw = random.Random(5)
+    # Made-up use: the same every week, growing steadily, noisy, and weekly with noise.
+    shapes = {
+        "weekly": lambda day: [3, 9, 4, 4, 12, 30, 25][day % 7],
+        "growing": lambda day: 5 + 2 * day,
+        "noisy": lambda day: draw.randint(0, 40),
+        "both": lambda day: 10 * (day % 7) + draw.randint(0, 20),
+    }
+    length = (last - first).days + 1
+    use = {name: [shape(day) for day in range(length)] for name, shape in shapes.items()}
+    rows = [(first + timedelta(day), "b", name, count) for name, counts in use.items() for day, count in enumerate(counts)]
+    found = glasses.build_demand_forecast(spark.createDataFrame(rows, "date date, BarName string, GlassName string, glassCount long"), first, last).toPandas()
+    for name, counts in use.items():
+        known = found[(found["GlassName"] == name) & (found["date"] <= last)].sort_values("date")
+        repeated = sum((counts[-7 + i] - counts[-14 + i]) ** 2 for i in range(7)) / 7
+        assert ((known["expected"] - known["actual"]) ** 2).mean() <= repeated, name
+    assert found[found["GlassName"] == "growing"].sort_values("date")["expected"].tolist() == [5 + 2 * day for day in range(length - 7, length + 7)]
