@@ -15,16 +15,16 @@ their partition, and shifted by the sizes of the earlier partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.session import checkpoint_root
 
-# Leading hexadecimal digits by which sampled rows are counted: at most about a
-# million counts per group.
-LEADING_DIGITS = 5
+# Sorts after any hash written as text.
+LAST_TEXT = "\U0010ffff"
 # Chunks that one row stands for until rows are spread over the tasks.
 BLOCK_CHUNKS = 10_000
 
@@ -63,22 +63,36 @@ def top_n_per_group(
 
 
 def least_hashes_per_group(df: DataFrame, group: str, hash_col: str, tiebreak: str, n: int) -> DataFrame:
-    """The ``n`` rows of each group with the least ``hash_col`` (hexadecimal
-    text), ties by ``tiebreak``: a repeatable random sample.
+    """The ``n`` rows of each group with the least ``hash_col`` (text), ties by
+    ``tiebreak``: a repeatable random sample.
 
-    Rows are first counted by the leading digits of their hash. The counts
-    tell how far each group has to be read, so only about ``n`` rows of a
-    group are shuffled and sorted, however large it is. Rows whose group is
-    null are left out.
+    The rows are read once. Every task keeps the ``n`` least of each group it
+    sees, and these are merged in two steps, so no task gets more than ``n``
+    rows of a group from each of about the square root of all tasks. Rows whose
+    group or hash is null are left out.
     """
-    checkpoint_root(df.sparkSession)
-    rows = df.withColumn("_lead", F.substring(hash_col, 1, LEADING_DIGITS)).checkpoint()
-    counts = rows.groupBy(group, "_lead").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
-    needed = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).filter(F.col("_before") < n)
-    last = needed.groupBy(group).agg(F.max("_lead").alias("_last"))
-    near = rows.join(last, group).filter(F.col("_lead") <= F.col("_last")).drop("_lead", "_last")
-    return top_n_per_group(near, [group], [F.col(hash_col).asc(), F.col(tiebreak).asc()], n)
+    order = [hash_col, tiebreak]
+
+    def least_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, limits = [], {}
+        for batch in batches:
+            # Hashes above the n-th least found so far can't be in the sample.
+            batch = batch[batch[hash_col].to_numpy() <= batch[group].map(limits).fillna(LAST_TEXT).to_numpy()]
+            held.append(batch)
+            if sum(map(len, held)) > 2 * n * (len(limits) + 1):
+                held = [pd.concat(held).sort_values(order).groupby(group, sort=False).head(n)]
+                full = held[0].groupby(group)[hash_col].agg(["size", "max"])
+                limits = full.loc[full["size"] == n, "max"].to_dict()
+        if held:
+            yield pd.concat(held).sort_values(order).groupby(group, sort=False).head(n)
+
+    known = df.filter(F.col(group).isNotNull() & F.col(hash_col).isNotNull())
+    kept = known.mapInPandas(least_in_task, df.schema).withColumn("_task", F.spark_partition_id())
+    merged = kept.withColumn("_part", F.floor(F.sqrt("_task")))
+    first, second = [group, "_part"], [group]
+    for groups in (first, second):
+        merged = top_n_per_group(merged, groups, [F.col(hash_col).asc(), F.col(tiebreak).asc()], n)
+    return merged.drop("_task", "_part")
 
 
 def duplicate_rows(df: DataFrame, columns: Sequence[str], count_col: str = "copies") -> DataFrame:

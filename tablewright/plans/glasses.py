@@ -12,8 +12,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewright.operators.spelling import near_names
 from tablewright.plans.bars import (
     build_stock_by_name,
+    feed_lines,
     glass_usage_vs_stock,
     parsed_lines,
     read_feed,
@@ -137,7 +139,9 @@ def glass_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- spelling of glass names -------------------------------------------------------
 
-# Catalog glasses that a name is compared with at a time.
+# Typing errors that the index of names covers.
+NEAR_EDITS = 2
+# Catalog glasses that any other name is compared with at a time.
 BLOCK_GLASSES = 1_000
 
 
@@ -145,22 +149,26 @@ def build_glass_typos(inventory: DataFrame, lookups: DataFrame) -> DataFrame:
     """Inventory glass names that the catalog doesn't know, with the closest
     catalog glass by edit distance, ties to the first in binary order.
 
-    Only distinct names are compared, with blocks of distinct catalog glasses.
+    Names within NEAR_EDITS of a catalog glass are found by an index. Only what
+    is left is compared with all distinct catalog glasses, in blocks.
     """
     answered = lookups.filter(F.col("status") == 200)
     drinks = answered.select(F.explode(F.from_json("body", LOOKUP_BODY)["drinks"]).alias("drink"))
     glasses = drinks.select(F.lower("drink.strGlass").alias("glass")).filter("glass is not null").distinct()
     names = inventory.groupBy("glass_type").agg(F.countDistinct("bar").alias("bars"))
-    unknown = names.join(glasses, names["glass_type"] == glasses["glass"], "left_anti")
+    unknown = names.join(glasses, names["glass_type"] == glasses["glass"], "left_anti").withColumn("name", F.lower("glass_type"))
 
+    near = near_names(unknown.select("name"), glasses, NEAR_EDITS).groupBy("name").agg(
+        F.min(F.struct("distance", F.col("known").alias("closest"))).alias("nearest"))
+    far = unknown.join(near, "name", "left_anti")
     last_block = F.floor(F.coalesce(glasses.agg(F.count(F.lit(1))).scalar(), F.lit(0)) / BLOCK_GLASSES)
     blocks = glasses.withColumn("block", F.pmod(F.xxhash64("glass"), last_block + 1)).groupBy("block").agg(F.collect_list("glass").alias("glasses"))
-    spread = unknown.withColumn("last_block", last_block).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
-    name = F.lower("glass_type")
-    distances = F.transform("glasses", lambda glass: F.struct(F.levenshtein(name, glass).alias("distance"), glass.alias("closest")))
-    nearest = spread.join(blocks, "block", "left").withColumn("nearest", F.array_min(distances))
+    spread = far.withColumn("last_block", last_block).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
+    distances = F.transform("glasses", lambda glass: F.struct(F.levenshtein("name", glass).alias("distance"), glass.alias("closest")))
+    compared = spread.join(blocks, "block", "left").withColumn("nearest", F.array_min(distances)).select("glass_type", "bars", "nearest")
     return (
-        nearest.groupBy("glass_type")
+        unknown.join(near, "name").select("glass_type", "bars", "nearest").unionByName(compared)
+        .groupBy("glass_type")
         .agg(F.min("nearest").alias("nearest"), F.max("bars").alias("bars"))
         .select("glass_type", "nearest.closest", "nearest.distance", "bars")
     )
@@ -172,6 +180,26 @@ def inventory_glass_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_glass_typos(read_inventory(spark, data_dir), read_lookups(spark, data_dir))
 
 
+def build_drink_typos(lines: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Sold drink names that no catalog drink has exactly but one nearly has:
+    the closest catalog drink by edit distance ignoring case, ties to the first
+    in binary order, and the sales under the name."""
+    answered = lookups.filter(F.col("status") == 200)
+    catalog = answered.select(F.explode(F.from_json("body", LOOKUP_BODY)["drinks"]["strDrink"]).alias("closest")).distinct()
+    catalog = catalog.withColumn("known", F.lower("closest"))
+    sold = lines.groupBy("drink").agg(F.count(F.lit(1)).alias("sales"))
+    unknown = sold.join(catalog, sold["drink"] == catalog["closest"], "left_anti").withColumn("name", F.lower("drink"))
+    near = near_names(unknown.select("name"), catalog.select("known"), NEAR_EDITS).join(catalog, "known")
+    nearest = near.groupBy("name").agg(F.min(F.struct("distance", "closest")).alias("nearest"))
+    return unknown.join(nearest, "name").select("drink", "nearest.closest", "nearest.distance", "sales")
+
+
+def drink_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drink names in the sales feeds that are probably misspelt, so that their
+    sales can be counted under the right drink."""
+    return build_drink_typos(feed_lines(read_feed(spark, data_dir)), read_lookups(spark, data_dir))
+
+
 # -- sales without a stock count ---------------------------------------------------
 
 

@@ -63,3 +63,16 @@ names AS (
 SELECT glass_type, first(glass ORDER BY levenshtein(lower(glass_type), glass), glass) AS closest,
        CAST(min(levenshtein(lower(glass_type), glass)) AS INT) AS distance, bars
 FROM names LEFT JOIN catalog ON true GROUP BY glass_type, bars"""
+
+DRINK_NAME_TYPOS = "WITH " + _LINES + """,
+catalog AS (
+  SELECT DISTINCT unnest(from_json(json_extract(body, '$.drinks'), '[{"strDrink":"VARCHAR"}]')).strDrink AS closest
+  FROM drink_lookup WHERE status = 200
+),
+pairs AS (
+  SELECT s.drink, s.sales, c.closest, levenshtein(lower(s.drink), lower(c.closest)) AS distance
+  FROM (SELECT drink, count(*) AS sales FROM lines GROUP BY drink) s, catalog c
+  WHERE s.drink NOT IN (SELECT closest FROM catalog WHERE closest IS NOT NULL)
+)
+SELECT drink, closest, CAST(distance AS INTEGER) AS distance, sales FROM pairs WHERE distance <= 2
+QUALIFY row_number() OVER (PARTITION BY drink ORDER BY distance, closest) = 1"""

@@ -14,6 +14,7 @@ from tests.compare import assert_same
 CASES = [
     ("peak_glasses_in_use", glasses.peak_glasses_in_use, glasses_sql.PEAK_GLASSES_IN_USE),
     ("inventory_glass_typos", glasses.inventory_glass_typos, glasses_sql.INVENTORY_GLASS_TYPOS),
+    ("drink_name_typos", glasses.drink_name_typos, glasses_sql.DRINK_NAME_TYPOS),
     ("unstocked_glass_sales", glasses.unstocked_glass_sales, glasses_sql.UNSTOCKED_GLASS_SALES),
 ]
 

@@ -88,9 +88,8 @@ def test_rank_chunks_matches_brute_force_with_a_hot_value(spark):
     assert got == want
 
 
-def test_least_hashes_per_group_equal_a_sort(spark, monkeypatch):
+def test_least_hashes_per_group_equal_a_sort(spark):
     # Made-up rows: one group with most rows, one smaller than the sample, tied hashes.
-    monkeypatch.setattr(ranking, "LEADING_DIGITS", 2)
     rng = random.Random(3)
     rows = [(rng.choice([0, 0, 0, 0, 1]), i, f"{rng.randint(0, 4095):03x}") for i in range(5000)] + [(2, 5000 + i, "abc") for i in range(7)]
     df = spark.createDataFrame(rows + [(None, 9999, "000")], "g int, id long, hash string").repartition(6)
