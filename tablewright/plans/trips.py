@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.timestamps import format_duration, parse_wall_clock, seconds_between, weekday_monday0
 from tablewright.functions.values import encode_flag, strip_prefix
 from tablewright.operators.cleaning import complete_row, hour_band, within_box
+from tablewright.operators.frequent import frequent_values
 from tablewright.operators.profiling import (
     approx_quantiles,
     column_profile,
@@ -32,6 +33,7 @@ from tablewright.operators.profiling import (
 )
 from tablewright.operators.ranking import dedup_keep_last, first_rows, least_hashes_per_group, running_offsets
 from tablewright.session import new_work_dir
+from tablewright.sources.files import read_csv
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, read_table
 from tablewright.sources.warehouse import read_back, replace_table, table_location
@@ -307,6 +309,24 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = N
     return clean.select(*CLEAN_COLUMNS)
 
 
+# -- frequent values ---------------------------------------------------------
+
+# Share of all rows from which a value counts as frequent. It lies between the
+# 0.18 % that may be listed and the 0.2 % that must be, so small errors don't matter.
+FREQUENT_SHARE = 0.0019
+
+
+def trip_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that fill a noticeable share of a raw trip column, to find
+    placeholders such as coordinate 0."""
+    return frequent_values(read_table(spark, data_dir, "trips"), FREQUENT_SHARE)
+
+
+def csv_frequent_values(spark: SparkSession, path: str) -> DataFrame:
+    """The same for a headed CSV export of trips."""
+    return frequent_values(read_csv(spark, path, TRIPS), FREQUENT_SHARE)
+
+
 # -- speed audit -------------------------------------------------------------
 
 # Mean Earth radius in kilometres, and the fastest plausible city trip.
