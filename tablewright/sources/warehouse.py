@@ -38,12 +38,18 @@ def replace_table(
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, columns: Sequence[str], partition_by: Sequence[str] | None = None) -> None:
-    """Append rows to the table at ``path``, matching columns by name."""
-    writer = select_by_name(df, columns).write.mode("append")
+def append_table(
+    df: DataFrame, path: str, columns: Sequence[str], partition_by: Sequence[str] | None = None, part: str | None = None
+) -> None:
+    """Append rows to the table at ``path``, matching columns by name.
+
+    ``part`` names the rows' own folder, such as ``week=2025-01-06``. Appending
+    the same part again replaces it, so that a repeated step adds nothing twice.
+    """
+    writer = select_by_name(df, columns).write.mode("overwrite" if part else "append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{part}" if part else path)
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
