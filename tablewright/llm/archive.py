@@ -154,6 +154,27 @@ def read_archive(spark: SparkSession, path: str, id_col: str = "doc_id") -> Data
     return documents.select(F.nullif("id", F.lit(NULL_ID)).alias(id_col), "start", "n_tokens", "ids")
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int], id_col: str = "doc_id") -> DataFrame:
+    """``id_col`` and ``ids`` of the given documents of an archive. Only their own
+    frames are decompressed; a repeated id gives all its rows."""
+    dictionary_hash, dictionary = spark.read.parquet(f"{path}/dictionary").first()
+    wanted = F.array(*[F.lit(doc_id).cast("long") for doc_id in doc_ids]) if doc_ids else F.array().cast("array<long>")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").filter(F.arrays_overlap("doc_ids", wanted))
+    places = blocks.select("dictionary_hash", "data", F.inline(F.arrays_zip(
+        "doc_ids", F.col("offsets"), F.slice(F.concat("offsets", F.array(F.length("data").cast("long"))), 2, F.size("offsets")).alias("ends"))))
+    frames = places.filter(F.array_contains(wanted, F.col("doc_ids"))).select(
+        "dictionary_hash", F.col("doc_ids").alias("id"), F.substring("data", F.col("offsets").cast("int") + 1, (F.col("ends") - F.col("offsets")).cast("int")).alias("frame"))
+
+    def restore(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        for batch in batches:
+            if (batch["dictionary_hash"] != dictionary_hash).any():
+                raise ValueError(f"a block of {path} was written with another dictionary")
+            yield pd.DataFrame({"id": batch["id"], "ids": [deserialized(decompressor.decompress(frame)) for frame in batch["frame"]]})
+
+    return frames.mapInPandas(restore, "id long, ids binary").withColumnRenamed("id", id_col)
+
+
 def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token archive and report, from what is read
     back, where each document lies and a checksum of its ids."""

@@ -47,6 +47,9 @@ NOTICES = {
 }
 # One edit is allowed for so many letters of a notice.
 LETTERS_PER_EDIT = 12
+# Words that tell one licence from another. They must be spelt right, since a
+# letter or two turn one short name into the next.
+NAMING_WORDS = set("apache mit gnu lesser affero mozilla creative commons cc by nc sa nd 0 2".split())
 
 # Every ASCII byte that is no letter or digit separates words.
 _SEPARATORS = bytes(byte if chr(byte).isalnum() or byte > 127 else 32 for byte in range(256))
@@ -60,9 +63,14 @@ class Notice:
     whole: bool  # a notice of NOTICES, not only the name of a licence
     edits: int
     seeds: tuple[tuple[int, bytes], ...]  # where in the notice, and what
+    names: tuple[bytes, ...]  # its naming words, in order
     pattern: regex.Pattern
 
 
+def naming_words(words: bytes) -> tuple[bytes, ...]:
+    return tuple(word for word in words.split() if word.decode("utf-8", "replace") in NAMING_WORDS)
+
+
 @lru_cache(maxsize=1)
 def notices() -> list[Notice]:
     """All notices, and phrases long enough for an edit, with their seeds,
@@ -75,7 +83,7 @@ def notices() -> list[Notice]:
         cuts = [i * len(data) // (edits + 1) for i in range(edits + 2)]
         seeds = tuple((a, data[a:b]) for a, b in zip(cuts, cuts[1:]))
         pattern = regex.compile(b"(?<= )(?:" + regex.escape(data) + b"){e<=%d}(?= )" % edits, regex.BESTMATCH)
-        found.append(Notice(data, label, text in NOTICES, edits, seeds, pattern))
+        found.append(Notice(data, label, text in NOTICES, edits, seeds, naming_words(data), pattern))
     return found
 
 
@@ -107,7 +115,7 @@ def find_notices(words: bytes) -> list[tuple[str, int, int, int, float]]:
             if start < done:
                 continue
             match = notice.pattern.search(words, max(0, start - notice.edits - 1), start + size + notice.edits + 1)
-            if match:
+            if match and naming_words(match.group()) == notice.names:
                 edits = sum(match.fuzzy_counts)
                 spans.append((notice.whole, 1 - edits / size, match.end() - match.start(), match.start(), match.end(), edits, notice.label))
                 done = match.end()

@@ -16,10 +16,10 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.folds import held_out
+from tablewright.llm.folds import held_out, labelled_sample
 from tablewright.llm.words import hash_words
 from tablewright.sources.tables import read_table
 
@@ -141,9 +141,7 @@ def fit_quality(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from documents that ``labels`` (doc_id, quality) marks 0 or 1,
     at most LABELLED_PER_VALUE of each value, picked by a hash of the id."""
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).filter("quality in (0, 1) and doc_id is not null")
-    picked = known.filter(~held_out("doc_id")).dropDuplicates(["doc_id"]).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= LABELLED_PER_VALUE)
+    picked = labelled_sample(labels, LABELLED_PER_VALUE)
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import html
 import json
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +50,20 @@ HEADERS = {"header"}
 # Elements whose names tell about the page as a whole.
 PAGE = {"html", "body"}
 
+# Elements nested deeper count as part of the one around them, as in browsers.
+DEEPEST = 150
+
 TEXT = "#"
-# A slot is template text if it is the same on so many pages or more.
+# A line is template text if so many pages or more have the slot, and all have the
+# line in it. In articles it may be so large a part of the text at most: pages that
+# share more are near copies.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.25
 
 _markup = regex.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
-    r"<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    # A tag ends at the next "<" at the latest, so that broken ones are read once.
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>",
     regex.DOTALL | regex.IGNORECASE,
 )
 _names = regex.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.IGNORECASE)
@@ -78,6 +88,7 @@ def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str | None]
     open_tags: list[str] = []
     labels: list[str] = []
     parts: list[str] = []
+    too_deep: Counter[str] = Counter()
 
     def text() -> Iterator[tuple[tuple[str, ...], str | None]]:
         line = " ".join(html.unescape("".join(parts)).split())
@@ -95,12 +106,17 @@ def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str | None]
             continue
         yield from text()
         if match["end"]:
-            if tag in open_tags:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif tag in open_tags:
                 depth = len(open_tags) - open_tags[::-1].index(tag) - 1
                 del open_tags[depth:], labels[depth:]
             continue
         if open_tags and (open_tags[-1] == "p" or tag in ENDED_BY.get(open_tags[-1], ())):
             open_tags.pop(), labels.pop()
+        if len(open_tags) == DEEPEST:
+            too_deep[tag] += 1
+            continue
         open_tags.append(tag)
         labels.append(element_label(tag, match["attributes"]))
         yield tuple(labels), None
@@ -116,7 +132,7 @@ class Part:
     children: list[Part] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    text: str | None = None  # of a slot that was the same on all pages
+    texts: list[int] = field(default_factory=list)  # of a slot: what all pages have there
     pages: int = 1
 
     def expression(self) -> str:
@@ -127,14 +143,22 @@ class Part:
         return body + ("*" if self.optional and self.repeated else "?" if self.optional else "+" if self.repeated else "")
 
 
-def _merge(one: Part, other: Part) -> Part:
+def _common(one: list[int], other: list[int]) -> list[int]:
+    return sorted(set(one) & set(other))
+
+
+def _either(one: list[int], other: list[int]) -> list[int]:
+    return sorted(set(one) | set(other))
+
+
+def _merge(one: Part, other: Part, texts: Callable = _common) -> Part:
     """One part for two that have the same label."""
-    return Part(one.label, align(one.children, other.children), one.optional or other.optional, one.repeated or other.repeated, one.text if one.text == other.text else None, one.pages + other.pages)
+    return Part(one.label, align(one.children, other.children, texts), one.optional or other.optional, one.repeated or other.repeated, texts(one.texts, other.texts), one.pages + other.pages)
 
 
 def _again(one: Part, other: Part) -> Part:
     """One repeated part for two neighbours on the same page."""
-    found = _merge(one, other)
+    found = _merge(one, other, _either)
     found.repeated, found.pages = True, max(one.pages, other.pages)
     return found
 
@@ -159,40 +183,73 @@ def fold(parts: list[Part]) -> list[Part]:
 
 def _grouped(parts: list[Part], groups: list[Part]) -> list[Part]:
     """``parts`` with single occurrences of ``groups`` as groups."""
-    for group in groups:
-        labels, at = [child.label for child in group.children], 0
-        while at + len(labels) <= len(parts):
-            if [part.label for part in parts[at : at + len(labels)]] == labels:
-                parts = [*parts[:at], Part(group.label, parts[at : at + len(labels)]), *parts[at + len(labels) :]]
+    labels = {tuple(child.label for child in group.children): group.label for group in groups}
+    widths, found, at = sorted({len(group) for group in labels}, reverse=True), [], 0
+    while at < len(parts):
+        for width in widths:
+            own = parts[at : at + width]
+            label = labels.get(tuple(part.label for part in own))
+            if label:
+                found.append(Part(label, own))
+                at += width
+                break
+        else:
+            found.append(parts[at])
             at += 1
-    return parts
+    return found
+
 
+def common_places(one: list[str], other: list[str]) -> list[tuple[int, int]]:
+    """Places of equal labels in two sequences, rising in both.
 
-def align(one: list[Part], other: list[Part]) -> list[Part]:
-    """Merge two sequences along their longest common subsequence of labels.
-    What only one of them has becomes optional."""
+    The n-th occurrence of a label belongs to the n-th in the other sequence, and
+    the longest rising run of these pairs is kept, in nearly linear time.
+    """
+    places: dict[tuple[str, int], int] = {}
+    seen: Counter[str] = Counter()
+    for j, label in enumerate(other):
+        places[label, seen[label]] = j
+        seen[label] += 1
+    seen.clear()
+    pairs, tails, ends, before = [], [], [], []
+    for i, label in enumerate(one):
+        j = places.get((label, seen[label]))
+        seen[label] += 1
+        if j is None:
+            continue
+        length = bisect_left(tails, j)
+        before.append(ends[length - 1] if length else -1)
+        tails[length : length + 1], ends[length : length + 1] = [j], [len(pairs)]
+        pairs.append((i, j))
+    run, at = [], ends[-1] if ends else -1
+    while at >= 0:
+        run.append(pairs[at])
+        at = before[at]
+    return run[::-1]
+
+
+def align(one: list[Part], other: list[Part], texts: Callable = _common) -> list[Part]:
+    """Merge two sequences along labels that they have in common, in order.
+    What only one of them has becomes optional. ``texts`` merges the lines of
+    slots: those in common between pages, all within a page."""
     groups = {part.label: part for part in [*one, *other] if part.label.startswith("(")}
     if groups:
         one, other = _grouped(one, list(groups.values())), _grouped(other, list(groups.values()))
-    common = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
-    for i in range(len(one) - 1, -1, -1):
-        for j in range(len(other) - 1, -1, -1):
-            common[i][j] = common[i + 1][j + 1] + 1 if one[i].label == other[j].label else max(common[i + 1][j], common[i][j + 1])
     merged, i, j = [], 0, 0
-    while i < len(one) or j < len(other):
-        if i < len(one) and j < len(other) and one[i].label == other[j].label:
-            merged.append(_merge(one[i], other[j]))
-            i, j = i + 1, j + 1
-            continue
-        if j == len(other) or i < len(one) and common[i + 1][j] >= common[i][j + 1]:
-            part, i = one[i], i + 1
-        else:
-            part, j = other[j], j + 1
-        part.optional = True
-        merged.append(part)
+    for next_i, next_j in [*common_places([part.label for part in one], [part.label for part in other]), (len(one), len(other))]:
+        for part in [*one[i:next_i], *other[j:next_j]]:
+            part.optional = True
+            merged.append(part)
+        if next_i < len(one):
+            merged.append(_merge(one[next_i], other[next_j], texts))
+        i, j = next_i + 1, next_j + 1
     return fold(merged)
 
 
+def line_hash(path: str, line: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path}\n{line}".encode("utf-8", "replace")) >> 1
+
+
 def page_wrapper(page: str | None) -> list[Part]:
     """The wrapper of a single page: its elements with repetitions folded."""
     root = Part("")
@@ -204,7 +261,7 @@ def page_wrapper(page: str | None) -> list[Part]:
             stack[-2].children.append(stack[-1])
         else:
             del stack[len(labels) + 1 :]
-            stack[-1].children.append(Part(TEXT, text=line))
+            stack[-1].children.append(Part(TEXT, texts=[line_hash("/".join(labels), line)]))
 
     def folded(part: Part) -> Part:
         part.children = fold([folded(child) for child in part.children])
@@ -213,25 +270,34 @@ def page_wrapper(page: str | None) -> list[Part]:
     return folded(root).children
 
 
+def template_lines(wrapper: list[Part]) -> list[int]:
+    """Hashes of the lines that all pages of a host have in one slot."""
+    found, left = [], list(wrapper)
+    while left:
+        part = left.pop()
+        left += part.children
+        if part.pages >= TEMPLATE_PAGES:
+            found += part.texts
+    return found
+
+
 def article_paths(wrapper: list[Part]) -> list[list[str]]:
     """Paths of the text slots that can belong to the article, in four lists.
 
     First the slots in articles, then those elsewhere in the main part. Third
     the slots of articles in an element named like boilerplate: a layout around
-    the article, or a box of teasers. Last all slots outside of these that are
-    no template text. None are in menus, adverts and other boilerplate.
+    the article, or a box of teasers. Last all slots outside of these. None are
+    in menus, adverts and other boilerplate.
 
     Names never hide a whole page, its main part or an outermost article.
     """
-    slots: dict[str, tuple[int, bool]] = {}
+    slots: dict[str, int] = {}
 
     def walk(parts: list[Part], path: tuple[str, ...], inside: str, framed: bool, hidden: bool) -> None:
         for part in parts:
             if part.label == TEXT:
                 if not hidden:
-                    fixed = part.text is not None and part.pages >= TEMPLATE_PAGES
-                    before = slots.get("/".join(path), (3, True))
-                    slots["/".join(path)] = (3 if not inside else 2 if framed else int(inside == "main"), before[1] and fixed)
+                    slots["/".join(path)] = 3 if not inside else 2 if framed else int(inside == "main")
                 continue
             if part.label.startswith("("):
                 walk(part.children, path, inside, framed, hidden)
@@ -251,21 +317,30 @@ def article_paths(wrapper: list[Part]) -> list[list[str]]:
             walk(part.children, (*path, part.label), below, framed, hidden and not marks)
 
     walk(wrapper, (), "", False, False)
-    return [[path for path, (kind, fixed) in slots.items() if kind == number and not (kind == 3 and fixed)] for number in range(4)]
+    return [[path for path, kind in slots.items() if kind == number] for number in range(4)]
 
 
-def article_text(page: str | None, paths: list[list[str]]) -> str:
-    """The text of a page in those of the ``article_paths`` that it uses.
+def article_text(page: str | None, paths: list[list[str]], template: Iterable[int] = ()) -> str:
+    """The text of a page in those of the ``article_paths`` that it uses, without
+    the ``template_lines`` of its host.
 
     Articles in a frame count where the page has no other and they are longer
     than the rest of its main part; unmarked text where there is nothing else,
     or only a frame with less text.
     """
-    kind = {path: number for number, same in enumerate(paths) for path in same}
-    found = [(kind["/".join(labels)], line) for labels, line in page_blocks(page) if line is not None and "/".join(labels) in kind]
-    article, main, framed, other = (sum(len(line) for number, line in found if number == wanted) for wanted in range(4))
+    kind, template = {path: number for number, same in enumerate(paths) for path in same}, set(template)
+    found = []
+    for labels, line in page_blocks(page):
+        path = "/".join(labels) if line is not None else None
+        if path in kind:
+            found.append((kind[path], line, bool(template) and line_hash(path, line) in template))
+    found = [block for block in found if block[0] < 3 or not block[2]] or found
+    article, main, framed, other = (sum(len(line) for number, line, _ in found if number == wanted) for wanted in range(4))
     kept = (0, 1) if article or main > framed else (1, 2) if main or framed >= other else (3,)
-    return "\n".join(line for number, line in found if number in kept)
+    lines = [(line, fixed) for number, line, fixed in found if number in kept]
+    if sum(len(line) for line, fixed in lines if fixed) <= TEMPLATE_SHARE * sum(len(line) for line, _ in lines):
+        lines = [(line, fixed) for line, fixed in lines if not fixed]
+    return "\n".join(line for line, _ in lines)
 
 
 def _dump(wrapper: list[Part]) -> str:
@@ -287,25 +362,40 @@ def _partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     yield pd.DataFrame({"host": list(wrappers), "wrapper": list(map(_dump, wrappers.values()))}, dtype=object)
 
 
-def _host_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
-    """The wrapper of all pages of a host, and what to keep of them."""
+def _merged(rows: pd.DataFrame) -> list[Part]:
     first, *others = map(_load, sorted(rows["wrapper"]))
     for other in others:
         first = align(first, other)
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "expression": [" ".join(part.expression() for part in first)], "paths": [article_paths(first)]})
+    return first
+
+
+def _partial_host_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
+    """One wrapper for some of those that partitions found for a host."""
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [_dump(_merged(rows))]})
+
+
+def _host_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
+    """The wrapper of all pages of a host, and what to keep of them."""
+    found = _merged(rows)
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "expression": [" ".join(part.expression() for part in found)], "paths": [article_paths(found)], "template": [template_lines(found)]})
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [article_text(page, paths) for page, paths in zip(batch["html"], batch["paths"])]
+        texts = [article_text(*page) for page in zip(batch["html"], batch["paths"], batch["template"])]
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, expression, paths) for ``pages`` (host, html): the wrapper of
-    each host as a regular expression, and the ``article_paths``."""
-    partial = pages.mapInPandas(_partial_wrappers, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(_host_wrapper, "host string, expression string, paths array<array<string>>")
+    """(host, expression, paths, template) for ``pages`` (host, html): the wrapper
+    of each host as a regular expression, its ``article_paths`` and its
+    ``template_lines``.
+
+    A host's partial wrappers are merged in two steps, so that no task gets those
+    of all partitions."""
+    partial = pages.mapInPandas(_partial_wrappers, "host string, wrapper string").withColumn("part", F.floor(F.sqrt(F.spark_partition_id())))
+    partial = partial.groupBy("host", "part").applyInPandas(_partial_host_wrapper, "host string, wrapper string")
+    return partial.groupBy("host").applyInPandas(_host_wrapper, "host string, expression string, paths array<array<string>>, template array<long>")
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
@@ -318,7 +408,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     wrappers = staged(infer_wrappers(rows.select("host", "html")), "wrappers")
-    joined = rows.join(wrappers.select("host", "paths"), "host").select("page_id", "url", "html", "paths")
+    joined = rows.join(wrappers.drop("expression"), "host").select("page_id", "url", "html", "paths", "template")
     return joined.mapInPandas(_extract, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

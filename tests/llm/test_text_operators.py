@@ -6,14 +6,18 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import tempfile
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import archive, bpe, compression, language, licenses, packing, quality, wrappers
+from tablewright.llm.folds import held_out
 
 TEXTS = [None, "", "a", "  two   spaces\n\n and\tlines ", "It's <|endoftext|> ÀÉ œuvre 日本 😀 123", "word " * 5000, "same text", "same text"]
 
@@ -191,3 +195,69 @@ def test_layout_classes_do_not_hide_the_text(spark, body):
     # Made-up pages.
     text = "<p>A long enough text</p>"
     assert body_texts(spark, [body.format(text)])[0] == "A long enough text"
+
+
+def test_template_text_in_articles_goes(spark):
+    # Made-up pages: only by comparing them can the repeated lines be told from the articles.
+    line = "Read our guide to everything"
+    page = "<body><article><h1>Title {0}</h1><p>{1}</p><p>Text number {0}" + " and more of it {0}" * 9 + "</p></article></body>"
+    text = lambda i: f"Text number {i}" + f" and more of it {i}" * 9
+    assert body_texts(spark, [page.format(i, line) for i in range(9)]) == [f"Title {i}\n{text(i)}" for i in range(9)]
+    # One page alone can't show what is template, and copies of one page aren't template either.
+    assert body_texts(spark, [page.format(1, line)]) == [f"Title 1\n{line}\n{text(1)}"]
+    assert set(body_texts(spark, [page.format(1, line)] * 9)) == {f"Title 1\n{line}\n{text(1)}"}
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<div>" * 3_000 + "deep" + "</div>" * 3_000 + "<p>after", "deep\nafter"),
+    ("<p>" + "<a " * 100_000, None), ("<p>x<!" + "<!" * 100_000, "x"), ("<a \"x' " * 50_000, None),
+    ("".join(f"<div class={chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}>t{i}</div>" for i in range(8_000)), "\n".join(f"t{i}" for i in range(8_000))),
+], ids=["deep", "open tags", "declarations", "quotes", "many blocks"])
+def test_odd_pages_take_little_time(page, text):
+    started = time.monotonic()
+    found = wrappers.align(wrappers.page_wrapper(page), wrappers._load(wrappers._dump(wrappers.page_wrapper(page))))
+    got = wrappers.article_text(page, wrappers.article_paths(found))
+    assert text is None or got == text
+    assert time.monotonic() - started < 30
+
+
+def test_common_places_rise_in_both():
+    assert wrappers.common_places(list("abcad"), list("xbacda")) in ([(1, 1), (2, 3), (4, 4)], [(0, 2), (2, 3), (3, 5)], [(1, 1), (2, 3), (3, 5)], [(0, 2), (2, 3), (4, 4)])
+    assert wrappers.common_places([], ["a"]) == []
+
+
+def test_other_short_licence_names_are_not_mistaken():
+    for name in ("MPL", "MS", "MIR", "NIT", "BIT"):
+        assert licenses.scan(f"Released under the {name} license")[5] == ""
+    assert licenses.scan("Licensed under the Apache License, Version 1.1")[5] == "apache"
+    assert licenses.scan("licensed under CC BY ND")[5] == "cc-by,cc-by-nd"
+
+
+def test_misspelt_notices_are_found_as_by_a_full_search():
+    draw = random.Random(6)
+    for notice in licenses.notices() * 8:
+        letters = bytearray(notice.text)
+        for _ in range(draw.randint(0, notice.edits)):
+            at = draw.randrange(1, len(letters) - 1)
+            letters[at : at + draw.randint(0, 1)] = draw.choice([b"", b"x", b"e"])
+        words = b" some words before " + bytes(letters) + b" and after "
+        full = [found for other in licenses.notices() for found in other.pattern.finditer(words) if licenses.naming_words(found.group()) == other.names]
+        got = licenses.find_notices(words)
+        assert bool(got) == bool(full), words
+
+
+def test_learnt_limits_reject_bad_texts_and_keep_good_ones(spark, sf_mid):
+    docs, labels = [spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels")]
+    rows = compression.document_compression(spark, sf_mid).join(labels, "doc_id").filter(held_out("doc_id") & ~F.col("base_failed")).toPandas()
+    kept = rows.groupby("quality")["kept"].mean()
+    assert kept[1] > 0.97 and kept[0] < 0.6 and len(rows) > 50
+    assert compression.learn_limits(docs, labels.limit(0)).greatest(5_000, 3.0) == 3.0
+
+
+def test_single_documents_of_an_archive(spark, tmp_path):
+    docs = spark.createDataFrame([(i % 90, f"text {i} " * (i % 7)) for i in range(100)] + [(None, "x")], "doc_id long, text string")
+    path = str(tmp_path / "archive")
+    archive.write_archive(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    everything = sorted((row.doc_id, bytes(row.ids)) for row in archive.read_archive(spark, path).filter("doc_id in (3, 88)").collect())
+    assert sorted((row.doc_id, bytes(row.ids)) for row in archive.read_documents(spark, path, [3, 88, 4_000]).collect()) == everything and len(everything) == 3
+    assert archive.read_documents(spark, path, []).count() == 0
