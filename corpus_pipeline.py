@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.llm.compression import keep_compressible_documents
+from tablewright.llm.compression import keep_compressible_documents, learn_limits
 from tablewright.llm.minhash import drop_near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import keep_good_documents, learn_quality
@@ -26,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible."""
-    return keep_compressible_documents(docs)
+    return keep_compressible_documents(docs, learn_limits(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
