@@ -34,9 +34,13 @@ OVERLAP = 0.08
 # Share of partners at the wanted similarity that may meet in fewer than
 # MEETINGS trees.
 MISSED = 0.001
-MEETINGS = 2
+MEETINGS = 3
 # Leaves with more vectors are compared in blocks of about this many.
 BLOCK_VECTORS = 1_000
+# Unit vectors and directions are rounded to this fraction before they are
+# multiplied. Projections are then exact, and a vector has the same leaves
+# wherever they are worked out.
+GRID = 2**15
 
 
 @dataclass
@@ -52,7 +56,7 @@ class Tree:
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the leaves they fall into; a row may have several."""
-        projections = vectors @ self.directions
+        projections = np.rint(vectors * GRID) @ self.directions
         rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for level, (splits, margin) in enumerate(zip(self.splits, self.margins)):
             beyond = projections[rows, level] - splits[nodes % len(splits)]
@@ -64,8 +68,8 @@ class Tree:
 def grow_tree(sample: np.ndarray, levels: int, seed: int) -> Tree:
     """A tree of ``levels`` splits with split points at the sample's medians."""
     directions = np.random.default_rng(seed).standard_normal((sample.shape[1], levels))
-    tree = Tree(directions / np.linalg.norm(directions, axis=0))
-    projections = sample @ tree.directions
+    tree = Tree(np.rint(directions / np.linalg.norm(directions, axis=0) * GRID))
+    projections = np.rint(sample * GRID) @ tree.directions
     for level in range(levels):
         values = projections[:, level]
         nodes = Tree(tree.directions[:, :level], tree.splits, [0.0] * level).leaves(sample) if level else (np.arange(len(sample)), np.zeros(len(sample), np.int64))
@@ -101,35 +105,42 @@ def grow_forest(sample: np.ndarray, count: int, least_cosine: float) -> list[Tre
     return trees
 
 
-def _unit(vectors: list[np.ndarray]) -> np.ndarray:
-    rows = np.array(vectors, dtype=np.float64)
+def _unit(vectors: list[bytes], kind: str) -> np.ndarray:
+    """Stored vectors as unit vectors. The largest component is divided out first,
+    so that no square is too large or too small."""
+    rows = np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _leaf_rows(trees: list[Tree]):
-    """One row per vector and leaf, with the vector and all its leaves."""
+def forest_leaves(trees: list[Tree], unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their leaves in all ``trees``, in order of both."""
+    found = [tree.leaves(unit) for tree in trees]
+    rows = np.concatenate([rows for rows, _ in found])
+    leaves = np.concatenate([(np.int64(number) << 40) + nodes for number, (_, nodes) in enumerate(found)])
+    order = np.lexsort((leaves, rows))
+    return rows[order], leaves[order]
+
+
+def _leaf_rows(trees: list[Tree], kind: str):
+    """One row per vector and leaf, with the vector as it was given."""
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            unit = _unit([np.frombuffer(data, np.float64) for data in batch["vector"]])
-            found = [tree.leaves(unit) for tree in trees]
-            rows = np.concatenate([rows for rows, _ in found])
-            leaves = np.concatenate([(np.int64(number) << 40) + nodes for number, (_, nodes) in enumerate(found)])
-            order = np.lexsort((leaves, rows))
-            rows, leaves = rows[order], leaves[order]
-            own = np.split(leaves, np.flatnonzero(np.diff(rows)) + 1)
-            yield pd.DataFrame({"node": batch["node"].to_numpy()[rows], "copies": batch["copies"].to_numpy()[rows], "vector": batch["vector"].to_numpy()[rows], "leaf": leaves, "leaves": [own[row] for row in rows]})
+            if len(batch):
+                rows, leaves = forest_leaves(trees, _unit(list(batch["vector"]), kind))
+                yield batch.iloc[rows].assign(leaf=leaves)
 
     return assign
 
 
-def _compare(least_cosine: float):
-    """Links of each vector within one leaf, or between two blocks of it."""
+def _compare(trees: list[Tree], kind: str, least_cosine: float):
+    """Links of each vector within one leaf, or between two blocks of it. A link
+    is counted in the first leaf that its two vectors share; their other leaves
+    are worked out anew, which is cheaper than to store them."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        unit = _unit([np.frombuffer(data, np.float64) for data in rows["vector"]])
+        unit = _unit(list(rows["vector"]), kind)
         near = np.triu(unit @ unit.T >= least_cosine, 1)
         block = rows["block"].to_numpy()
         if rows["cell_a"].iloc[0] != rows["cell_b"].iloc[0]:
@@ -145,8 +156,13 @@ def _compare(least_cosine: float):
             np.minimum.at(root, right, lowest)
             if (root == before).all():
                 break
-        new = not_met_before(earlier_groups(list(rows["leaves"]), rows["leaf"].iloc[0]), left, right)
-        copies = rows["copies"].to_numpy()
+        copies, leaf = rows["copies"].to_numpy(), rows["leaf"].iloc[0]
+        linked, places = np.unique(np.concatenate([left, right]), return_inverse=True)
+        new = np.zeros(0, bool)
+        if len(linked):
+            owner, leaves = forest_leaves(trees[: (leaf >> 40) + 1], unit[linked])
+            own = np.split(leaves, np.flatnonzero(np.diff(owner)) + 1)
+            new = not_met_before(earlier_groups(own, leaf), *np.split(places, 2))
         links = np.bincount(left[new], copies[right[new]], len(rows)) + np.bincount(right[new], copies[left[new]], len(rows))
         found = root != nodes
         found |= links > 0
@@ -155,15 +171,19 @@ def _compare(least_cosine: float):
     return compare
 
 
-def _vector_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _vector_bytes(kind: str):
     """Vectors as bytes; null where one can't be compared."""
-    for batch in batches:
-        data = []
-        for values in batch["vector"]:
-            row = None if values is None else np.asarray(values, dtype=np.float64)
-            usable = row is not None and len(row) and np.isfinite(row).all() and row.any()
-            data.append((row + 0.0).tobytes() if usable else None)
-        yield pd.DataFrame({"id": batch["id"], "vector": data})
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data = []
+            for values in batch["vector"]:
+                row = None if values is None else np.asarray(values, dtype=kind)
+                usable = row is not None and len(row) and np.isfinite(row).all() and row.any()
+                data.append((row + row.dtype.type(0)).tobytes() if usable else None)
+            yield pd.DataFrame({"id": batch["id"], "vector": data})
+
+    return convert
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -180,8 +200,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col
     Equal vectors are collapsed before the search. A leaf that holds very many
     similar vectors is compared in pairs of blocks, each in its own task.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    known = staged(rows.mapInPandas(_vector_bytes, "id long, vector binary"), "vectors").withColumn("key", F.sha2("vector", 256))
+    kind = "<f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "<f8"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>" if kind == "<f4" else "array<double>").alias("vector"))
+    known = staged(rows.mapInPandas(_vector_bytes(kind), "id long, vector binary"), "vectors").withColumn("key", F.sha2("vector", 256))
     # Nodes are numbered by content, so that repeated ids can't mix up vectors.
     classes = staged(
         known.filter("vector is not null").groupBy("key", "vector").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).withColumn("node", F.xxhash64("vector")),
@@ -191,7 +212,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col
     for size, count in classes.groupBy(F.length("vector")).count().collect():
         same = classes.filter(F.length("vector") == size)
         sample = [row[0] for row in same.orderBy("key").select("vector").limit(SAMPLE_VECTORS).collect()]
-        found = _forest_links(same, grow_forest(_unit([np.frombuffer(data) for data in sample]), count, least_cosine), least_cosine)
+        found = _forest_links(same, grow_forest(_unit(sample, kind), count, least_cosine), kind, least_cosine)
         links = found if links is None else links.union(found)
     if links is None:
         return known.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
@@ -213,14 +234,14 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col
     )
 
 
-def _forest_links(classes: DataFrame, trees: list[Tree], least_cosine: float) -> DataFrame:
+def _forest_links(classes: DataFrame, trees: list[Tree], kind: str, least_cosine: float) -> DataFrame:
     """(node, root, links) of every leaf in which a vector found others."""
     spread = staged(
-        classes.select("node", "copies", "vector").mapInPandas(_leaf_rows(trees), "node long, copies long, vector binary, leaf long, leaves array<long>"),
+        classes.select("node", "copies", "vector").mapInPandas(_leaf_rows(trees, kind), "node long, copies long, vector binary, leaf long"),
         "leaves",
     )
     cells = in_cells(spread, "leaf", "node", BLOCK_VECTORS)
-    return cells.groupBy("leaf", *CELL).applyInPandas(_compare(least_cosine), "node long, root long, links long")
+    return cells.groupBy("leaf", *CELL).applyInPandas(_compare(trees, kind, least_cosine), "node long, root long, links long")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,9 +239,15 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
 
 def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest
-    id, with all columns. Rows without an id stay."""
-    dropped = near_duplicates(docs, similarity).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    id, with all columns. Of rows alike in id and text one stays. Rows without an
+    id stay."""
+    found = staged(near_duplicates(docs, similarity).select(F.col("doc_id").alias("found_id"), "kept").filter("found_id is not null"), "duplicates")
+    dropped = found.filter("not kept").select("found_id").distinct()
+    repeated = found.filter("kept").groupBy("found_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("found_id")
+    same = F.col("doc_id") == F.col("found_id")
+    # Only the rows of repeated ids are compared by their text.
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(dropped.union(repeated), same, "left_anti").unionByName(once)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from tablewright.llm import forest
+from tablewright.llm import forest, minhash
 from tablewright.llm.minhash import near_duplicates, shingle_set
 
 
@@ -73,3 +73,33 @@ def test_vectors(spark, monkeypatch):
     same = sum(row.component_id == root for row, root in zip(got, smallest_reachable(linked)))
     assert same >= 0.99 * len(vectors)
     assert [(row.n_links, row.component_id, row.kept) for row in got[400:]] == [(0, i, True) for i in range(400, 404)]
+
+
+def test_vectors_of_any_size_link(spark):
+    rows = [(1, [1e200, 0.0]), (2, [1e200, 1e199]), (3, [1e-200, 0.0]), (4, [0.0, 1e-300]), (5, [-1e200, 0.0])]
+    got = forest.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in got} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}
+
+
+def test_links_in_a_deep_forest_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF_VECTORS", 40)
+    draw = np.random.default_rng(12)
+    centres = draw.standard_normal((1_500, 24))
+    # Partners at cosines from about 0.85 to 0.99, and one crowded place.
+    partners = centres[:700] + draw.standard_normal((700, 24)) * draw.uniform(0.1, 0.6, (700, 1))
+    crowd = centres[0] + draw.standard_normal((150, 24)) * 0.25
+    vectors = np.concatenate([centres, partners, crowd]).astype(np.float32)
+    got = forest.near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")).toPandas().sort_values("vec_id")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    exact = near.sum(axis=1) - 1
+    assert exact.sum() > 5_000 and (got["n_links"].to_numpy() <= exact).all()
+    assert got["n_links"].sum() >= 0.998 * exact.sum()
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"other{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, other), (4, text + " more"), (None, other), (5, None), (5, None)], "doc_id long, text string")
+    kept = minhash.drop_near_duplicates(docs, (80, 100)).collect()
+    assert sorted((row.doc_id or 0, row.text == text) for row in kept) == [(0, False), (1, True), (3, False), (5, False)]
