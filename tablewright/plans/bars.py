@@ -36,6 +36,7 @@ from tablewright.operators.lookup import (
     letter_listing,
     terms_to_fetch,
 )
+from tablewright.operators.profiling import group_max
 from tablewright.operators.quality import key_violation_summary, orphans
 from tablewright.operators.ranking import sequential_ids, top_n_per_group, with_previous
 from tablewright.session import new_work_dir, work_dir_for
@@ -516,6 +517,13 @@ def drink_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_drink_sales_counts(read_feed(spark, data_dir))
 
 
+def drink_last_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drink's latest sale and highest price at any bar, to find drinks that
+    have stopped selling."""
+    lines = parsed_lines(read_feed(spark, data_dir)).select("drink", F.col("sale_time").alias("last_sold"), F.col("price").alias("highest_price"))
+    return group_max(lines, "drink")
+
+
 def drink_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """First, lowest and highest price and priced lines per bar and drink."""
     lines = feed_lines(read_feed(spark, data_dir)).filter(F.col("known_price").isNotNull())

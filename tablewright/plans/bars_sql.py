@@ -228,3 +228,6 @@ SELECT bar, CAST(date_trunc('week', sale_time) AS DATE) AS week_start, count(*)
        CAST(count_if(date_diff('microsecond', sale_time, received_at) > 86400000000) AS BIGINT) AS late_lines,
        CAST(count_if(date_diff('microsecond', sale_time, received_at) > 86400000000) AS DOUBLE) / count(*) AS late_share
 FROM parsed WHERE sale_time IS NOT NULL GROUP BY ALL"""
+
+DRINK_LAST_SOLD = "WITH " + _LINES + """
+SELECT drink, max(sale_time) AS last_sold, max(price) AS highest_price FROM parsed WHERE sale_time IS NOT NULL GROUP BY drink"""

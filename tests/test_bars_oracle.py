@@ -34,6 +34,7 @@ CASES = [
     ("glass_restock_plan", bars.glass_restock_plan, bars_sql.GLASS_RESTOCK_PLAN),
     ("drink_price_changes", bars.drink_price_changes, bars_sql.DRINK_PRICE_CHANGES),
     ("bar_hourly_revenue", bars.bar_hourly_revenue, bars_sql.BAR_HOURLY_REVENUE),
+    ("drink_last_sold", bars.drink_last_sold, bars_sql.DRINK_LAST_SOLD),
     ("late_line_share", bars.late_line_share, bars_sql.LATE_LINE_SHARE),
 ]
 
