@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.staging import staged
+
 CELL = ["cell_a", "cell_b"]
 # Pairs examined at a time.
 PAIRS = 200_000
@@ -18,7 +20,8 @@ PAIRS = 200_000
 def in_cells(rows: DataFrame, group: str, row_id: str, block_rows: int) -> DataFrame:
     """``rows`` once for every cell they are compared in, with ``block``,
     ``cell_a`` and ``cell_b``. Blocks have about ``block_rows`` rows."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    # Written first, so that Spark may split a large group when it joins.
+    sizes = staged(rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks")), "group-sizes")
     placed = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(row_id, group), F.col("blocks")).cast("int"))
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "*", F.least("block", "other").alias("cell_a"), F.greatest("block", "other").alias("cell_b")

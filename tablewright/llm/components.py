@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.staging import staged
 
 
+# Pieces that the links of one node are spread over: it may have a third of all.
+PIECES = 256
+
+
 def _toward_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Hang the neighbours of each node on the smallest node among them.
 
@@ -16,14 +20,17 @@ def _toward_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     keeps every component together and flattens it into a star.
     """
     if larger_only:
-        both = links.union(links.select(F.col("b"), F.col("a")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        moved = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        ends = links.union(links.select(F.col("b"), F.col("a")))
     else:
-        down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        smallest = down.groupBy("a").agg(F.min("b").alias("root"))
-        moved = down.join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        moved = moved.union(smallest.select("a", F.col("root").alias("b")))
+        ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    ends = ends.withColumn("piece", F.pmod(F.xxhash64("b"), F.lit(PIECES)))
+    in_pieces = ends.groupBy("a", "piece").agg(F.min("b").alias("least"))
+    smallest = F.min("least").over(Window.partitionBy("a"))  # at most PIECES rows a node
+    roots = in_pieces.select("a", "piece", F.least(smallest, F.col("a")).alias("root"))
+    passed_on = ends.filter("b > a") if larger_only else ends
+    moved = passed_on.join(roots, ["a", "piece"]).select(F.col("b").alias("a"), F.col("root").alias("b"))
+    if not larger_only:
+        moved = moved.union(roots.select("a", F.col("root").alias("b")))
     return moved.filter("a != b").distinct()
 
 

@@ -36,6 +36,8 @@ COORDINATES = BANDS * BAND_ROWS
 SKETCH_MARGIN = 0.15
 # Documents of a bucket that are compared pairwise in one task, or twice as many.
 BLOCK_DOCUMENTS = 400
+# Partners of a central document that are compared with it in one task.
+PARTNERS = 100
 
 _random = np.random.default_rng(20250106)
 _WORD_FACTORS = _random.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,7 +100,7 @@ def _similar_marks(least: float):
         for batch in batches:
             if len(batch):
                 left, right = (np.frombuffer(b"".join(batch[side]), np.uint8).reshape(len(batch), -1) for side in ("marks_a", "marks_b"))
-                yield batch.loc[(left == right).mean(axis=1) >= least, ["a", "b"]]
+                yield batch.loc[(left == right).mean(axis=1) >= least, ["a", "b", "piece"]]
 
     return keep
 
@@ -156,18 +158,24 @@ def _settle(numerator: int, denominator: int):
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """The pairs (a, b) that a comparison of the whole texts confirms."""
+    """The pairs (a, b) that a comparison of the whole texts confirms. The
+    partners b of one a are compared in several tasks, by their ``piece``."""
     numerator, denominator = similarity
     marks = sketches.select("id", "marks")
-    near = (
-        pairs.join(marks.toDF("a", "marks_a"), "a")
-        .join(marks.toDF("b", "marks_b"), "b")
-        .mapInPandas(_similar_marks(numerator / denominator - SKETCH_MARGIN), "a long, b long")
+
+    def of_central(pairs: DataFrame, values: DataFrame) -> DataFrame:
+        return pairs.select("a", "piece").distinct().join(values, "a")
+
+    pairs = staged(pairs, "pairs")
+    near = staged(
+        pairs.join(marks.toDF("b", "marks_b"), "b")
+        .join(of_central(pairs, marks.toDF("a", "marks_a")), ["a", "piece"])
+        .mapInPandas(_similar_marks(numerator / denominator - SKETCH_MARGIN), "a long, b long, piece long"),
+        "candidates",
     )
     return staged(
-        staged(near, "candidates")
-        .join(texts.toDF("b", "text_b"), "b")
-        .join(texts.toDF("a", "text_a"), "a")
+        near.join(texts.toDF("b", "text_b"), "b")
+        .join(of_central(near, texts.toDF("a", "text_a")), ["a", "piece"])
         .select("a", "b", "text_a", "text_b")
         .mapInPandas(_confirmed(numerator, denominator), "a long, b long"),
         "links",
@@ -203,18 +211,27 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
         "sets",
     )
     in_bands = firsts.select("id", F.explode("bands").alias("bucket"))
-    shared = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    # Tables with a row per bucket are written before they are joined, so that
+    # Spark may split a bucket with very many documents.
+    shared = staged(in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "bucket-sizes")
     members = staged(in_bands.join(shared, "bucket"), "buckets")
     central = members.groupBy("id").agg(F.sum("size").alias("ties"))
-    leaders = members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("ties", (-F.col("id")).alias("id"))).alias("top"))
-    pairs = members.join(leaders, "bucket").select((-F.col("top.id")).alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
+    leaders = staged(members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("ties", (-F.col("id")).alias("id"))).alias("top")), "leaders")
+    # A document with as many partners in every band has ``ties`` of BANDS times that.
+    pieces = F.floor(F.col("top.ties") / F.lit(BANDS * PARTNERS)) + 1
+    pairs = (
+        members.join(leaders, "bucket")
+        .select((-F.col("top.id")).alias("a"), F.col("id").alias("b"), F.pmod(F.xxhash64("id"), pieces).alias("piece"))
+        .filter("a != b")
+        .distinct()
+    )
     sources = firsts.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("set"), F.col("first_id").alias("id"), "content")
     texts = staged(rows.join(sources, ["id", "content"]).select(F.col("set").alias("id"), "text").dropDuplicates(["id"]), "texts")
     stars = _links(pairs, firsts, texts, similarity)
     groups = connected_components(stars)
 
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
-    apart = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    apart = staged(placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high"), "open-buckets")
     open_rows = placed.join(apart.select("bucket"), "bucket")
     own_buckets = open_rows.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))  # at most one per band
     detailed = own_buckets.join(firsts.select("id", "marks"), "id").join(texts, "id")

@@ -6,6 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from tablewright.llm import forest, minhash
+from tablewright.llm.components import connected_components
 from tablewright.llm.minhash import near_duplicates, shingle_set
 
 
@@ -37,6 +38,35 @@ def test_documents(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_crowded_bucket_is_compared_in_pieces_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 15)
+    monkeypatch.setattr(minhash, "PARTNERS", 4)
+    rng = np.random.default_rng(8)
+    base = [f"w{n}" for n in range(200)]
+    texts = []
+    for _ in range(90):  # around the limit, so that many share buckets without a link
+        words = list(base)
+        for place in rng.integers(0, 200, rng.integers(1, 6)):
+            words[place] = f"new{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    sets = [set(shingle_set(text).tolist()) for text in texts]
+    linked = np.array([[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets])
+    roots = smallest_reachable(linked)
+    assert 1 < len(set(roots)) < 90
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.component_id for row in got] == roots
+
+
+def test_components_of_random_links(spark):
+    rng = np.random.default_rng(2)
+    links = rng.integers(0, 300, (220, 2)).tolist() + [[7, n] for n in range(300, 900)] + [[n, n + 1] for n in range(900, 930)]
+    linked = np.zeros((931, 931), bool)
+    for a, b in links:
+        linked[a, b] = linked[b, a] = True
+    found = {row.node: row.component for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {node: root for node, root in enumerate(smallest_reachable(linked)) if (linked[node] & (np.arange(931) != node)).any()}
+
+
 def test_texts_that_share_an_id_are_all_compared(spark):
     one, two = ([f"{start}{n}" for n in range(150)] for start in "vw")
     copy = lambda words: " ".join([*words[:-1], "changed"])
