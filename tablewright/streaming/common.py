@@ -10,6 +10,7 @@ bucket, from rows that were completely written elsewhere before.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.session import work_dir_for
 from tablewright.sources.warehouse import read_back, read_if_present, replace_table, stored
 
-# Parts of a keyed table. A batch rewrites the parts that its keys fall into,
-# one task each, so larger tables want more.
+# Buckets of a new keyed table. A batch rewrites the buckets that its keys fall
+# into, so their number grows with the table.
 KEY_BUCKETS = 32
+# Mean rows of a bucket beyond which the table gets at least twice as many.
+BUCKET_ROWS = 200_000
 
 
 def stream_files(
@@ -55,6 +58,22 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
 
+def _bucket_count(spark: SparkSession, table_dir: str) -> int | None:
+    """How many buckets the table has. Each growth adds a row to this record."""
+    known = read_if_present(spark, f"{table_dir.rstrip('/')}_merge/sizes", "buckets int")
+    return known and known.agg(F.max("buckets")).first()[0]
+
+
+def _bucket_folder(table_dir: str, buckets: int) -> str:
+    return f"{table_dir.rstrip('/')}/buckets={buckets}"
+
+
+def read_merged(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table that ``merge_batch`` keeps at ``table_dir``, or None while it is empty."""
+    buckets = _bucket_count(spark, table_dir)
+    return buckets and read_if_present(spark, _bucket_folder(table_dir, buckets), schema)
+
+
 def merge_batch(
     batch: DataFrame,
     batch_id: int,
@@ -70,20 +89,41 @@ def merge_batch(
     was given. The merged rows are written to a folder of their own first and
     then replace the old ones. If that is interrupted, the replayed batch
     replaces them again from there.
+
+    The table starts with ``buckets`` buckets. When those touched are too full,
+    the whole table moves to a folder with more of them, which readers use once
+    it is complete.
     """
     spark, work = batch.sparkSession, f"{table_dir.rstrip('/')}_merge"
-    ready = read_if_present(spark, f"{work}/ready", "batch_id long")
-    if ready is None or ready.filter(F.col("batch_id") == batch_id).isEmpty():
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        fresh = stored(pick(batch).withColumn("bucket", bucket), f"{work}/batch")
+    before = _bucket_count(spark, table_dir)
+    ready = read_if_present(spark, f"{work}/ready", "batch_id long, buckets int")
+    done = ready and ready.filter(F.col("batch_id") == batch_id).first()
+    if done:
+        buckets = done.buckets
+    else:
+        buckets = before or buckets
+
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+        fresh = stored(in_buckets(pick(batch)), f"{work}/batch")
         touched = [row.bucket for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets``
-        current = read_if_present(spark, table_dir, fresh.schema)
-        if current is not None:
-            fresh = fresh.unionByName(current.filter(F.col("bucket").isin(touched)))
-        replace_table(pick(fresh.drop("bucket")).withColumn("bucket", bucket), f"{work}/merged")
-        replace_table(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{work}/ready")
+        current = read_merged(spark, table_dir, fresh.schema)
+        old = None if current is None else current.filter(F.col("bucket").isin(touched))
+        merged = stored(in_buckets(pick((fresh if old is None else fresh.unionByName(old)).drop("bucket"))), f"{work}/merged")
+        fullness = merged.count() / (BUCKET_ROWS * max(1, len(touched)))
+        if fullness > 1:
+            buckets *= 2 ** math.ceil(math.log2(2 * fullness))
+            whole = fresh if current is None else fresh.unionByName(current)
+            replace_table(in_buckets(pick(whole.drop("bucket"))), f"{work}/merged")
+        replace_table(spark.createDataFrame([(batch_id, buckets)], "batch_id long, buckets int"), f"{work}/ready")
     merged = read_back(spark, f"{work}/merged").repartition("bucket")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
+    folder = _bucket_folder(table_dir, buckets)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
+    if buckets != before:
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("append").parquet(f"{work}/sizes")
+        if before:  # nobody reads the smaller table from now on
+            replace_table(merged.limit(0), _bucket_folder(table_dir, before))
 
 
 def start(

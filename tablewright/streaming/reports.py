@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.credit import parse_reports
 from tablewright.sources.schemas import CREDIT_REPORTS
-from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, merge_batch, run_to_end, start, stream_files, table_files
+from tablewright.streaming.common import job_folder, merge_batch, read_merged, run_to_end, start, stream_files, table_files
 
 LATEST_COLUMNS = ("account_id", "file_path", "pulled_at", "score", "active_bank_accounts", "outstanding_balance")
 _LONG_MAX = (1 << 63) - 1
@@ -56,7 +55,7 @@ def start_latest_report_upsert(
 
 def read_latest_reports(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current latest-report table: one row per account key."""
-    table = read_if_present(spark, table_dir)
+    table = read_merged(spark, table_dir)
     if table is None:
         return spark.createDataFrame(
             [], "account_id bigint, file_path string, pulled_at timestamp_ntz, score bigint, "

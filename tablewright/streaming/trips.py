@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.plans.trips import CLEAN_COLUMNS, DEDUP_KEY, TRIP_COLUMNS, apply_rules, complete_trips
 from tablewright.sources.schemas import TRIPS
 from tablewright.sources.tables import INPUT_FILE, INPUT_ROW, with_input_position
-from tablewright.sources.warehouse import read_if_present
-from tablewright.streaming.common import job_folder, merge_batch, run_to_end, start, stream_files, table_files
+from tablewright.streaming.common import job_folder, merge_batch, read_merged, run_to_end, start, stream_files, table_files
 
 _PAYLOAD = [c for c in TRIP_COLUMNS if c not in DEDUP_KEY]
 
@@ -49,7 +48,7 @@ def start_trip_stream_cleaning(
 
 def read_clean_trips(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean trip table as of the batches written so far."""
-    table = read_if_present(spark, table_dir)
+    table = read_merged(spark, table_dir)
     if table is None:
         empty = spark.createDataFrame([], TRIPS)
         return apply_rules(empty.select("*", F.lit("").alias(INPUT_FILE), F.lit(0).cast("long").alias(INPUT_ROW))

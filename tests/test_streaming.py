@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from tablewright.plans import bars, credit, trips
 from tablewright.sources.schemas import BAR_TRANSACTIONS, CREDIT_REPORTS, TRIPS
 from tablewright.sources.tables import with_input_position
+from tablewright.streaming import common
 from tablewright.streaming import reports as report_stream
 from tablewright.streaming import sales as sales_stream
 from tablewright.streaming import trips as trip_stream
-from tablewright.streaming.common import merge_batch
+from tablewright.streaming.common import merge_batch, read_merged
 from tests.compare import rows_of
 
 
@@ -62,22 +64,49 @@ def test_latest_report_upsert_survives_restart_and_repeats(spark, sf_mid, scratc
     same_rows(report_stream.read_latest_reports(spark, out), batch.select(*report_stream.LATEST_COLUMNS))
 
 
-def test_merged_table_has_one_row_per_key_and_survives_a_replay(spark, scratch):
-    def largest(df):
-        return df.groupBy("key").agg(F.max("value").alias("value"))
+def largest(df):
+    return df.groupBy("key").agg(F.max("value").alias("value"))
+
 
-    def merge(rows, batch_id):
-        merge_batch(spark.createDataFrame(rows, "key long, value long"), batch_id, f"{scratch}/table", ["key"], largest, buckets=3)
-        return {row.key: row.value for row in spark.read.parquet(f"{scratch}/table").collect()}
+def merged(spark, folder, rows, batch_id):
+    merge_batch(spark.createDataFrame(rows, "key long, value long"), batch_id, folder, ["key"], largest, buckets=3)
+    found = read_merged(spark, folder).collect()
+    assert len(found) == len({row.key for row in found})
+    return {row.key: row.value for row in found}
 
-    assert merge([(key, 1) for key in range(20)], 0) == dict.fromkeys(range(20), 1)
+
+def test_merged_table_has_one_row_per_key_and_survives_a_replay(spark, scratch):
+    table = f"{scratch}/table"
+    assert merged(spark, table, [(key, 1) for key in range(20)], 0) == dict.fromkeys(range(20), 1)
     expected = dict.fromkeys(range(20), 1) | {3: 5, 20: 2}
-    assert merge([(3, 5), (3, 4), (20, 2), (4, 0)], 1) == expected
+    again = [(3, 5), (3, 4), (20, 2), (4, 0)]
+    assert merged(spark, table, again, 1) == expected
     # A batch that stops half-way may leave a part without its rows; its replay brings them back.
-    part = spark.read.parquet(f"{scratch}/table").filter("key = 3").first().bucket
-    spark.createDataFrame([], "key long, value long").write.mode("overwrite").parquet(f"{scratch}/table/bucket={part}")
-    assert merge([(3, 5), (3, 4), (20, 2), (4, 0)], 1) == expected
-    assert merge([], 2) == expected and spark.read.parquet(f"{scratch}/table").count() == 21
+    part = read_merged(spark, table).filter("key = 3").first().bucket
+    spark.createDataFrame([], "key long, value long").write.mode("overwrite").parquet(f"{table}/buckets=3/bucket={part}")
+    assert merged(spark, table, again, 1) == expected
+    assert merged(spark, table, [], 2) == expected
+
+
+def test_a_small_batch_rewrites_a_small_part_of_a_large_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "BUCKET_ROWS", 20)
+    table = f"{scratch}/table"
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(table).rglob("*.parquet")}
+
+    expected = dict.fromkeys(range(50), 1)
+    assert merged(spark, table, list(expected.items()), 0) == expected
+    more = dict.fromkeys(range(40, 700), 2)
+    expected |= more
+    assert merged(spark, table, list(more.items()), 1) == expected
+    # The table has grown. A replay of the batch that made it grow changes nothing.
+    assert merged(spark, table, list(more.items()), 1) == expected
+    before = files()
+    assert len(before) > 50
+    assert merged(spark, table, [(5, 9)], 2) == expected | {5: 9}
+    after = files()
+    assert len(after.items() - before.items()) == 1 and len(before.items() - after.items()) == 1
 
 
 def test_sales_load_and_usage_match_batch(spark, sf_mid, scratch):
