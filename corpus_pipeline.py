@@ -15,7 +15,7 @@ from tablewright.llm.compression import keep_compressible_documents, learn_limit
 from tablewright.llm.minhash import drop_near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import keep_good_documents, learn_quality
-from tablewright.llm.staging import staged
+from tablewright.llm.staging import intermediate_tables, staged
 from tablewright.sources.tables import read_table
 
 
@@ -48,8 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``, each written and reread."""
+    """All stages over the documents of ``sf_dir``, each written and reread.
+
+    What each stage kept stays in storage; the tables it worked with are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        with intermediate_tables(spark):
+            docs = staged(stage(spark, docs, sf_dir), name, keep=True)
     return docs
