@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tablewright.llm import archive, bpe, compression, forest, language, licenses, minhash, packing, quality, wrappers
+from tablewright.session import checkpoint_root
 
 PROSE = "The quick brown fox jumps over {} lazy dogs while many other animals watch from the hill and wonder about it. "
 LONG = "".join(PROSE.format(i) for i in range(12))
@@ -67,4 +68,9 @@ def test_pipeline_stages_keep_the_columns(spark, tables):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, root)
         assert kept.columns == docs.columns and len(kept.collect()) <= docs.count()
-    assert corpus_pipeline.run(spark, root).columns[0] == "doc_id"
+    shared = checkpoint_root(spark)
+    before = set(os.listdir(shared))
+    packed = corpus_pipeline.run(spark, root)
+    assert packed.columns[0] == "doc_id" and packed.count() == len(packed.collect())
+    # Of all tables written on the way, those that the stages kept are left.
+    assert sorted(name.rsplit("-", 1)[0] for name in set(os.listdir(shared)) - before) == sorted(name for name, _ in corpus_pipeline.STAGES)
