@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -89,3 +90,18 @@ def test_credit_job_reads_json_files_and_writes_four_csv_reports(spark):
         lines = [r.value for r in spark.read.text(f"{root}/out/enriched_bank_data").collect()]
         assert '3,RETIRED,"",,' in lines and "2,EMPLOYED,,," in lines  # empty text is not null
     assert {r.uuid for r in credit.accounts_from_files(spark, f"{root}/accounts").collect()} == {"doc1", "doc2", "doc3"}
+
+
+def test_credit_job_opens_account_files_once(spark, tmp_path):
+    # Made-up account and report; the report is compressed.
+    (tmp_path / "accounts").mkdir()
+    (tmp_path / "reports").mkdir()
+    account = tmp_path / "accounts" / "a.json"
+    account.write_text('{"accountId": 5, "account": {"user": {"id": 5, "employmentStatus": "RETIRED"}}}')
+    with gzip.open(tmp_path / "reports" / "r.json.gz", "wt") as file:
+        file.write('{"account-id": "5", "report": {"ScoreBlock": {"Delphi": [{"Score": "70"}]}}}')
+    rows = credit.credit_reporting_job_from_files(spark, f"{tmp_path}/accounts", f"{tmp_path}/reports", f"{tmp_path}/out")
+    account.unlink()
+    found = {row.report: row for row in rows.collect()}
+    assert found["average_credit_score"].average_credit_score == 70 and found["enriched_bank_data"].user_uuid == 5
+    assert found["employment_status_counts"].account_count == 1
