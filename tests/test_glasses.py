@@ -6,8 +6,9 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.plans import glasses, glasses_sql
+from tablewright.plans import bars, glasses, glasses_sql
 from tablewright.plans.bars import glass_usage_vs_stock
 from tests.compare import assert_same
 
@@ -80,3 +81,13 @@ def test_forecast_does_at_least_as_well_as_repeating_last_week(spark):
         repeated = sum((counts[-7 + i] - counts[-14 + i]) ** 2 for i in range(7)) / 7
         assert ((known["expected"] - known["actual"]) ** 2).mean() <= repeated, name
     assert found[found["GlassName"] == "growing"].sort_values("date")["expected"].tolist() == [5 + 2 * day for day in range(length - 7, length + 7)]
+
+
+def test_feed_lines_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(bars, "LINES_PER_TASK", 50)
+    at = datetime(2024, 5, 1, 10)
+    rows = [("b", i, "2024-05-01 10:00:00", "Mule", 1.0, at) for i in range(2_000)]
+    feed = spark.createDataFrame(rows, "bar string, row_index long, datetime string, drink string, price double, received_at timestamp_ntz")
+    assert bars.tasks_for(feed) == 40
+    held = bars.feed_lines(feed).groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
+    assert held.sum() == 2_000 and held.max() < 100
