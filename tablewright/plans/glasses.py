@@ -23,6 +23,7 @@ from tablewright.plans.bars import (
     read_lookups,
     stocked_drink_glass,
     store_star_tables,
+    tasks_for,
 )
 from tablewright.plans.glasses_sql import SALES_WITHOUT_STOCK
 from tablewright.session import new_work_dir
@@ -34,24 +35,27 @@ DAY_SECONDS = 24 * 3600
 # -- glasses in use at once ------------------------------------------------------
 
 
-def build_peak_in_use(sales: DataFrame, minutes_out: int = 60) -> DataFrame:
+def build_peak_in_use(sales: DataFrame, minutes_out: int = 60, tasks: int | None = None) -> DataFrame:
     """Most glasses in use at once per bar and glass, from ``sales`` (BarName,
     GlassName, stock, sale_time, n).
 
     A glass is away for ``minutes_out`` (above 0) from the sale on. Times are
     cut at midnight, so each day is counted on its own and a busy bar spreads
-    over as many tasks as it has days.
+    over as many tasks as it has days. ``tasks`` is how many share the days;
+    Spark chooses by default.
     """
     keys = ["BarName", "GlassName", "stock"]
     time = F.col("sale_time")
     start = F.datediff(F.to_date(time), F.lit(date(1970, 1, 1))).cast("long") * DAY_SECONDS + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
     out = sales.withColumn("start", start).withColumn("end", F.col("start") + minutes_out * 60)
-    days = F.sequence(F.floor(F.col("start") / DAY_SECONDS), F.floor((F.col("end") - 1) / DAY_SECONDS))
-    by_day = out.withColumn("day", F.explode(days))
+    touched = F.sequence(F.floor(F.col("start") / DAY_SECONDS), F.floor((F.col("end") - 1) / DAY_SECONDS))
+    by_day = out.withColumn("day", F.explode(touched))
     served = F.struct(F.greatest("start", F.col("day") * DAY_SECONDS).alias("at"), F.col("n").alias("change"))
     returned = F.struct(F.least("end", (F.col("day") + 1) * DAY_SECONDS).alias("at"), (-F.col("n")).alias("change"))
-    changes = by_day.select(*keys, "day", F.inline(F.array(served, returned))).groupBy(*keys, "day", "at").agg(F.sum("change").alias("change"))
-    in_order = Window.partitionBy(*keys, "day").orderBy("at")
+    days = [*keys, "day"]
+    changes = by_day.select(*days, F.inline(F.array(served, returned)))
+    changes = (changes.repartition(tasks, *days) if tasks else changes.repartition(*days)).groupBy(*days, "at").agg(F.sum("change").alias("change"))
+    in_order = Window.partitionBy(*days).orderBy("at")
     levels = changes.withColumn("in_use", F.sum("change").over(in_order)).withColumn("until", F.lead("at").over(in_order))
     per = levels.groupBy(*keys).agg(
         F.max(F.struct("in_use", (-F.col("at")).alias("before"))).alias("peak"),
@@ -65,11 +69,13 @@ def peak_glasses_in_use(spark: SparkSession, data_dir: str, minutes_out: int = 6
     """Most glasses of each kind in use at once at each bar, when that was, and
     for how long there were too few."""
     feed, inventory = read_feed(spark, data_dir), read_inventory(spark, data_dir)
-    sold = parsed_lines(feed).groupBy("bar", "drink", "sale_time").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(feed)
+    times = ["bar", "drink", "sale_time"]
+    sold = parsed_lines(feed, tasks).select(*times).repartition(tasks, *times).groupBy(*times).agg(F.count(F.lit(1)).alias("n"))
     glass = stocked_drink_glass(feed, read_lookups(spark, data_dir), inventory)
     sales = sold.join(glass, sold["drink"] == glass["DrinkName"]).join(build_stock_by_name(inventory), ["bar", "GlassName"])
     return build_peak_in_use(
-        sales.select(F.col("bar").alias("BarName"), "GlassName", F.col("Stock").cast("long").alias("stock"), "sale_time", "n"), minutes_out
+        sales.select(F.col("bar").alias("BarName"), "GlassName", F.col("Stock").cast("long").alias("stock"), "sale_time", "n"), minutes_out, tasks
     )
 
 

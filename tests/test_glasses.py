@@ -91,3 +91,11 @@ def test_feed_lines_spread_by_their_number(spark, monkeypatch):
     assert bars.tasks_for(feed) == 40
     held = bars.feed_lines(feed).groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
     assert held.sum() == 2_000 and held.max() < 100
+
+
+def test_days_of_glass_use_spread_over_tasks(spark, capsys):
+    rows = [("b", "g", 1, datetime(2024, 5, 1, 10), 1)]
+    sales = spark.createDataFrame(rows, "BarName string, GlassName string, stock long, sale_time timestamp_ntz, n long")
+    glasses.build_peak_in_use(sales, tasks=37).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(", 37), REPARTITION_BY_NUM") == 1 and plan.count("hashpartitioning") == 2
