@@ -22,7 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.folds import labelled_sample
+from tablewright.llm.folds import held_out
+from tablewright.llm.staging import intermediate_tables, staged
 from tablewright.sources.tables import read_table
 
 LEVEL = 3
@@ -42,9 +43,7 @@ CHUNK_BAND = (1.4, 2.7)
 # A text may have this share of its chunks outside the band.
 STRAY_CHUNKS = 0.2
 
-# Labelled documents taken per label value, and those that a length needs. Lengths
-# are grouped by powers of two.
-LABELLED_PER_VALUE = 2_000
+# Good labelled documents that a length needs. Lengths are grouped by powers of two.
 LEAST_LABELLED = 40
 # Share of good documents that learnt limits may reject, and room beyond it.
 GOOD_LOST = 0.002
@@ -68,6 +67,13 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def base_rules(words: list[bytes]) -> tuple[int, bool]:
+    """Words in repeated windows, and whether the text is too short or repeats
+    itself too much."""
+    repeated = repeated_window_words(words)
+    return repeated, len(words) < 50 or 100 * repeated > 50 * len(words)
+
+
 def is_hexadecimal(data: bytes) -> bool:
     """Whether nearly all of ``data`` is hexadecimal digits and white space,
     with more letters among them than numbers have."""
@@ -101,17 +107,25 @@ class RatioLimits:
 NOT_LEARNT = RatioLimits(np.zeros(0), np.zeros(0))
 
 
-def fit_limits(sizes: np.ndarray, ratios: np.ndarray) -> RatioLimits:
-    """Limits that all but GOOD_LOST of the good texts given here pass."""
-    lengths = np.log2(np.maximum(sizes, 1))
-    groups = [group for group in np.unique(np.round(lengths)) if (np.round(lengths) == group).sum() >= LEAST_LABELLED]
-    own = [np.round(lengths) == group for group in groups]
-    if not own:
+def fit_limits(found: DataFrame) -> RatioLimits:
+    """Limits that all but GOOD_LOST of the good texts in ``found`` (size, ratio)
+    pass. Values are rounded to three places, so that exact quantiles need only
+    count few different ones."""
+    rows = found.select(F.round(F.log2(F.greatest("size", F.lit(1))), 3).alias("length"), F.round("ratio", 3).alias("ratio"))
+    rows = rows.withColumn("group", F.rint("length"))
+    usual = rows.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), F.median("length").alias("length"), F.median("ratio").alias("ratio"))
+    groups = usual.filter(F.col("texts") >= LEAST_LABELLED).toPandas().sort_values("group")
+    if groups.empty:
         return NOT_LEARNT
-    centres = np.array([np.median(lengths[group]) for group in own])
-    usual = np.array([np.median(ratios[group]) for group in own])
-    beyond = ratios - np.interp(lengths, centres, usual)
-    return RatioLimits(centres, usual + [np.quantile(beyond[group], 1 - GOOD_LOST) + ROOM for group in own])
+    centres, ratios = groups["length"].to_numpy(), groups["ratio"].to_numpy()
+
+    @F.pandas_udf("double")
+    def beyond(lengths: pd.Series, own: pd.Series) -> pd.Series:
+        return own - np.interp(lengths, centres, ratios)
+
+    greatest = rows.withColumn("beyond", F.round(beyond("length", "ratio"), 3)).groupBy("group").agg(F.percentile("beyond", 1 - GOOD_LOST).alias("beyond"))
+    rooms = greatest.toPandas().set_index("group")["beyond"].loc[groups["group"]].to_numpy()
+    return RatioLimits(centres, ratios + rooms + ROOM)
 
 
 def compression_ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, np.ndarray]:
@@ -127,8 +141,7 @@ def assess(text: str | None, compressor: zstandard.ZstdCompressor, learnt: Ratio
     word_chars = len(text or "") - len(data) + len(data.translate(None, b" \t\n\r\v\f"))
     symbols = len(data) - len(data.translate(None, b"#*$%&|<>"))
     lines = [line for line in data.split(b"\n") if line.strip()]
-    repeated = repeated_window_words(words)
-    failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+    repeated, failed = base_rules(words)
     ratio, chunks = compression_ratios(data, compressor)
     low, high = next(band[1:] for band in WHOLE_TEXT_BANDS if len(data) < band[0])
     high = learnt.greatest(len(data), high)
@@ -139,20 +152,25 @@ def assess(text: str | None, compressor: zstandard.ZstdCompressor, learnt: Ratio
 
 
 def learn_limits(docs: DataFrame, labels: DataFrame) -> RatioLimits:
-    """Learn from documents that ``labels`` (doc_id, quality) marks 1, outside the
-    held-out fold: at most LABELLED_PER_VALUE, picked by a hash of the id."""
-    good = labelled_sample(labels, LABELLED_PER_VALUE).filter("quality = 1").select("doc_id")
+    """Learn from all documents that ``labels`` (doc_id, quality) marks 1, outside
+    the held-out fold.
+
+    Ratios are taken before the labels are joined, so that no text is shuffled.
+    """
 
     def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch in batches:
-            found = [(len((text or "").encode()), *assess(text, compressor)) for text in batch["text"]]
-            rows = pd.DataFrame(found, columns=["size", *COLUMNS])
-            yield rows.loc[~rows["base_failed"].astype(bool), ["size", "ratio"]]
+            texts = [(doc_id, (text or "").encode()) for doc_id, text in zip(batch["doc_id"], batch["text"])]
+            found = [(doc_id, len(data), len(data) / len(compressor.compress(data))) for doc_id, data in texts if not base_rules(data.split())[1]]
+            yield pd.DataFrame(found, columns=["doc_id", "size", "ratio"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = texts.join(F.broadcast(good), "doc_id").select("text").mapInPandas(ratios, "size long, ratio double").limit(2 * LABELLED_PER_VALUE).toPandas()
-    return fit_limits(found["size"].to_numpy(), found["ratio"].to_numpy())
+    texts = texts.filter(F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+    good = labels.filter(F.col("quality").cast("int") == 1).select(F.col("doc_id").cast("long").alias("doc_id"))
+    found = texts.mapInPandas(ratios, "doc_id long, size long, ratio double").join(good, "doc_id", "left_semi")
+    with intermediate_tables(docs.sparkSession):
+        return fit_limits(staged(found.select("size", "ratio"), "compression_ratios"))
 
 
 def compression_rules(docs: DataFrame, learnt: RatioLimits = NOT_LEARNT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -254,6 +254,19 @@ def test_learnt_limits_reject_bad_texts_and_keep_good_ones(spark, sf_mid):
     assert compression.learn_limits(docs, labels.limit(0)).greatest(5_000, 3.0) == 3.0
 
 
+def test_limits_are_learnt_from_all_good_documents(spark):
+    # Made-up texts of one length. Some compress far better than the rest, and the
+    # hashes of their ids come last.
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(3_000)]
+    usual, dense = " ".join(draw.choices(words, k=128)), " ".join(draw.choices(words[:40], k=128))
+    ids = [row.id for row in spark.range(4_000).orderBy(F.xxhash64("id").desc()).collect()]
+    docs = spark.createDataFrame([(i, dense if place < 100 else usual) for place, i in enumerate(ids)], "doc_id long, text string")
+    learnt = compression.learn_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert compression.compression_rules(docs, learnt).filter("not base_failed and ratio > 2.7").count() == 100
+    assert learnt.greatest(len(dense), 0.0) > compression.compression_rules(docs.filter(F.col("text") == dense)).first().ratio
+
+
 def test_single_documents_of_an_archive(spark, tmp_path):
     docs = spark.createDataFrame([(i % 90, f"text {i} " * (i % 7)) for i in range(100)] + [(None, "x")], "doc_id long, text string")
     path = str(tmp_path / "archive")
