@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablewright.llm import archive, bpe, compression, language, licenses, packing, quality, wrappers
 from tablewright.llm.folds import held_out
 
@@ -254,17 +255,27 @@ def test_learnt_limits_reject_bad_texts_and_keep_good_ones(spark, sf_mid):
     assert compression.learn_limits(docs, labels.limit(0)).greatest(5_000, 3.0) == 3.0
 
 
-def test_limits_are_learnt_from_all_good_documents(spark):
-    # Made-up texts of one length. Some compress far better than the rest, and the
-    # hashes of their ids come last.
+@pytest.fixture(scope="module")
+def hidden_texts(spark):
+    """Documents of which 100 compress far better than the rest."""
+    # Made-up texts of one length. The hashes of the 100 ids come last.
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(3_000)]
     usual, dense = " ".join(draw.choices(words, k=128)), " ".join(draw.choices(words[:40], k=128))
     ids = [row.id for row in spark.range(4_000).orderBy(F.xxhash64("id").desc()).collect()]
-    docs = spark.createDataFrame([(i, dense if place < 100 else usual) for place, i in enumerate(ids)], "doc_id long, text string")
+    return spark.createDataFrame([(i, dense if place < 100 else usual) for place, i in enumerate(ids)], "doc_id long, text string")
+
+
+def test_limits_are_learnt_from_all_good_documents(spark, hidden_texts):
+    docs = hidden_texts
     learnt = compression.learn_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
     assert compression.compression_rules(docs, learnt).filter("not base_failed and ratio > 2.7").count() == 100
-    assert learnt.greatest(len(dense), 0.0) > compression.compression_rules(docs.filter(F.col("text") == dense)).first().ratio
+    assert compression.compression_rules(docs, learnt).filter("kept and ratio > 2.7").count() == 100
+
+
+def test_pipeline_keeps_texts_like_any_good_document(spark, hidden_texts, tmp_path):
+    hidden_texts.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_prose(spark, hidden_texts, str(tmp_path)).count() == 4_000
 
 
 def test_single_documents_of_an_archive(spark, tmp_path):
