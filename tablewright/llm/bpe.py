@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.encoding import BYTE_LEVEL_PIECES, TextEncoder
+from tablewright.llm.encoding import BYTE_LEVEL_PIECES, TextEncoder, bytes_by_letter
 from tablewright.sources.tables import read_table
 
 NO_MERGE = 1 << 60
@@ -32,19 +32,11 @@ NO_MERGE = 1 << 60
 SCANNED_BYTES = 256
 
 
-def _bytes_by_letter() -> dict[str, int]:
-    """The printable letter that stands for each byte in vocabulary files:
-    printable bytes stand for themselves, the others follow from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
-
-
 class BytePairCodec:
     """Encodes and decodes with a byte-level vocabulary file in JSON."""
 
     def __init__(self, vocabulary: str):
-        letters = _bytes_by_letter()
+        letters = bytes_by_letter()
         content = json.loads(vocabulary)
         to_bytes = lambda token: bytes(letters[letter] for letter in token)
         self.ids = {to_bytes(token): number for token, number in content["model"]["vocab"].items()}

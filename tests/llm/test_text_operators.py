@@ -10,6 +10,7 @@ import random
 import tempfile
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablewright.llm import archive, bpe, compression, language, licenses, packing, quality, wrappers
+from tablewright.llm import archive, bpe, compression, encoding, language, licenses, packing, quality, wrappers
 from tablewright.llm.folds import held_out
 
 TEXTS = [None, "", "a", "  two   spaces\n\n and\tlines ", "It's <|endoftext|> ÀÉ œuvre 日本 😀 123", "word " * 5000, "same text", "same text"]
@@ -278,6 +279,25 @@ def test_pipeline_keeps_texts_like_any_good_document(spark, hidden_texts, tmp_pa
     assert corpus_pipeline.keep_prose(spark, hidden_texts, str(tmp_path)).count() == 4_000
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_put_together_from_words_have_the_librarys_ids(name):
+    # Made-up texts with white space of all kinds in a row.
+    content = Path(vocabulary(name)).read_text("utf-8")
+    tokenizer, encode, draw = Tokenizer.from_str(content), encoding.library_encoder(content), random.Random(3)
+    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\x1c", "a", "Foo", "12", "'s", ",", "é", "日本", "word" * 20]
+    for _ in range(5_000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 10)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_new_words_are_encoded_once_and_long_ones_not_kept():
+    asked = []
+    words = encoding.TextEncoder(encoding.BYTE_LEVEL_PIECES, lambda piece: asked.append(piece) or piece.encode())
+    for text in ("one two, two", "two one, two", "and " + "x" * 1_000):
+        assert words.encode(text) == text.encode()
+    assert sorted(asked) == sorted(["one", " two", ",", "two", " one", "and", " " + "x" * 1_000]) and max(map(len, words)) < 10
+
+
 def test_single_documents_of_an_archive(spark, tmp_path):
     docs = spark.createDataFrame([(i % 90, f"text {i} " * (i % 7)) for i in range(100)] + [(None, "x")], "doc_id long, text string")
     path = str(tmp_path / "archive")
