@@ -16,7 +16,8 @@ from tablewright.llm.minhash import drop_near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import keep_good_documents, learn_quality
 from tablewright.llm.staging import intermediate_tables, staged
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, table_path
+from tablewright.sources.warehouse import read_if_present
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
-    return keep_compressible_documents(docs, learn_limits(docs, read_table(spark, sf_dir, "labels")))
+    """Drop documents that are too short, repetitive or incompressible.
+
+    What good documents are like is learnt from the whole input, with those that
+    earlier stages dropped. ``docs`` stand for it where the folder has none.
+    """
+    documents = read_if_present(spark, table_path(sf_dir, "documents"))
+    learnt = learn_limits(docs if documents is None else documents, read_table(spark, sf_dir, "labels"))
+    return keep_compressible_documents(docs, learnt)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -279,6 +279,14 @@ def test_pipeline_keeps_texts_like_any_good_document(spark, hidden_texts, tmp_pa
     assert corpus_pipeline.keep_prose(spark, hidden_texts, str(tmp_path)).count() == 4_000
 
 
+def test_pipeline_learns_from_documents_that_were_dropped(spark, hidden_texts, tmp_path):
+    hidden_texts.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    hidden_texts.write.parquet(f"{tmp_path}/documents.parquet")
+    dense = F.col("text") == hidden_texts.groupBy("text").count().orderBy("count").first().text
+    left = hidden_texts.filter(~dense).unionByName(hidden_texts.filter(dense).limit(2))
+    assert corpus_pipeline.keep_prose(spark, left, str(tmp_path)).count() == 3_902
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_texts_put_together_from_words_have_the_librarys_ids(name):
     # Made-up texts with white space of all kinds in a row.
