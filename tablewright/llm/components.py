@@ -30,8 +30,15 @@ def _toward_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     passed_on = ends.filter("b > a") if larger_only else ends
     moved = passed_on.join(roots, ["a", "piece"]).select(F.col("b").alias("a"), F.col("root").alias("b"))
     if not larger_only:
-        moved = moved.union(roots.select("a", F.col("root").alias("b")))
-    return moved.filter("a != b").distinct()
+        moved = moved.union(roots.select("a", F.col("root").alias("b"))).distinct()
+    return moved.filter("a != b")
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether each node hangs on one other that hangs on none itself."""
+    ends = stars.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(stars.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.agg(F.count_if(F.col("hangs") + F.col("holds") > 1)).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,13 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     appear. Rows with a null end are ignored.
     """
     stars = links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
-    before = None
     while True:
         stars = staged(_toward_smallest(_toward_smallest(stars, True), False), "components")
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
-        if state == before:
+        if _settled(stars):
             break
-        before = state
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

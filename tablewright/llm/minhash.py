@@ -237,7 +237,8 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (85, 100), id
     detailed = own_buckets.join(firsts.select("id", "marks"), "id").join(texts, "id")
     cells = in_cells(open_rows.join(detailed, "id"), "bucket", "id", BLOCK_DOCUMENTS)
     rest = cells.groupBy("bucket", *CELL).applyInPandas(_settle(*similarity), "a long, b long")
-    links = staged(stars.union(rest), "links")
+    # The groups found before say as much as the links that made them.
+    links = staged(groups.filter("node != component").union(rest).toDF("a", "b"), "links")
 
     first = firsts.select("id", "first_id")
     between_ids = links.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("first_a", "first_b")

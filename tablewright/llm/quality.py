@@ -10,6 +10,7 @@ of them, and the labels of the nearest vote, weighted by similarity.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -140,7 +141,9 @@ def fit_quality(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from documents that ``labels`` (doc_id, quality) marks 0 or 1,
-    at most LABELLED_PER_VALUE of each value, picked by a hash of the id."""
+    at most LABELLED_PER_VALUE of each value, picked by a hash of the id.
+
+    One task fits the model to these, so that the driver only holds the model."""
     picked = labelled_sample(labels, LABELLED_PER_VALUE)
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,18 +152,26 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             present = [np.flatnonzero(row) for row in found]
             yield pd.DataFrame({"id": batch["id"], "quality": batch["quality"], "terms": present, "counts": [row[at] for row, at in zip(found, present)]})
 
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = list(batches)
+        if not found:
+            return
+        rows = pd.concat(found).sort_values("id")
+        matrix = np.zeros((len(rows), TERMS), np.float32)
+        for row, (terms, values) in enumerate(zip(rows["terms"], rows["counts"])):
+            matrix[row, terms] = values
+        yield pd.DataFrame({"model": [pickle.dumps(fit_quality(matrix, rows["quality"].to_numpy()))]})
+
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    rows = (
+    fitted = (
         texts.join(F.broadcast(picked), F.col("id") == F.col("doc_id"))
         .select("id", "quality", "text")
-        .mapInPandas(counts, "id long, quality int, terms array<long>, counts array<long>")
-        .toPandas()
-        .sort_values("id")
+        .mapInPandas(counts, "id long, quality int, terms array<int>, counts array<int>")
+        .repartition(1)
+        .mapInPandas(fit, "model binary")
+        .first()
     )
-    matrix = np.zeros((len(rows), TERMS), np.float32)
-    for row, (terms, values) in enumerate(zip(rows["terms"], rows["counts"])):
-        matrix[row, terms] = values
-    return fit_quality(matrix, rows["quality"].to_numpy())
+    return pickle.loads(fitted.model) if fitted else fit_quality(np.zeros((0, TERMS), np.float32), np.zeros(0))
 
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from tablewright.llm import forest, minhash
+from tablewright.llm import components, forest, minhash
 from tablewright.llm.components import connected_components
 from tablewright.llm.minhash import near_duplicates, shingle_set
 
@@ -67,6 +67,14 @@ def test_components_of_random_links(spark):
     assert found == {node: root for node, root in enumerate(smallest_reachable(linked)) if (linked[node] & (np.arange(931) != node)).any()}
 
 
+def test_a_finished_group_needs_no_second_look(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(components, "staged", lambda df, name: made.append(name) or df.localCheckpoint())
+    links = spark.createDataFrame([(50, n) for n in range(100) if n != 50], "a long, b long")
+    assert {tuple(row) for row in connected_components(links).collect()} == {(n, 0) for n in range(100)}
+    assert len(made) == 1
+
+
 def test_texts_that_share_an_id_are_all_compared(spark):
     one, two = ([f"{start}{n}" for n in range(150)] for start in "vw")
     copy = lambda words: " ".join([*words[:-1], "changed"])

@@ -124,6 +124,16 @@ def test_quality_votes_tell_marks_from_prose():
     assert 0 <= model.score(np.array([quality.term_counts(None)]))[0] <= 1
 
 
+def test_labelled_documents_are_not_gathered_outside_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{'prose' if i % 2 else '#$%'} number {i} " * 20) for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    monkeypatch.setattr(type(docs), "toPandas", lambda rows: pytest.fail("rows came to the driver"))
+    model = quality.learn_quality(docs, labels)
+    assert len(model.labels) > 100 and 0 < model.labels.mean() < 1
+    nothing = quality.learn_quality(docs, labels.filter("false"))
+    assert len(nothing.labels) == 0 and nothing.score(np.zeros((1, quality.TERMS))).tolist() == [0.5]
+
+
 def test_quality_votes_tell_texts_that_differ_only_in_their_words():
     rng = np.random.default_rng(8)
     words = ["".join(rng.choice(list("etaoinshr"), 5)) for _ in range(120)]
