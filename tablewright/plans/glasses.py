@@ -8,6 +8,7 @@ count every feed line once.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -85,6 +86,8 @@ WEEK = 7
 # Weeks that a mean looks back on, and weeks on which the forecasts are compared.
 HISTORY_WEEKS = 8
 TRIAL_WEEKS = 4
+# Days of bars and glasses that a task forecasts from at a time.
+DAYS_PER_TASK = 250_000
 
 
 def build_demand_forecast(usage: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -96,15 +99,22 @@ def build_demand_forecast(usage: DataFrame, first_day: date, last_day: date) ->
     the use seven days earlier, or that use plus the growth of the last week
     over the one before. Weeks end on the weekday of ``last_day``, and a day is
     only forecast from earlier weeks.
+
+    ``usage`` has one row per date, bar and glass. All days of a bar and glass are
+    in one task, and there are as many tasks as the number of days asks for.
     """
     start = min(last_day - timedelta(WEEK - 1), max(first_day, last_day - timedelta(WEEK * (HISTORY_WEEKS + TRIAL_WEEKS + 1) - 1)))
-    dates = F.sequence(F.lit(start), F.lit(last_day + timedelta(WEEK)), F.expr("INTERVAL 1 DAY"))
+    end = last_day + timedelta(WEEK)
     series = ["BarName", "GlassName"]
-    days = usage.select(*series).distinct().withColumn("date", F.explode(dates)).join(usage.select(*series, "date", "glassCount"), [*series, "date"], "left")
+    known = usage.select(*series).distinct()
+    tasks = max(usage.sparkSession.sparkContext.defaultParallelism, ceil(known.count() * ((end - start).days + 1) / DAYS_PER_TASK))
+    every_day = known.select(*series, F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date"), F.lit(0).cast("long").alias("glassCount"))
+    used = usage.filter(F.col("date").between(start, end)).select(*series, "date", "glassCount")
+    days = every_day.unionByName(used).repartition(tasks, *series).groupBy(*series, "date").agg(F.sum("glassCount").alias("glassCount"))
     ahead = F.datediff("date", F.lit(last_day))
     days = days.select(
         *series, "date", F.ceil(ahead / WEEK).cast("int").alias("week"), F.pmod(ahead, F.lit(WEEK)).alias("weekday"),
-        F.when(ahead <= 0, F.coalesce("glassCount", F.lit(0))).cast("long").alias("actual"),
+        F.when(ahead <= 0, F.col("glassCount")).cast("long").alias("actual"),
     )
 
     def weeks_before(first: int, last: int, *same: str) -> WindowSpec:

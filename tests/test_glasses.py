@@ -83,6 +83,15 @@ def test_forecast_does_at_least_as_well_as_repeating_last_week(spark):
     assert found[found["GlassName"] == "growing"].sort_values("date")["expected"].tolist() == [5 + 2 * day for day in range(length - 7, length + 7)]
 
 
+def test_forecasts_spread_by_the_number_of_days(spark, monkeypatch):
+    monkeypatch.setattr(glasses, "DAYS_PER_TASK", 100)
+    rows = [(date(2024, 1, 3), f"b{n}", "g", 4) for n in range(200)]
+    usage = spark.createDataFrame(rows, "date date, BarName string, GlassName string, glassCount long")
+    found = glasses.build_demand_forecast(usage, date(2024, 1, 3), date(2024, 1, 3))
+    held = found.groupBy(F.spark_partition_id().alias("task")).count().toPandas()["count"]
+    assert held.sum() == 200 * 14 and len(held) > 20 and held.max() < 400
+
+
 def test_feed_lines_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(bars, "LINES_PER_TASK", 50)
     at = datetime(2024, 5, 1, 10)
